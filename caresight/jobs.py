@@ -23,6 +23,7 @@ from caresight.plans import (
     statistics,
     summaries,
 )
+from caresight.plans import incremental
 from caresight.plans import sql as sql_plans
 from caresight.sources import load_tables, read_report, write_report as write_to
 from caresight.workspace import fresh_folder
@@ -294,10 +295,8 @@ def validate_clinic_stats(spark: SparkSession, folder: str, output: str | None =
 
 def quarantine_clinic_stats(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Writes accepted and quarantined rows in one pass; returns the quarantine table."""
-    from caresight.plans.incremental import split_quarantine
-
     output = output or fresh_folder(spark, "clinic_stats_quarantine")
-    _, quarantined = split_quarantine(tables(spark, folder), output)
+    _, quarantined = incremental.split_quarantine(tables(spark, folder), output)
     return quarantined
 
 
@@ -338,3 +337,48 @@ def approx_stay_quantiles_by_diagnosis(spark: SparkSession, folder: str) -> Data
 
 def heavy_hitter_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.heavy_hitter_diagnoses(tables(spark, folder))
+
+
+# Batch loads and merges
+
+
+def append_clinic_stats_batches(
+    spark: SparkSession, folder: str, store: str | None = None, batches_per_commit: int | None = None
+) -> DataFrame:
+    """Loads the facts into ``store`` one period batch per partition; returns the stored table."""
+    store = store or fresh_folder(spark, "clinic_stats_store")
+    return incremental.append_clinic_stats_batches(tables(spark, folder), store, batches_per_commit)
+
+
+def merge_hospital_diagnosis_summary(
+    spark: SparkSession, folder: str, store: str | None = None, batches_per_commit: int | None = None
+) -> DataFrame:
+    """Merges period batches into a stored hospital and diagnosis summary; returns it."""
+    store = store or fresh_folder(spark, "hospital_diagnosis_store")
+    return incremental.merge_hospital_diagnosis_summary(tables(spark, folder), store, batches_per_commit)
+
+
+def incremental_region_mortality(
+    spark: SparkSession, folder: str, store: str | None = None, batches_per_commit: int | None = None
+) -> DataFrame:
+    """Updates stored per-region totals by period batch; returns regional mortality."""
+    store = store or fresh_folder(spark, "region_totals_store")
+    return incremental.incremental_region_mortality(tables(spark, folder), store, batches_per_commit)
+
+
+# Batch report run
+
+
+def report_batch(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    fmt: str = "parquet",
+    profile_pattern: str = PROFILE_PATTERN,
+    region_pattern: str = REGION_PATTERN,
+) -> DataFrame:
+    """Writes every listing and report to its own folder; returns the manifest."""
+    from caresight.batch import run_report_batch
+
+    output = output or fresh_folder(spark, "reports")
+    return run_report_batch(spark, folder, output, fmt, profile_pattern, region_pattern)
