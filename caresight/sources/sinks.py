@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from caresight.sources.tables import CSV_OPTIONS, FORMATS
+from caresight.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS, FORMATS
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -33,7 +33,7 @@ def read_report(spark: SparkSession, path: str, schema: StructType, fmt: str = "
         return spark.read.schema(schema).parquet(path)
     return (
         spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
+        .options(**CSV_READ_OPTIONS)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)

@@ -18,14 +18,24 @@ FORMATS = ("parquet", "csv")
 
 # CSV dialect shared by readers and writers: RFC 4180 quoting, UTF-8, a header
 # line, an empty unquoted field for NULL and a quoted empty field for ''.
+# Blanks around values are kept: a trailing blank can be part of a key.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
+# Reading only: Spark turns every field equal to ``nullValue`` into NULL, and a
+# quoted empty field reads as ''. With the default ``nullValue`` of '' both
+# empty forms would read as NULL; with a NUL character as the marker, only the
+# unquoted empty field does. (A value made of one NUL character alone would
+# read back as NULL.)
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
 
 class TableFormatError(ValueError):
     """A table does not carry the declared columns and types."""
@@ -63,7 +73,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     # column names; FAILFAST raises on the first value that does not parse.
     return (
         spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
+        .options(**CSV_READ_OPTIONS)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)
