@@ -134,13 +134,17 @@ def merge_deltas(
     keys: Sequence[str],
     merges: dict[str, str],
     batches_per_commit: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Merges per-batch deltas into the summary stored in ``store``.
 
     ``deltas`` holds ``batch_column``, the ``keys`` and one column per entry
     of ``merges``, whose value is ``"sum"`` (NULL counts as nothing, the
     total stays NULL while every input is NULL) or ``"max"``. Batches already
-    recorded are skipped. Returns the current summary.
+    recorded are skipped. The batch keys are read from ``source`` (the rows the
+    deltas come from) when given, which avoids computing the deltas twice; a
+    batch whose rows all drop out of the deltas is then recorded with no rows.
+    Returns the current summary.
     """
     spark = deltas.sparkSession
     combine: dict[str, Callable[[str], Column]] = {"sum": F.sum, "max": F.max}
@@ -150,7 +154,8 @@ def merge_deltas(
 
     done = applied_batches(spark, store)
     version = max(done.values(), default=0)
-    pending = [k for k in batch_keys(deltas, batch_column) if k not in done]
+    keyed = source if source is not None else deltas
+    pending = [k for k in batch_keys(keyed, batch_column) if k not in done]
 
     def current(v: int) -> DataFrame:
         if v == 0:

@@ -70,6 +70,7 @@ def merge_hospital_diagnosis_summary(
             "total_deaths": "sum",
         },
         batches_per_commit,
+        source=t.clinic_stats,
     )
 
 
@@ -93,6 +94,7 @@ def incremental_region_mortality(
         ["region"],
         {"total_deaths": "sum", "total_admissions": "sum"},
         batches_per_commit,
+        source=t.clinic_stats,
     )
     return mortality_from_totals(totals)
 

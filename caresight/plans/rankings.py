@@ -42,10 +42,16 @@ def peak_admissions_by_age(t: Tables) -> DataFrame:
         join_patients(facts(t, "patient_id", "diagnosis_id", "admissions"), t, "age_band", "gender"),
         t,
     )
-    top = top1_per_group(rows, ["diagnosis", "age_band"], [desc("admissions"), asc("gender")])
-    return top.select(
-        "diagnosis", "gender", F.col("admissions").alias("max_admissions"), "age_band"
-    ).orderBy(asc("age_band"))
+    # The row holding a group's maximum belongs to the gender with the largest
+    # maximum, so a hash aggregate per (diagnosis, age band, gender) comes
+    # first and the ranking only sees one row per gender.
+    per_gender = rows.groupBy("diagnosis", "age_band", "gender").agg(
+        F.max("admissions").alias("max_admissions")
+    )
+    top = top1_per_group(
+        per_gender, ["diagnosis", "age_band"], [desc("max_admissions"), asc("gender")]
+    )
+    return top.select("diagnosis", "gender", "max_admissions", "age_band").orderBy(asc("age_band"))
 
 
 def top_patient_per_diagnosis(t: Tables) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StructType
 
 from caresight.model import SCHEMAS, Tables
 
@@ -46,15 +47,17 @@ def table_path(folder: str, name: str, fmt: str) -> str:
     return os.path.join(folder, f"{name}.{fmt}")
 
 
-def _check_parquet_columns(spark: SparkSession, path: str, name: str, schema: StructType):
-    # Parquet fills a requested column that the files lack with NULLs, so the
-    # file schema (read from the footers only) is compared first.
-    stored = spark.read.parquet(path).schema
+# Stored integer types that widen to a declared 64-bit integer without loss.
+_WIDENS_TO_LONG = (ByteType(), ShortType(), IntegerType())
+
+
+def _check_columns(stored: StructType, path: str, name: str, schema: StructType) -> None:
     stored_types = {f.name: f.dataType for f in stored.fields}
     for f in schema.fields:
         if f.name not in stored_types:
             raise TableFormatError(f"table {name!r} has no column {f.name!r} at {path}")
-        if stored_types[f.name] != f.dataType:
+        widens = f.dataType == LongType() and stored_types[f.name] in _WIDENS_TO_LONG
+        if stored_types[f.name] != f.dataType and not widens:
             raise TableFormatError(
                 f"table {name!r} column {f.name!r} is {stored_types[f.name].simpleString()},"
                 f" declared {f.dataType.simpleString()}"
@@ -67,8 +70,12 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
         raise ValueError(f"format must be one of {FORMATS}, not {fmt!r}")
     schema = SCHEMAS[name]
     if fmt == "parquet":
-        _check_parquet_columns(spark, path, name, schema)
-        return spark.read.schema(schema).parquet(path)
+        # Parquet would fill a requested column that the files lack with NULLs,
+        # so the schema stored in the footers is checked against the declared
+        # one, and only the declared columns are kept.
+        stored = spark.read.parquet(path)
+        _check_columns(stored.schema, path, name, schema)
+        return stored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     # enforceSchema=false makes Spark compare the header line with the declared
     # column names; FAILFAST raises on the first value that does not parse.
     return (

@@ -104,3 +104,13 @@ def test_write_report_replaces_existing_folder(spark, edge, scratch):
     write_report(report, out)
     write_report(report, out)
     assert read_report(spark, out, report.schema).count() == report.count()
+
+
+def test_narrower_parquet_integers_widen_to_declared_bigint(spark, scratch):
+    path = os.path.join(scratch, "patients.parquet")
+    spark.createDataFrame([(1, "0-4", "F")], "patient_id int, age_band string, gender string").write.parquet(path)
+    from caresight.sources import read_table
+
+    df = read_table(spark, path, "patients")
+    assert df.schema == SCHEMAS["patients"]
+    assert df.collect()[0].patient_id == 1
