@@ -8,6 +8,7 @@ join as a filter and never assume that a fact key is listed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -85,12 +86,26 @@ class Tables:
     def is_small(self, name: str) -> bool:
         """Whether dimension ``name`` has at most ``broadcast_row_limit`` rows.
 
-        The check runs one bounded job (it stops reading after limit + 1 rows)
-        and is remembered for the lifetime of the bundle.
+        The first call checks all five dimensions with bounded jobs (each stops
+        reading after limit + 1 rows), submitted together so they overlap. The
+        answers are remembered for the lifetime of the bundle.
         """
         if name not in self._small:
             limit = self.broadcast_row_limit
-            self._small[name] = self.table(name).limit(limit + 1).count() <= limit
+            unknown = [dim for dim in DIMENSION_KEYS if dim not in self._small]
+
+            def bounded_count(dim: str) -> int:
+                # collect() over a limit takes rows incrementally, scanning more
+                # partitions only while fewer than limit + 1 rows were found, so
+                # a huge table costs about limit + 1 rows of one-byte values.
+                # (count() over a limit would cut every partition separately
+                # and read up to limit + 1 rows from each of them.)
+                return len(self.table(dim).select(F.lit(True)).limit(limit + 1).collect())
+
+            with ThreadPoolExecutor(max_workers=len(unknown)) as pool:
+                counts = dict(zip(unknown, pool.map(bounded_count, unknown)))
+            for dim, n in counts.items():
+                self._small[dim] = n <= limit
         return self._small[name]
 
     def lookup(self, name: str, *columns: str) -> DataFrame:

@@ -8,6 +8,7 @@ read as its declared type fails the job instead of turning into NULL.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,7 +94,12 @@ def load_tables(spark: SparkSession, folder: str, fmt: str = "parquet", **kwargs
     Extra keyword arguments are passed to :class:`Tables` (for instance
     ``broadcast_row_limit``).
     """
-    frames = {
-        name: read_table(spark, table_path(folder, name, fmt), name, fmt) for name in SCHEMAS
-    }
+    # The six tables are opened concurrently: opening one reads file listings
+    # and Parquet footers on the driver, which is latency, not work.
+    with ThreadPoolExecutor(max_workers=len(SCHEMAS)) as pool:
+        futures = {
+            name: pool.submit(read_table, spark, table_path(folder, name, fmt), name, fmt)
+            for name in SCHEMAS
+        }
+        frames = {name: future.result() for name, future in futures.items()}
     return Tables(**frames, **kwargs)
