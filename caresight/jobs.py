@@ -22,6 +22,7 @@ from caresight.plans import (
     rankings,
     statistics,
     summaries,
+    trends,
 )
 from caresight.plans import incremental
 from caresight.plans import sql as sql_plans
@@ -382,3 +383,18 @@ def report_batch(
 
     output = output or fresh_folder(spark, "reports")
     return run_report_batch(spark, folder, output, fmt, profile_pattern, region_pattern)
+
+
+# Trends and coverage
+
+
+def hospital_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.hospital_month_over_month(tables(spark, folder))
+
+
+def region_age_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.region_age_mix(tables(spark, folder))
+
+
+def reporting_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.reporting_completeness(tables(spark, folder))

@@ -186,3 +186,30 @@ def test_empty_facts_give_no_rows(spark):
     empty = make_tables(spark, facts=[])
     for report in (summaries.hospital_diagnosis_summary, mortality.region_mortality, statistics.stay_stats_by_age):
         assert rows(report(empty)) == []
+
+
+def test_hospital_month_over_month(edge):
+    from caresight.plans import trends
+
+    got = [r for r in rows(trends.hospital_month_over_month(edge)) if r[0] == A]
+    assert got == [(A, "2023-01", 12, None, None, None), (A, "2023-02", 10, "2023-01", 12, -2)]
+
+
+def test_region_age_mix_shares_add_up(edge):
+    from caresight.plans import trends
+
+    got = rows(trends.region_age_mix(edge))
+    norte = {r[1]: r for r in got if r[0] == "Norte"}
+    assert norte["0-17"][2] == 20 and norte["65+"][2] == 7 and norte["18-64"][2] == 2
+    assert sum(r[4] for r in norte.values()) == pytest.approx(1.0)
+    assert [r[4] for r in got if r[0] == "Centro"] == [None]
+
+
+def test_reporting_completeness_and_longest_gap(edge):
+    from caresight.plans import trends
+
+    got = {r[0]: r[1:] for r in rows(trends.reporting_completeness(edge))}
+    assert got[A] == (3, 2, pytest.approx(2 / 3), 1)
+    assert got[D] == (3, 1, pytest.approx(1 / 3), 1)
+    assert got[E] == (3, 0, 0.0, 3)
+    assert "Unknown" not in got
