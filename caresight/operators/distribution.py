@@ -24,11 +24,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distribution_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Returns ``keys``, ``n``, ``mean``, ``lower_median`` and ``stddev_over_n`` per group."""
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Rows per (group, value), NULL values included, as column ``c``."""
+    return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
+
+
+def distribution_stats(
+    df: DataFrame, keys: Sequence[str], value: str, counted: bool = False
+) -> DataFrame:
+    """Returns ``keys``, ``n``, ``mean``, ``lower_median`` and ``stddev_over_n`` per group.
+
+    With ``counted``, ``df`` already holds value counts in a column ``c`` (as
+    from :func:`value_counts`, possibly with several rows per value, which are
+    added up).
+    """
     keys = list(keys)
     x = F.col(value)
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
+    if counted:
+        counts = df.groupBy(*keys, value).agg(F.sum("c").alias("c"))
+    else:
+        counts = value_counts(df, keys, value)
 
     group = Window.partitionBy(*keys)
     running = group.orderBy(x.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)

@@ -23,10 +23,10 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_patients_by_hospital(t: Tables) -> DataFrame:
     """Estimated distinct non-NULL patient ids per listed hospital."""
-    rows = join_hospitals(facts(t, "hospital", "patient_id"), t)
-    return rows.groupBy("hospital").agg(
+    per_hospital = t.clinic_stats.groupBy("hospital").agg(
         F.approx_count_distinct("patient_id", DISTINCT_RSD).alias("approx_patients")
     )
+    return join_hospitals(per_hospital, t).select("hospital", "approx_patients")
 
 
 def approx_distinct_patients_by_region_period(t: Tables) -> DataFrame:

@@ -81,10 +81,13 @@ def unserved_diagnoses(t: Tables) -> DataFrame:
 
     Sorted by hospital, then diagnosis.
     """
-    served = join_diagnoses(
-        facts(t, "hospital", "diagnosis_id", "admissions").where(F.col("admissions").isNotNull()),
-        t,
+    served_ids = (
+        facts(t, "hospital", "diagnosis_id", "admissions")
+        .where(F.col("admissions").isNotNull())
+        .select("hospital", "diagnosis_id")
+        .distinct()
     )
+    served = join_diagnoses(served_ids, t)
     gaps = missing_pairs(
         t.hospitals,
         t.diagnoses,

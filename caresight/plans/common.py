@@ -3,6 +3,13 @@
 Every join is an inner equi-join on the key the fact refers to; a NULL key never
 matches. Dimensions are projected to the columns a report needs before the join
 and broadcast when :meth:`Tables.lookup` has proven them small.
+
+Where a report groups by dimension attributes (a region, a description), it
+first aggregates the facts by the fact keys that determine them (hospital text,
+diagnosis id), joins the dimensions to that much smaller aggregate, and merges
+the partial sums, maxima and counts. Sums, maxima and counts decompose this way
+exactly, and an inner join drops the same groups before or after aggregating.
+The map side of the fact scan then does nothing but partial aggregation.
 """
 
 from __future__ import annotations
@@ -52,3 +59,13 @@ def asc(column: str) -> Column:
 
 def desc(column: str) -> Column:
     return F.col(column).desc_nulls_last()
+
+
+def resum(*names: str) -> list[Column]:
+    """Merges partial sums (or partial row counts) computed per fact key."""
+    return [F.sum(n).alias(n) for n in names]
+
+
+def remax(*names: str) -> list[Column]:
+    """Merges partial maxima computed per fact key."""
+    return [F.max(n).alias(n) for n in names]

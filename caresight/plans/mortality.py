@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caresight.functions import safe_ratio
 from caresight.model import Tables
-from caresight.plans.common import asc, facts, join_hospitals, join_patients, join_regions, total
+from caresight.plans.common import asc, join_hospitals, join_patients, join_regions, resum, total
 
 
 def _with_rate(df: DataFrame) -> DataFrame:
@@ -20,8 +20,12 @@ def _with_rate(df: DataFrame) -> DataFrame:
 
 
 def _regional_rows(t: Tables, *extra: str) -> DataFrame:
-    rows = join_hospitals(facts(t, "hospital", "deaths", "admissions", *extra), t, with_region=True)
-    return join_regions(rows, t)
+    """Deaths and admissions per fact hospital (and ``extra`` keys), joined to the
+    listed hospitals and their listed regions."""
+    per_hospital = t.clinic_stats.groupBy("hospital", *extra).agg(
+        total("deaths"), total("admissions")
+    )
+    return join_regions(join_hospitals(per_hospital, t, with_region=True), t)
 
 
 def region_mortality(t: Tables) -> DataFrame:
@@ -32,7 +36,7 @@ def region_mortality(t: Tables) -> DataFrame:
     NULL last.
     """
     per_region = _with_rate(
-        _regional_rows(t).groupBy("region").agg(total("deaths"), total("admissions"))
+        _regional_rows(t).groupBy("region").agg(*resum("total_deaths", "total_admissions"))
     )
     return per_region.withColumn(
         "mean_mortality_rate", F.avg("mortality_rate").over(Window.partitionBy())
@@ -51,12 +55,13 @@ def mortality_from_totals(per_region: DataFrame) -> DataFrame:
 def hospital_mortality(t: Tables) -> DataFrame:
     """Per listed hospital: deaths, admissions, rate, and the unweighted mean rate
     of the hospitals sharing its region value (NULL regions form one group)."""
-    per_hospital = _with_rate(
-        join_hospitals(facts(t, "hospital", "deaths", "admissions"), t, with_region=True)
-        .groupBy("hospital", "region")
-        .agg(total("deaths"), total("admissions"))
+    per_hospital = t.clinic_stats.groupBy("hospital").agg(total("deaths"), total("admissions"))
+    rated = _with_rate(
+        join_hospitals(per_hospital, t, with_region=True).select(
+            "hospital", "region", "total_deaths", "total_admissions"
+        )
     )
-    return per_hospital.withColumn(
+    return rated.withColumn(
         "region_mean_rate", F.avg("mortality_rate").over(Window.partitionBy("region"))
     )
 
@@ -67,13 +72,21 @@ def region_period_mortality(t: Tables) -> DataFrame:
         _with_rate(
             _regional_rows(t, "period")
             .groupBy("region", "period")
-            .agg(total("deaths"), total("admissions"))
+            .agg(*resum("total_deaths", "total_admissions"))
         )
         .orderBy(asc("region"), asc("period"))
     )
 
 
 def mortality_by_age_gender(t: Tables) -> DataFrame:
-    """Deaths, admissions and rate per patient age band and gender label."""
-    rows = join_patients(facts(t, "patient_id", "deaths", "admissions"), t, "age_band", "gender")
-    return _with_rate(rows.groupBy("age_band", "gender").agg(total("deaths"), total("admissions")))
+    """Deaths, admissions and rate per patient age band and gender label.
+
+    The facts are summed per patient id first; that aggregate is partitioned by
+    patient id, which is also what a shuffled join with a large patient table
+    needs, so the facts are shuffled once, already reduced.
+    """
+    per_patient = t.clinic_stats.groupBy("patient_id").agg(total("deaths"), total("admissions"))
+    rows = join_patients(per_patient, t, "age_band", "gender")
+    return _with_rate(
+        rows.groupBy("age_band", "gender").agg(*resum("total_deaths", "total_admissions"))
+    )

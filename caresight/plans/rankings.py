@@ -20,6 +20,7 @@ from caresight.plans.common import (
     join_hospitals,
     join_patients,
     join_regions,
+    resum,
     total,
 )
 from caresight.plans.summaries import diagnosis_age_counts
@@ -72,10 +73,8 @@ def top_patient_per_diagnosis(t: Tables) -> DataFrame:
 
 def peak_death_period(t: Tables) -> DataFrame:
     """For each listed hospital, the period with the most deaths and that total."""
-    per_period = (
-        join_hospitals(facts(t, "hospital", "period", "deaths"), t)
-        .groupBy("hospital", "period")
-        .agg(total("deaths"))
+    per_period = join_hospitals(
+        t.clinic_stats.groupBy("hospital", "period").agg(total("deaths")), t
     )
     return top1_per_group(per_period, ["hospital"], [desc("total_deaths"), asc("period")]).select(
         "hospital", "period", "total_deaths"
@@ -97,10 +96,11 @@ def modal_age_band(t: Tables) -> DataFrame:
 
 def top_hospital_per_diagnosis(t: Tables) -> DataFrame:
     """For each diagnosis description, the listed hospital with the most admissions."""
+    per_id = t.clinic_stats.groupBy("hospital", "diagnosis_id").agg(total("admissions"))
     per_pair = (
-        join_hospitals(join_diagnoses(facts(t, "hospital", "diagnosis_id", "admissions"), t), t)
+        join_hospitals(join_diagnoses(per_id, t), t)
         .groupBy("diagnosis", "hospital")
-        .agg(total("admissions"))
+        .agg(*resum("total_admissions"))
     )
     return top1_per_group(
         per_pair, ["diagnosis"], [desc("total_admissions"), asc("hospital")]
@@ -109,10 +109,9 @@ def top_hospital_per_diagnosis(t: Tables) -> DataFrame:
 
 def peak_admission_period_by_region(t: Tables) -> DataFrame:
     """For each listed region, the month with the most admissions and its total."""
-    rows = join_regions(
-        join_hospitals(facts(t, "hospital", "period", "admissions"), t, with_region=True), t
-    )
-    per_period = rows.groupBy("region", "period").agg(total("admissions"))
+    per_hospital = t.clinic_stats.groupBy("hospital", "period").agg(total("admissions"))
+    rows = join_regions(join_hospitals(per_hospital, t, with_region=True), t)
+    per_period = rows.groupBy("region", "period").agg(*resum("total_admissions"))
     return top1_per_group(
         per_period, ["region"], [desc("total_admissions"), asc("period")]
     ).select("region", "period", "total_admissions")
@@ -121,10 +120,8 @@ def peak_admission_period_by_region(t: Tables) -> DataFrame:
 def hospital_rank_in_region(t: Tables) -> DataFrame:
     """Listed hospitals numbered within their region value by total admissions,
     largest first (NULL last), ties broken by name; no gaps."""
-    per_hospital = (
-        join_hospitals(facts(t, "hospital", "admissions"), t, with_region=True)
-        .groupBy("region", "hospital")
-        .agg(total("admissions"))
+    per_hospital = join_hospitals(
+        t.clinic_stats.groupBy("hospital").agg(total("admissions")), t, with_region=True
     )
     return number_within(
         per_hospital, ["region"], [desc("total_admissions"), asc("hospital")], "rank_in_region"

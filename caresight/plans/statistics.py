@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caresight.model import Tables
-from caresight.operators import distribution_stats
+from caresight.operators import distribution_stats, value_counts
 from caresight.plans.common import facts, join_diagnoses, join_hospitals, join_patients
 
 
-def _stay_stats(rows: DataFrame, key: str) -> DataFrame:
-    stats = distribution_stats(rows, [key], "stay_days")
+def _stay_stats(rows: DataFrame, key: str, counted: bool = False) -> DataFrame:
+    stats = distribution_stats(rows, [key], "stay_days", counted=counted)
     return stats.select(
         key,
         F.col("mean").alias("mean_stay_days"),
@@ -30,15 +30,24 @@ def stay_stats_by_age(t: Tables) -> DataFrame:
 
 
 def stay_stats_by_hospital(t: Tables) -> DataFrame:
-    """Per listed hospital: mean, lower median and deviation of stay days."""
-    return _stay_stats(join_hospitals(facts(t, "hospital", "stay_days"), t), "hospital")
+    """Per listed hospital: mean, lower median and deviation of stay days.
+
+    Value counts are taken per fact hospital text first, and only those counts
+    are joined to the hospital list.
+    """
+    counts = join_hospitals(value_counts(t.clinic_stats, ["hospital"], "stay_days"), t)
+    return _stay_stats(counts, "hospital", counted=True)
 
 
 def lower_median_stay_by_diagnosis(t: Tables) -> DataFrame:
     """Per diagnosis description: row count and lower median of stay days, NULL
-    values taking their place first in the order."""
-    rows = join_diagnoses(facts(t, "diagnosis_id", "stay_days"), t)
-    stats = distribution_stats(rows, ["diagnosis"], "stay_days")
+    values taking their place first in the order.
+
+    Value counts are taken per diagnosis id first; ids sharing a description
+    are merged by adding their counts.
+    """
+    counts = join_diagnoses(value_counts(t.clinic_stats, ["diagnosis_id"], "stay_days"), t)
+    stats = distribution_stats(counts, ["diagnosis"], "stay_days", counted=True)
     return stats.select(
         "diagnosis", F.col("n").alias("n_rows"), F.col("lower_median").alias("median_stay_days")
     )

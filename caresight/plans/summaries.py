@@ -19,27 +19,38 @@ from caresight.plans.common import (
     join_hospitals,
     join_patients,
     join_regions,
+    remax,
+    resum,
     total,
 )
 
 _SUMMARY_MEASURES = ("admissions", "stay_days", "outpatient", "deaths")
+_SUMMARY_COLUMNS = ("total_admissions", "max_stay_days", "total_outpatient", "total_deaths")
 
 
-def _hospital_diagnosis_rows(t: Tables, hospitals: DataFrame | None = None) -> DataFrame:
-    rows = join_diagnoses(
-        facts(t, "hospital", "diagnosis_id", *_SUMMARY_MEASURES), t
+def _per_hospital_and_id(t: Tables) -> DataFrame:
+    """Partial summary per fact hospital text and diagnosis id."""
+    return t.clinic_stats.groupBy("hospital", "diagnosis_id").agg(
+        total("admissions"),
+        F.max("stay_days").alias("max_stay_days"),
+        total("outpatient"),
+        total("deaths"),
     )
+
+
+def _summary_rows(t: Tables, hospitals: DataFrame | None = None) -> DataFrame:
+    """Partial summaries joined to descriptions and to the (given) hospitals."""
+    rows = join_diagnoses(_per_hospital_and_id(t), t)
     if hospitals is None:
         return join_hospitals(rows, t)
     return rows.join(hospitals, "hospital")
 
 
-def _summary_aggregates():
+def _merged_summary():
     return [
-        total("admissions"),
-        F.max("stay_days").alias("max_stay_days"),
-        total("outpatient"),
-        total("deaths"),
+        *resum("total_admissions"),
+        *remax("max_stay_days"),
+        *resum("total_outpatient", "total_deaths"),
     ]
 
 
@@ -47,9 +58,9 @@ def hospital_diagnosis_summary(t: Tables) -> DataFrame:
     """Per hospital and diagnosis description: admissions, outpatient and deaths
     totals and the largest single-row stay days, sorted by hospital, diagnosis."""
     return (
-        _hospital_diagnosis_rows(t)
+        _summary_rows(t)
         .groupBy("hospital", "diagnosis")
-        .agg(*_summary_aggregates())
+        .agg(*_merged_summary())
         .orderBy(asc("hospital"), asc("diagnosis"))
     )
 
@@ -58,9 +69,9 @@ def hospital_diagnosis_variety(t: Tables) -> DataFrame:
     """The hospital and diagnosis summary plus the number of distinct diagnosis ids
     merged under each description."""
     return (
-        _hospital_diagnosis_rows(t)
+        _summary_rows(t)
         .groupBy("hospital", "diagnosis")
-        .agg(F.count_distinct("diagnosis_id").alias("n_diagnosis_ids"), *_summary_aggregates())
+        .agg(F.count_distinct("diagnosis_id").alias("n_diagnosis_ids"), *_merged_summary())
         .orderBy(asc("hospital"), asc("diagnosis"))
     )
 
@@ -74,14 +85,23 @@ def hospital_profile(t: Tables, pattern: str) -> DataFrame:
     """The hospital and diagnosis summary for hospitals whose name matches ``pattern``.
 
     Several matching hospitals stay separate rows. Sorted by diagnosis, hospital.
+    The pattern filters the small hospital list, and the facts are narrowed to
+    the matching names before anything is aggregated.
     """
     matches = matching_hospitals(t, pattern).select("hospital")
     if t.is_small("hospitals"):
         matches = F.broadcast(matches)
+    rows = join_diagnoses(
+        facts(t, "hospital", "diagnosis_id", *_SUMMARY_MEASURES).join(matches, "hospital"), t
+    )
     return (
-        _hospital_diagnosis_rows(t, matches)
-        .groupBy("hospital", "diagnosis")
-        .agg(*_summary_aggregates())
+        rows.groupBy("hospital", "diagnosis")
+        .agg(
+            total("admissions"),
+            F.max("stay_days").alias("max_stay_days"),
+            total("outpatient"),
+            total("deaths"),
+        )
         .orderBy(asc("diagnosis"), asc("hospital"))
     )
 
@@ -107,12 +127,13 @@ def region_totals(t: Tables) -> DataFrame:
 
     Sorted by deaths descending (NULL last), then the other totals ascending.
     """
-    rows = join_regions(
-        join_hospitals(facts(t, "hospital", *_SUMMARY_MEASURES), t, with_region=True), t
+    per_hospital = t.clinic_stats.groupBy("hospital").agg(
+        total("deaths"), total("admissions"), total("outpatient"), total("stay_days")
     )
+    rows = join_regions(join_hospitals(per_hospital, t, with_region=True), t)
     return (
         rows.groupBy("region")
-        .agg(total("deaths"), total("admissions"), total("outpatient"), total("stay_days"))
+        .agg(*resum("total_deaths", "total_admissions", "total_outpatient", "total_stay_days"))
         .orderBy(
             F.col("total_deaths").desc_nulls_last(),
             asc("total_admissions"),
@@ -179,10 +200,11 @@ def diagnosis_code_totals(t: Tables) -> DataFrame:
 def average_stay_by_diagnosis(t: Tables) -> DataFrame:
     """Per diagnosis description: total admissions, total stay days and their
     integer quotient (stay days per admission, truncated)."""
-    rows = join_diagnoses(facts(t, "diagnosis_id", "admissions", "stay_days"), t)
+    per_id = t.clinic_stats.groupBy("diagnosis_id").agg(total("admissions"), total("stay_days"))
     return (
-        rows.groupBy("diagnosis")
-        .agg(total("admissions"), total("stay_days"))
+        join_diagnoses(per_id, t)
+        .groupBy("diagnosis")
+        .agg(*resum("total_admissions", "total_stay_days"))
         .withColumn("avg_stay_days", int_div("total_stay_days", "total_admissions"))
     )
 
@@ -196,12 +218,19 @@ def diagnosis_age_counts(t: Tables) -> DataFrame:
 def monthly_region_admissions(t: Tables) -> DataFrame:
     """Mean admissions per fact row for each period and hospital region value.
 
-    Sorted by period, mean, region.
+    The mean is rebuilt from partial sums and counts of non-NULL admissions per
+    period and hospital. Sorted by period, mean, region.
     """
-    rows = join_hospitals(facts(t, "period", "hospital", "admissions"), t, with_region=True)
+    per_hospital = t.clinic_stats.groupBy("period", "hospital").agg(
+        F.sum("admissions").alias("sum_admissions"), F.count("admissions").alias("n_admissions")
+    )
     return (
-        rows.groupBy("period", "region")
-        .agg(F.avg("admissions").alias("avg_admissions"))
+        join_hospitals(per_hospital, t, with_region=True)
+        .groupBy("period", "region")
+        .agg(*resum("sum_admissions", "n_admissions"))
+        .select(
+            "period", "region", safe_ratio("sum_admissions", "n_admissions").alias("avg_admissions")
+        )
         .orderBy(asc("period"), asc("avg_admissions"), asc("region"))
     )
 
@@ -209,31 +238,42 @@ def monthly_region_admissions(t: Tables) -> DataFrame:
 def yearly_deaths_by_hospital(t: Tables) -> DataFrame:
     """Deaths and admissions per listed hospital and calendar year (first four
     characters of the period). Sorted by hospital, year."""
-    rows = join_hospitals(facts(t, "period", "hospital", "deaths", "admissions"), t)
-    return (
-        rows.withColumn("year", F.substring("period", 1, 4))
+    per_year = (
+        t.clinic_stats.withColumn("year", F.substring("period", 1, 4))
         .groupBy("hospital", "year")
         .agg(total("deaths"), total("admissions"))
-        .orderBy(asc("hospital"), asc("year"))
     )
+    return join_hospitals(per_year, t).orderBy(asc("hospital"), asc("year"))
 
 
 def hospital_scorecard(t: Tables) -> DataFrame:
     """One row per listed hospital with facts: activity totals, distinct patients
-    and diagnosis ids, mortality rate and whole stay days per admission."""
-    rows = join_hospitals(
-        facts(t, "hospital", "patient_id", "diagnosis_id", *_SUMMARY_MEASURES), t, with_region=True
+    and diagnosis ids, mortality rate and whole stay days per admission.
+
+    The facts are aggregated by hospital text first; the listed hospitals and
+    their regions are joined to one row per hospital.
+    """
+    per_hospital = t.clinic_stats.groupBy("hospital").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("patient_id").alias("n_patients"),
+        F.count_distinct("diagnosis_id").alias("n_diagnosis_ids"),
+        total("admissions"),
+        total("stay_days"),
+        total("outpatient"),
+        total("deaths"),
     )
     return (
-        rows.groupBy("hospital", "region")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("patient_id").alias("n_patients"),
-            F.count_distinct("diagnosis_id").alias("n_diagnosis_ids"),
-            total("admissions"),
-            total("stay_days"),
-            total("outpatient"),
-            total("deaths"),
+        join_hospitals(per_hospital, t, with_region=True)
+        .select(
+            "hospital",
+            "region",
+            "n_rows",
+            "n_patients",
+            "n_diagnosis_ids",
+            "total_admissions",
+            "total_stay_days",
+            "total_outpatient",
+            "total_deaths",
         )
         .withColumn("mortality_rate", safe_ratio("total_deaths", "total_admissions"))
         .withColumn("avg_stay_days", int_div("total_stay_days", "total_admissions"))
@@ -271,10 +311,10 @@ def patient_activity_summary(t: Tables) -> DataFrame:
 
 def distinct_patients_by_hospital_period(t: Tables) -> DataFrame:
     """Exact distinct patient ids and row count per listed hospital and month."""
-    rows = join_hospitals(facts(t, "hospital", "period", "patient_id"), t)
-    return rows.groupBy("hospital", "period").agg(
+    per_pair = t.clinic_stats.groupBy("hospital", "period").agg(
         F.count_distinct("patient_id").alias("n_patients"), F.count(F.lit(1)).alias("n_rows")
     )
+    return join_hospitals(per_pair, t).select("hospital", "period", "n_patients", "n_rows")
 
 
 def region_diagnosis_share(t: Tables) -> DataFrame:
@@ -284,13 +324,8 @@ def region_diagnosis_share(t: Tables) -> DataFrame:
     The share's denominator is a window over the aggregated rows of one region,
     which holds at most one row per description.
     """
-    rows = join_diagnoses(
-        join_regions(
-            join_hospitals(facts(t, "hospital", "diagnosis_id", "admissions"), t, with_region=True),
-            t,
-        ),
-        t,
-    )
-    per_pair = rows.groupBy("region", "diagnosis").agg(total("admissions"))
+    per_pair = t.clinic_stats.groupBy("hospital", "diagnosis_id").agg(total("admissions"))
+    rows = join_diagnoses(join_regions(join_hospitals(per_pair, t, with_region=True), t), t)
+    per_region = rows.groupBy("region", "diagnosis").agg(*resum("total_admissions"))
     region_sum = F.sum("total_admissions").over(Window.partitionBy("region"))
-    return per_pair.withColumn("share", safe_ratio(F.col("total_admissions"), region_sum))
+    return per_region.withColumn("share", safe_ratio(F.col("total_admissions"), region_sum))
