@@ -12,7 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caresight.model import Tables
+from caresight.batch import run_report_batch
+from caresight.model import CLINIC_STATS, Tables
 from caresight.plans import (
     approximate,
     cohorts,
@@ -78,8 +79,6 @@ def list_clinic_stats(
     spark: SparkSession, folder: str, output: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Writes the whole fact table to ``output`` and returns the folder read back."""
-    from caresight.model import CLINIC_STATS
-
     output = output or fresh_folder(spark, "clinic_stats")
     write_to(listings.list_clinic_stats(tables(spark, folder)), output, fmt)
     return read_report(spark, output, CLINIC_STATS, fmt)
@@ -379,8 +378,6 @@ def report_batch(
     region_pattern: str = REGION_PATTERN,
 ) -> DataFrame:
     """Writes every listing and report to its own folder; returns the manifest."""
-    from caresight.batch import run_report_batch
-
     output = output or fresh_folder(spark, "reports")
     return run_report_batch(spark, folder, output, fmt, profile_pattern, region_pattern)
 

@@ -16,7 +16,6 @@ from collections.abc import Callable, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from caresight.model import CLINIC_STATS, FACT_COLUMNS, Tables
 from caresight.operators import top1_per_group
@@ -107,29 +106,21 @@ def run_monthly_region_admissions(
 def run_peak_death_period(t: Tables, landing: str, store: str, files_per_trigger: int = 1) -> DataFrame:
     """For each hospital, the month with the most deaths, revised by every batch.
 
-    The state store keeps deaths per (hospital, period). After each micro-batch
-    the changed sums go to a change log, and the leading month is recomputed
-    for the hospitals that batch touched only, from their current sums.
+    The state store keeps deaths per (listed hospital, period), a set bounded by
+    the hospital list times the months. The query runs in complete mode, so each
+    micro-batch sees every current sum and writes the leading month of every
+    hospital; the latest batch's rows are the current result.
     """
     _, result = _paths(store)
-    sums_table = os.path.join(store, "sums")
     rows = join_hospitals(fact_stream(t, landing, files_per_trigger), t)
     aggregated = rows.groupBy("hospital", "period").agg(total("deaths"))
-    schema = aggregated.schema
-    spark = t.spark
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, sums_table, batch_id)
-        touched = batch.select("hospital").distinct()
-        current = changelog.current_rows(
-            spark, sums_table, schema, ["hospital", "period"], up_to_batch=batch_id
-        ).join(touched, "hospital", "left_semi")
-        leaders = top1_per_group(current, ["hospital"], [desc("total_deaths"), asc("period")])
+    def handle(sums: DataFrame, batch_id: int) -> None:
+        leaders = top1_per_group(sums, ["hospital"], [desc("total_deaths"), asc("period")])
         changelog.write_batch(leaders.select("hospital", "period", "total_deaths"), result, batch_id)
 
-    _run(aggregated, store, handle, "update")
-    leader_schema = StructType([schema["hospital"], schema["period"], schema["total_deaths"]])
-    return changelog.current_rows(spark, result, leader_schema, ["hospital"])
+    _run(aggregated, store, handle, "complete")
+    return changelog.current_rows(t.spark, result, aggregated.schema, ["hospital"])
 
 
 def run_quarantine(
