@@ -14,6 +14,7 @@ from caresight.plans.common import (
     join_diagnoses,
     join_hospitals,
     join_patients,
+    resum,
     total,
 )
 
@@ -24,12 +25,13 @@ def outpatient_admission_ratio(t: Tables) -> DataFrame:
 
     Sorted by age band, outpatient rows, then admissions descending.
     """
-    rows = join_patients(
-        join_diagnoses(facts(t, "diagnosis_id", "patient_id", "outpatient", "admissions"), t), t
+    per_pair = t.clinic_stats.groupBy("patient_id", "diagnosis_id").agg(
+        F.count("outpatient").alias("outpatient_rows"), total("admissions")
     )
+    rows = join_patients(join_diagnoses(per_pair, t), t)
     return (
         rows.groupBy("diagnosis", "age_band")
-        .agg(F.count("outpatient").alias("outpatient_rows"), total("admissions"))
+        .agg(*resum("outpatient_rows", "total_admissions"))
         .withColumn("ratio", int_div("outpatient_rows", "total_admissions"))
         .orderBy(
             asc("age_band"), asc("outpatient_rows"), F.col("total_admissions").desc_nulls_last()
@@ -39,18 +41,21 @@ def outpatient_admission_ratio(t: Tables) -> DataFrame:
 
 def outpatient_dominant_cohorts(t: Tables) -> DataFrame:
     """(age band, diagnosis, hospital) groups with more distinct patients than rows
-    carrying admissions above 0."""
-    rows = join_hospitals(
-        join_diagnoses(
-            join_patients(facts(t, "patient_id", "diagnosis_id", "hospital", "admissions"), t), t
-        ),
-        t,
+    carrying admissions above 0.
+
+    Rows are first reduced to one per (patient, diagnosis id, hospital text)
+    with their count of rows carrying admissions; the joins and the distinct
+    patient count then work on that reduced set.
+    """
+    per_patient = t.clinic_stats.groupBy("patient_id", "diagnosis_id", "hospital").agg(
+        F.count_if(F.col("admissions") > 0).alias("admission_rows")
     )
+    rows = join_patients(join_hospitals(join_diagnoses(per_patient, t), t), t)
     return (
         rows.groupBy("age_band", "diagnosis", "hospital")
         .agg(
             F.count_distinct("patient_id").alias("n_patients"),
-            F.count_if(F.col("admissions") > 0).alias("admission_rows"),
+            *resum("admission_rows"),
         )
         .where(F.col("n_patients") > F.col("admission_rows"))
     )
@@ -116,9 +121,14 @@ def missing_hospital_periods(t: Tables) -> DataFrame:
 
 
 def multi_hospital_patients(t: Tables) -> DataFrame:
-    """Listed patients whose facts come from two or more listed hospitals."""
+    """Listed patients whose facts come from two or more listed hospitals.
+
+    Facts are reduced to distinct (patient, hospital text) pairs before the
+    hospital list and the patient table are joined.
+    """
+    pairs = t.clinic_stats.select("patient_id", "hospital").distinct()
     per_patient = (
-        join_hospitals(facts(t, "patient_id", "hospital"), t)
+        join_hospitals(pairs, t)
         .groupBy("patient_id")
         .agg(F.count_distinct("hospital").alias("n_hospitals"))
         .where(F.col("n_hospitals") >= 2)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caresight.functions import safe_ratio
 from caresight.model import Tables
-from caresight.plans.common import asc, facts, join_hospitals, join_patients, join_regions, total
+from caresight.plans.common import asc, facts, join_hospitals, join_patients, join_regions, resum, total
 
 
 def hospital_month_over_month(t: Tables) -> DataFrame:
@@ -41,13 +41,11 @@ def hospital_month_over_month(t: Tables) -> DataFrame:
 def region_age_mix(t: Tables) -> DataFrame:
     """Per listed region and patient age band: admissions, deaths, and the band's
     share of the region's admissions (NULL when the region has none)."""
-    rows = join_patients(
-        join_regions(
-            join_hospitals(facts(t, "hospital", "patient_id", "admissions", "deaths"), t, True), t
-        ),
-        t,
+    per_pair = t.clinic_stats.groupBy("hospital", "patient_id").agg(
+        total("admissions"), total("deaths")
     )
-    per_band = rows.groupBy("region", "age_band").agg(total("admissions"), total("deaths"))
+    rows = join_patients(join_regions(join_hospitals(per_pair, t, True), t), t)
+    per_band = rows.groupBy("region", "age_band").agg(*resum("total_admissions", "total_deaths"))
     region_total = F.sum("total_admissions").over(Window.partitionBy("region"))
     return per_band.withColumn("admission_share", safe_ratio(F.col("total_admissions"), region_total))
 
