@@ -395,3 +395,11 @@ def region_age_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def reporting_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return trends.reporting_completeness(tables(spark, folder))
+
+
+def diagnosis_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.diagnosis_seasonality(tables(spark, folder))
+
+
+def hospital_outlier_months(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.hospital_outlier_months(tables(spark, folder))

@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from caresight.functions import safe_ratio
 from caresight.model import Tables
-from caresight.plans.common import asc, facts, join_hospitals, join_patients, join_regions, resum, total
+from caresight.plans.common import (
+    asc,
+    facts,
+    join_diagnoses,
+    join_hospitals,
+    join_patients,
+    join_regions,
+    resum,
+    total,
+)
 
 
 def hospital_month_over_month(t: Tables) -> DataFrame:
@@ -102,3 +111,58 @@ def reporting_completeness(t: Tables) -> DataFrame:
             F.coalesce("longest_gap", F.lit(0)).cast("long").alias("longest_gap"),
         )
     )
+
+
+def diagnosis_seasonality(t: Tables) -> DataFrame:
+    """Per diagnosis description and calendar month of the year (``01``-``12``): the
+    mean over years of that month's total admissions, and the number of
+    (year, month) periods behind the mean.
+
+    Months come from periods of the form ``yyyy-MM``; other and NULL periods
+    are left out. Monthly totals are summed per diagnosis id and period first.
+    """
+    per_id = (
+        t.clinic_stats.where(F.length("period") == 7)
+        .groupBy("diagnosis_id", "period")
+        .agg(total("admissions"))
+    )
+    monthly = (
+        join_diagnoses(per_id, t)
+        .groupBy("diagnosis", "period")
+        .agg(*resum("total_admissions"))
+        .withColumn("month", F.substring("period", 6, 2))
+    )
+    return monthly.groupBy("diagnosis", "month").agg(
+        F.avg("total_admissions").alias("mean_admissions"),
+        F.count(F.lit(1)).alias("n_periods"),
+    )
+
+
+# Months further than this many standard deviations from their hospital's mean
+# are reported as outliers.
+OUTLIER_DEVIATIONS = 3.0
+
+
+def hospital_outlier_months(t: Tables, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
+    """Hospital months whose admissions lie more than ``deviations`` population
+    standard deviations from the hospital's own mean monthly admissions.
+
+    The mean and deviation are taken over the hospital's reported months with
+    non-NULL totals (NULL periods excluded), with a window per hospital over its
+    monthly totals. Sorted by hospital, then period.
+    """
+    monthly = (
+        join_hospitals(t.clinic_stats.groupBy("hospital", "period").agg(total("admissions")), t)
+        .where(F.col("period").isNotNull() & F.col("total_admissions").isNotNull())
+    )
+    hospital = Window.partitionBy("hospital")
+    scored = (
+        monthly.withColumn("mean_admissions", F.avg("total_admissions").over(hospital))
+        .withColumn("stddev_admissions", F.stddev_pop("total_admissions").over(hospital))
+        .withColumn(
+            "z_score",
+            (F.col("total_admissions") - F.col("mean_admissions"))
+            / F.nullif(F.col("stddev_admissions"), F.lit(0.0)),
+        )
+    )
+    return scored.where(F.abs("z_score") > deviations).orderBy(asc("hospital"), asc("period"))

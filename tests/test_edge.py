@@ -213,3 +213,27 @@ def test_reporting_completeness_and_longest_gap(edge):
     assert got[D] == (3, 1, pytest.approx(1 / 3), 1)
     assert got[E] == (3, 0, 0.0, 3)
     assert "Unknown" not in got
+
+
+def test_diagnosis_seasonality(edge):
+    from caresight.plans import trends
+
+    assert set(rows(trends.diagnosis_seasonality(edge))) == {
+        ("Gripe", "01", 18.0, 1),
+        ("Gripe", "02", 10.0, 1),
+        ("Fratura", "01", 4.0, 1),
+        ("Fratura", "02", 3.0, 1),
+    }
+
+
+def test_hospital_outlier_months(spark, edge):
+    from conftest import make_tables
+    from caresight.plans import trends
+
+    assert rows(trends.hospital_outlier_months(edge)) == []
+    # Made-up rows: ten ordinary months and one month with a hundred times more.
+    facts = [(f"2022-{m:02d}", 1, 1, "Hospital A", 10, 10, 0, 0) for m in range(1, 11)]
+    facts.append(("2022-11", 1, 1, "Hospital A", 1000, 10, 0, 0))
+    got = rows(trends.hospital_outlier_months(make_tables(spark, facts=facts)))
+    assert [(r[0], r[1], r[2]) for r in got] == [("Hospital A", "2022-11", 1000)]
+    assert got[0][5] == pytest.approx(900 / 81000**0.5)
