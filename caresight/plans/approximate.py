@@ -69,7 +69,7 @@ def heavy_hitter_diagnoses(t: Tables, share: float = 0.01) -> DataFrame:
 
     The counts are exact: a partial aggregation per task keeps one counter per
     id, so a hot id costs no more than a cold one, and the total row count is
-    an uncorrelated scalar subquery read from the same scan's statistics.
+    an uncorrelated scalar subquery computed once.
     """
     n_rows = t.clinic_stats.select(F.count(F.lit(1))).scalar()
     return (
