@@ -73,3 +73,24 @@ def test_quarantine_writes_each_row_exactly_once(spark, scratch):
     everything = clean.unionByName(quarantined.select(*FACT_COLUMNS))
     assert_same_rows(spark_rows(everything), EDGE_FACTS + LATE)
     assert_same_rows(spark_rows(quarantined), spark_rows(quality.quarantined_rows(after)))
+
+
+def test_compacted_change_log_reads_the_same(spark, scratch):
+    from caresight.streaming import changelog
+
+    landing = os.path.join(scratch, "landing")
+    store = os.path.join(scratch, "store")
+    t = make_tables(spark)
+    for chunk in (EDGE_FACTS[:3], EDGE_FACTS[3:6], EDGE_FACTS[6:]):
+        _land(spark, landing, chunk)
+    before = spark_rows(streaming.run_deaths_by_period(t, landing, store))
+    result = os.path.join(store, "result")
+    schema = summaries.deaths_by_period(t).schema
+    keys = ["period", "hospital", "diagnosis"]
+    assert changelog.compact(spark, result, schema, keys) == 2
+    assert_same_rows(spark_rows(changelog.current_rows(spark, result, schema, keys)), before)
+    _land(spark, landing, LATE)
+    after = streaming.run_deaths_by_period(t, landing, store)
+    expected = spark_rows(summaries.deaths_by_period(make_tables(spark, facts=EDGE_FACTS + LATE)))
+    assert_same_rows(spark_rows(after), expected)
+    assert changelog.latest_snapshot(spark, result) == 2
