@@ -5,6 +5,9 @@ file available (``files_per_trigger`` files per micro-batch), waits for it to
 finish and returns the current result table. Calling it again with the same
 ``store`` resumes from the checkpoint: files already processed are skipped and
 new files are added. The final result equals the batch report over all files.
+
+:func:`start` runs the same reports continuously instead, with a processing-time
+trigger, and :func:`current` reads a running report's result table.
 """
 
 from __future__ import annotations
@@ -12,10 +15,12 @@ from __future__ import annotations
 import dataclasses
 import os
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from caresight.model import CLINIC_STATS, FACT_COLUMNS, Tables
 from caresight.operators import top1_per_group
@@ -25,6 +30,16 @@ from caresight.plans.quality import quarantine_reasons
 from caresight.streaming import changelog
 
 
+class StreamPlan(NamedTuple):
+    """A streaming report: its input stream, micro-batch handler, output mode and
+    a reader of its result table."""
+
+    stream: DataFrame
+    handle: Callable[[DataFrame, int], None]
+    mode: str
+    read: Callable[[], DataFrame]
+
+
 def fact_stream(t: Tables, landing: str, files_per_trigger: int = 1) -> DataFrame:
     """The fact files of ``landing`` as a stream, oldest first, under the fact schema."""
     return (
@@ -38,52 +53,55 @@ def _paths(store: str) -> tuple[str, str]:
     return os.path.join(store, "checkpoint"), os.path.join(store, "result")
 
 
-def _run(stream: DataFrame, store: str, handle: Callable[[DataFrame, int], None], mode: str) -> None:
+def _start(plan: StreamPlan, store: str, processing_time: str | None) -> StreamingQuery:
     checkpoint, _ = _paths(store)
-    query = (
-        stream.writeStream.outputMode(mode)
+    writer = (
+        plan.stream.writeStream.outputMode(plan.mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(handle)
-        .trigger(availableNow=True)
-        .start()
+        .foreachBatch(plan.handle)
     )
-    query.awaitTermination()
+    if processing_time is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
 
 
-def _maintain(
-    t: Tables, aggregated: DataFrame, store: str, keys: Sequence[str]
-) -> DataFrame:
-    """Runs an aggregation in update mode into a change-log result table."""
+def _finish(plan: StreamPlan, store: str) -> DataFrame:
+    _start(plan, store, None).awaitTermination()
+    return plan.read()
+
+
+def _change_log(t: Tables, aggregated: DataFrame, store: str, keys: Sequence[str]) -> StreamPlan:
+    """An aggregation run in update mode into a change-log result table."""
     _, result = _paths(store)
     schema = aggregated.schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changelog.write_batch(batch, result, batch_id)
 
-    _run(aggregated, store, handle, "update")
-    return changelog.current_rows(t.spark, result, schema, keys)
+    return StreamPlan(
+        aggregated, handle, "update", lambda: changelog.current_rows(t.spark, result, schema, keys)
+    )
 
 
-def run_region_totals(t: Tables, landing: str, store: str, files_per_trigger: int = 1) -> DataFrame:
-    """Regional totals of deaths, admissions, outpatient episodes and stay days."""
+def region_totals_plan(t: Tables, landing: str, store: str, files_per_trigger: int = 1) -> StreamPlan:
     rows = join_regions(join_hospitals(fact_stream(t, landing, files_per_trigger), t, True), t)
     aggregated = rows.groupBy("region").agg(
         total("deaths"), total("admissions"), total("outpatient"), total("stay_days")
     )
-    return _maintain(t, aggregated, store, ["region"])
+    return _change_log(t, aggregated, store, ["region"])
 
 
-def run_deaths_by_period(t: Tables, landing: str, store: str, files_per_trigger: int = 1) -> DataFrame:
-    """Deaths per period, fact hospital text and diagnosis description."""
+def deaths_by_period_plan(t: Tables, landing: str, store: str, files_per_trigger: int = 1) -> StreamPlan:
     rows = join_diagnoses(fact_stream(t, landing, files_per_trigger), t)
     aggregated = rows.groupBy("period", "hospital", "diagnosis").agg(total("deaths"))
-    return _maintain(t, aggregated, store, ["period", "hospital", "diagnosis"])
+    return _change_log(t, aggregated, store, ["period", "hospital", "diagnosis"])
 
 
-def run_hospital_diagnosis_summary(
+def hospital_diagnosis_summary_plan(
     t: Tables, landing: str, store: str, files_per_trigger: int = 1
-) -> DataFrame:
-    """The hospital and diagnosis summary: three sums and the largest stay days."""
+) -> StreamPlan:
     rows = join_hospitals(join_diagnoses(fact_stream(t, landing, files_per_trigger), t), t)
     aggregated = rows.groupBy("hospital", "diagnosis").agg(
         total("admissions"),
@@ -91,26 +109,21 @@ def run_hospital_diagnosis_summary(
         total("outpatient"),
         total("deaths"),
     )
-    return _maintain(t, aggregated, store, ["hospital", "diagnosis"])
+    return _change_log(t, aggregated, store, ["hospital", "diagnosis"])
 
 
-def run_monthly_region_admissions(
+def monthly_region_admissions_plan(
     t: Tables, landing: str, store: str, files_per_trigger: int = 1
-) -> DataFrame:
-    """Mean admissions per fact row for each period and hospital region value."""
+) -> StreamPlan:
     rows = join_hospitals(fact_stream(t, landing, files_per_trigger), t, with_region=True)
     aggregated = rows.groupBy("period", "region").agg(F.avg("admissions").alias("avg_admissions"))
-    return _maintain(t, aggregated, store, ["period", "region"])
-
+    return _change_log(t, aggregated, store, ["period", "region"])
 
-def run_peak_death_period(t: Tables, landing: str, store: str, files_per_trigger: int = 1) -> DataFrame:
-    """For each hospital, the month with the most deaths, revised by every batch.
 
-    The state store keeps deaths per (listed hospital, period), a set bounded by
-    the hospital list times the months. The query runs in complete mode, so each
-    micro-batch sees every current sum and writes the leading month of every
-    hospital; the latest batch's rows are the current result.
-    """
+def peak_death_period_plan(t: Tables, landing: str, store: str, files_per_trigger: int = 1) -> StreamPlan:
+    """Deaths per (listed hospital, period) in complete mode, a state bounded by
+    the hospital list times the months; each micro-batch ranks every current
+    sum and writes the leading month of every hospital."""
     _, result = _paths(store)
     rows = join_hospitals(fact_stream(t, landing, files_per_trigger), t)
     aggregated = rows.groupBy("hospital", "period").agg(total("deaths"))
@@ -119,19 +132,18 @@ def run_peak_death_period(t: Tables, landing: str, store: str, files_per_trigger
         leaders = top1_per_group(sums, ["hospital"], [desc("total_deaths"), asc("period")])
         changelog.write_batch(leaders.select("hospital", "period", "total_deaths"), result, batch_id)
 
-    _run(aggregated, store, handle, "complete")
-    return changelog.current_rows(t.spark, result, aggregated.schema, ["hospital"])
-
+    schema = aggregated.schema
+    return StreamPlan(
+        aggregated,
+        handle,
+        "complete",
+        lambda: changelog.current_rows(t.spark, result, schema, ["hospital"]),
+    )
 
-def run_quarantine(
-    t: Tables, landing: str, store: str, files_per_trigger: int = 1
-) -> tuple[DataFrame, DataFrame]:
-    """Appends accepted rows to a clean table and the rest, with a reason, to a
-    quarantine table; returns both tables (clean, quarantine).
 
-    Each micro-batch writes its own folder in both tables, and a re-run batch
-    replaces its folders, so every row lands exactly once.
-    """
+def quarantine_plan(t: Tables, landing: str, store: str, files_per_trigger: int = 1) -> StreamPlan:
+    """Row checks in append mode; each micro-batch writes its own folder in the
+    clean table and in the quarantine table. Reads the quarantine table."""
     clean = os.path.join(store, "clean")
     quarantine = os.path.join(store, "quarantine")
 
@@ -145,8 +157,81 @@ def run_quarantine(
         finally:
             flagged.unpersist()
 
-    _run(fact_stream(t, landing, files_per_trigger), store, handle, "append")
-    spark = t.spark
-    clean_rows = changelog.read_log(spark, clean, CLINIC_STATS).select(*FACT_COLUMNS)
-    quarantined = changelog.read_log(spark, quarantine, QUARANTINE).select(*QUARANTINE.fieldNames())
-    return clean_rows, quarantined
+    def read() -> DataFrame:
+        return changelog.read_log(t.spark, quarantine, QUARANTINE).select(*QUARANTINE.fieldNames())
+
+    return StreamPlan(fact_stream(t, landing, files_per_trigger), handle, "append", read)
+
+
+PLANS: dict[str, Callable[..., StreamPlan]] = {
+    "region_totals": region_totals_plan,
+    "deaths_by_period": deaths_by_period_plan,
+    "hospital_diagnosis_summary": hospital_diagnosis_summary_plan,
+    "monthly_region_admissions": monthly_region_admissions_plan,
+    "peak_death_period": peak_death_period_plan,
+    "quarantine_clinic_stats": quarantine_plan,
+}
+
+
+def start(
+    report: str,
+    t: Tables,
+    landing: str,
+    store: str,
+    processing_time: str = "1 minute",
+    files_per_trigger: int = 1,
+) -> StreamingQuery:
+    """Runs streaming ``report`` continuously; returns the running query.
+
+    Stopping the query and calling :func:`start` again with the same ``store``
+    resumes from the checkpoint without losing or repeating rows.
+    """
+    return _start(PLANS[report](t, landing, store, files_per_trigger), store, processing_time)
+
+
+def current(report: str, t: Tables, landing: str, store: str) -> DataFrame:
+    """The current result table of streaming ``report`` kept in ``store``."""
+    return PLANS[report](t, landing, store).read()
+
+
+def run_region_totals(t: Tables, landing: str, store: str, files_per_trigger: int = 1) -> DataFrame:
+    """Regional totals of deaths, admissions, outpatient episodes and stay days."""
+    return _finish(region_totals_plan(t, landing, store, files_per_trigger), store)
+
+
+def run_deaths_by_period(t: Tables, landing: str, store: str, files_per_trigger: int = 1) -> DataFrame:
+    """Deaths per period, fact hospital text and diagnosis description."""
+    return _finish(deaths_by_period_plan(t, landing, store, files_per_trigger), store)
+
+
+def run_hospital_diagnosis_summary(
+    t: Tables, landing: str, store: str, files_per_trigger: int = 1
+) -> DataFrame:
+    """The hospital and diagnosis summary: three sums and the largest stay days."""
+    return _finish(hospital_diagnosis_summary_plan(t, landing, store, files_per_trigger), store)
+
+
+def run_monthly_region_admissions(
+    t: Tables, landing: str, store: str, files_per_trigger: int = 1
+) -> DataFrame:
+    """Mean admissions per fact row for each period and hospital region value."""
+    return _finish(monthly_region_admissions_plan(t, landing, store, files_per_trigger), store)
+
+
+def run_peak_death_period(t: Tables, landing: str, store: str, files_per_trigger: int = 1) -> DataFrame:
+    """For each hospital, the month with the most deaths, revised by every batch."""
+    return _finish(peak_death_period_plan(t, landing, store, files_per_trigger), store)
+
+
+def run_quarantine(
+    t: Tables, landing: str, store: str, files_per_trigger: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """Appends accepted rows to a clean table and the rest, with a reason, to a
+    quarantine table; returns both tables (clean, quarantine).
+
+    Each micro-batch writes its own folder in both tables, and a re-run batch
+    replaces its folders, so every row lands exactly once.
+    """
+    quarantined = _finish(quarantine_plan(t, landing, store, files_per_trigger), store)
+    clean = changelog.read_log(t.spark, os.path.join(store, "clean"), CLINIC_STATS)
+    return clean.select(*FACT_COLUMNS), quarantined

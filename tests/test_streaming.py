@@ -94,3 +94,25 @@ def test_compacted_change_log_reads_the_same(spark, scratch):
     expected = spark_rows(summaries.deaths_by_period(make_tables(spark, facts=EDGE_FACTS + LATE)))
     assert_same_rows(spark_rows(after), expected)
     assert changelog.latest_snapshot(spark, result) == 2
+
+
+def test_continuous_run_can_stop_and_resume(spark, scratch):
+    from caresight.streaming.reports import current, start
+
+    landing = os.path.join(scratch, "landing")
+    store = os.path.join(scratch, "store")
+    t = make_tables(spark)
+    _land(spark, landing, EDGE_FACTS)
+    query = start("region_totals", t, landing, store, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    _land(spark, landing, LATE)
+    query = start("region_totals", t, landing, store, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = spark_rows(summaries.region_totals(make_tables(spark, facts=EDGE_FACTS + LATE)))
+    assert_same_rows(spark_rows(current("region_totals", t, landing, store)), expected)
