@@ -17,10 +17,11 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``; in local mode a temporary folder if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    """The session's ``spark.checkpoint.dir`` (or the folder given to
+    ``SparkContext.setCheckpointDir``); in local mode a temporary folder if unset."""
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root
     if spark.sparkContext.master.startswith("local"):
