@@ -1,11 +1,12 @@
 """Reusable relational operators the reports are built from."""
 
-from caresight.operators.distribution import distribution_stats, value_counts
+from caresight.operators.distribution import distribution_stats, lower_quantile, value_counts
 from caresight.operators.gaps import missing_pairs
 from caresight.operators.ranking import number_within, top1_per_group
 
 __all__ = [
     "distribution_stats",
+    "lower_quantile",
     "missing_pairs",
     "number_within",
     "top1_per_group",

@@ -66,3 +66,26 @@ def distribution_stats(
             "stddev_over_n"
         ),
     )
+
+
+def lower_quantile(counts: DataFrame, keys: Sequence[str], value: str, q: float) -> DataFrame:
+    """The lower ``q`` quantile of the non-NULL values per group, from value counts.
+
+    ``counts`` holds ``keys``, ``value`` and a count ``c`` (several rows per value
+    are added up). With ``m`` the group's non-NULL count, the result is the
+    smallest value whose running count reaches ``ceil(q * m)`` (at least 1), so
+    fewer than ``q * m`` values are smaller than it and at least ``q * m`` are
+    smaller or equal; NULL when ``m`` is 0. Returns ``keys`` and ``quantile``.
+    """
+    keys = list(keys)
+    x = F.col(value)
+    per_value = (
+        counts.where(x.isNotNull()).groupBy(*keys, value).agg(F.sum("c").alias("c"))
+    )
+    group = Window.partitionBy(*keys)
+    running = group.orderBy(x.asc()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = per_value.withColumn("m", F.sum("c").over(group)).withColumn(
+        "upto", F.sum("c").over(running)
+    )
+    target = F.greatest(F.ceil(F.col("m") * F.lit(q)), F.lit(1))
+    return ranked.where(F.col("upto") >= target).groupBy(*keys).agg(F.min(x).alias("quantile"))

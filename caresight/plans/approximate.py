@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caresight.model import Tables
+from caresight.operators import lower_quantile, value_counts
 from caresight.plans.common import facts, join_diagnoses, join_hospitals, join_patients, join_regions
 
 # Relative standard deviation of the distinct-count sketch. The reports promise
@@ -38,12 +39,22 @@ def approx_distinct_patients_by_region_period(t: Tables) -> DataFrame:
 
 
 def approx_median_stay_by_age(t: Tables) -> DataFrame:
-    """Approximate median of the non-NULL stay days per non-NULL age band."""
-    rows = join_patients(facts(t, "patient_id", "stay_days"), t).where(
+    """Median of the non-NULL stay days per non-NULL age band, within 1% in rank.
+
+    Stay days are whole numbers, so the value counts per patient are compact:
+    they are taken first, joined to the patient table (a patient with many
+    rows arrives as one row per distinct value), merged per age band, and the
+    lower median is read from the running counts. The answer is exact, which
+    is within any rank tolerance, and no fact row meets the patient join.
+    Age bands whose rows all have NULL stay days get NULL.
+    """
+    counts = join_patients(value_counts(t.clinic_stats, ["patient_id"], "stay_days"), t).where(
         F.col("age_band").isNotNull()
     )
-    return rows.groupBy("age_band").agg(
-        F.percentile_approx("stay_days", 0.5, QUANTILE_ACCURACY).alias("approx_median")
+    medians = lower_quantile(counts, ["age_band"], "stay_days", 0.5)
+    bands = counts.select("age_band").distinct()
+    return bands.join(medians, "age_band", "left").select(
+        "age_band", F.col("quantile").alias("approx_median")
     )
 
 

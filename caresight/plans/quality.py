@@ -8,7 +8,7 @@ multiplies fact rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caresight.model import DIMENSION_KEYS, FACT_COLUMNS, MEASURES, Tables
@@ -74,27 +74,80 @@ def with_key_status(t: Tables, columns: tuple[str, ...] = ("period", "patient_id
     return rows
 
 
-def _unknown(column: str) -> Column:
-    return F.col(column).isNotNull() & ~F.col(f"{column}__listed")
+def key_value_counts(t: Tables) -> DataFrame:
+    """Fact rows per (key column, non-NULL value), values written as text.
+
+    One pass over the facts: each row yields up to four entries, counted with a
+    partial aggregation, so a value held by a third of the rows is one counter
+    per task.
+    """
+    entries = F.array(
+        *[
+            F.struct(F.lit(c).alias("key_column"), F.col(c).cast("string").alias("value"))
+            for c, _ in FACT_KEYS
+        ]
+    )
+    return (
+        t.clinic_stats.select(F.inline(entries))
+        .where(F.col("value").isNotNull())
+        .groupBy("key_column", "value")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+
+
+def listed_key_values(t: Tables) -> DataFrame:
+    """Every non-NULL dimension key as (key column of the facts, value as text)."""
+    listed = None
+    for column, dimension in FACT_KEYS:
+        key = DIMENSION_KEYS[dimension]
+        values = t.table(dimension).select(
+            F.lit(column).alias("key_column"), F.col(key).cast("string").alias("value")
+        ).where(F.col("value").isNotNull())
+        listed = values if listed is None else listed.unionByName(values)
+    return listed.distinct()
+
+
+def orphan_fact_keys(t: Tables) -> DataFrame:
+    """Each non-NULL fact key value missing from its dimension, with its row count.
+
+    Rows are counted per key value first; only those distinct values meet the
+    dimension keys, in an anti join. Ids compare as their decimal text, which
+    is exact for 64-bit integers.
+    """
+    return key_value_counts(t).join(listed_key_values(t), ["key_column", "value"], "left_anti")
 
 
 def validate_clinic_stats(t: Tables) -> DataFrame:
     """One row per check with the number of fact rows failing it.
 
-    All flag counts come from one pass over the facts; ``repeated_row`` is the
-    row count minus the distinct row count (NULL equal to NULL).
+    NULL and measure checks come from one global aggregate; the unknown-key
+    checks add up the row counts of :func:`orphan_fact_keys`; ``repeated_row``
+    is the row count minus the distinct row count (NULL equal to NULL). No fact
+    row is joined to a dimension.
     """
-    flagged = with_key_status(t)
     distinct_rows = t.clinic_stats.select(*FACT_COLUMNS).distinct().select(F.count(F.lit(1))).scalar()
-    counts = [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c, _ in FACT_KEYS]
-    counts += [F.count_if(_unknown(c)).alias(f"unknown_{c}") for c, _ in FACT_KEYS]
     any_null_measure = F.lit(False)
     for m in MEASURES:
         any_null_measure = any_null_measure | F.col(m).isNull()
-    counts.append(F.count_if(any_null_measure).alias("null_measure"))
-    counts.append((F.count(F.lit(1)) - distinct_rows).alias("repeated_row"))
-    wide = flagged.agg(*counts).select(*[F.col(n).cast("long").alias(n) for n in CHECK_NAMES])
-    return wide.unpivot([], list(CHECK_NAMES), "check_name", "n_rows")
+    row_checks = ["null_period", "null_patient_id", "null_diagnosis_id", "null_hospital"]
+    row_checks += ["null_measure", "repeated_row"]
+    wide = t.clinic_stats.agg(
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c, _ in FACT_KEYS],
+        F.count_if(any_null_measure).alias("null_measure"),
+        (F.count(F.lit(1)) - distinct_rows).alias("repeated_row"),
+    )
+    per_row = wide.unpivot([], row_checks, "check_name", "n_rows")
+
+    unknown = orphan_fact_keys(t).groupBy("key_column").agg(F.sum("n_rows").alias("n_rows"))
+    names = t.spark.createDataFrame(
+        [(c, f"unknown_{c}") for c, _ in FACT_KEYS], "key_column string, check_name string"
+    )
+    per_key = names.join(unknown, "key_column", "left").select(
+        "check_name", F.coalesce("n_rows", F.lit(0)).alias("n_rows")
+    )
+    return per_row.unionByName(per_key).select(
+        "check_name", F.col("n_rows").cast("long").alias("n_rows")
+    )
 
 
 def quarantine_reasons(t: Tables) -> DataFrame:
@@ -133,30 +186,6 @@ def duplicate_fact_rows(t: Tables) -> DataFrame:
     )
 
 
-def orphan_fact_keys(t: Tables) -> DataFrame:
-    """Each non-NULL fact key value missing from its dimension, with its row count.
-
-    One pass: every row yields up to four (column, value) entries, which are
-    counted with a partial aggregation.
-    """
-    flagged = with_key_status(t)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("key_column"),
-                F.when(_unknown(c), F.col(c).cast("string")).alias("value"),
-            )
-            for c, _ in FACT_KEYS
-        ]
-    )
-    return (
-        flagged.select(F.inline(entries))
-        .where(F.col("value").isNotNull())
-        .groupBy("key_column", "value")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
-
-
 def dimension_key_checks(t: Tables) -> DataFrame:
     """Rows, NULL keys and repeated non-NULL keys of each dimension table."""
     checks = None

@@ -91,3 +91,30 @@ def test_number_within_has_no_gaps_on_ties(spark):
     df = spark.createDataFrame([("r", "h2", 3), ("r", "h1", 3), ("r", "h3", None)], "k string, h string, v bigint")
     got = number_within(df, ["k"], [F.col("v").desc_nulls_last(), F.col("h")], "rank").collect()
     assert {(r.h, r.rank) for r in got} == {("h1", 1), ("h2", 2), ("h3", 3)}
+
+
+@pytest.mark.parametrize("q", [0.01, 0.5, 0.9, 0.99, 1.0])
+def test_lower_quantile_matches_brute_force(spark, q):
+    import math
+
+    from caresight.operators import lower_quantile, value_counts
+
+    rng = random.Random(11)
+    data = [(g, None if rng.random() < 0.2 else rng.randint(0, 25)) for g in "abc" for _ in range(rng.randint(1, 80))]
+    data += [("nulls", None), ("nulls", None)]
+    df = spark.createDataFrame(data, "g string, x bigint")
+    got = {r.g: r.quantile for r in lower_quantile(value_counts(df, ["g"], "x"), ["g"], "x", q).collect()}
+    for g in {d[0] for d in data}:
+        values = sorted(x for k, x in data if k == g and x is not None)
+        if not values:
+            assert g not in got
+            continue
+        expected = values[max(math.ceil(q * len(values)), 1) - 1]
+        assert got[g] == expected
+
+
+def test_approx_median_by_age_on_edge(edge):
+    from caresight.plans import approximate
+
+    got = {r.age_band: r.approx_median for r in approximate.approx_median_stay_by_age(edge).collect()}
+    assert got == {"0-17": 9, "18-64": 0, "65+": 2}
