@@ -1,9 +1,9 @@
 """Data-quality checks on the fact table and key health of the dimensions.
 
 Key lookups compare exactly: text keys that differ in case or trailing blanks
-are different keys. Each fact key is checked against the distinct non-NULL
-keys of its dimension with a left join, so a dimension with repeated keys never
-multiplies fact rows.
+are different keys. Fact keys are checked against the distinct non-NULL keys
+of their dimension, so a dimension with repeated keys never multiplies fact
+rows.
 """
 
 from __future__ import annotations
@@ -59,21 +59,6 @@ def _known_keys(t: Tables, dimension: str) -> DataFrame:
     return F.broadcast(keys) if t.is_small(dimension) else keys
 
 
-def with_key_status(t: Tables, columns: tuple[str, ...] = ("period", "patient_id", "diagnosis_id", "hospital")) -> DataFrame:
-    """The fact rows with a boolean ``<key>__listed`` for each requested key column.
-
-    The flag is true when the non-NULL value has an exact equal in its dimension
-    and false otherwise (including for NULL values).
-    """
-    rows = t.clinic_stats.select(*FACT_COLUMNS)
-    for column, dimension in FACT_KEYS:
-        if column in columns:
-            rows = rows.join(_known_keys(t, dimension), column, "left").withColumn(
-                f"{column}__listed", F.coalesce(F.col(f"{column}__listed"), F.lit(False))
-            )
-    return rows
-
-
 def key_value_counts(t: Tables) -> DataFrame:
     """Fact rows per (key column, non-NULL value), values written as text.
 
@@ -150,13 +135,50 @@ def validate_clinic_stats(t: Tables) -> DataFrame:
     )
 
 
+def _unlisted_values(t: Tables, column: str, dimension: str) -> DataFrame:
+    """Distinct non-NULL values of a fact key column that its dimension lacks."""
+    key = DIMENSION_KEYS[dimension]
+    values = t.clinic_stats.select(column).where(F.col(column).isNotNull()).distinct()
+    listed = t.table(dimension).select(F.col(key).alias(column)).where(F.col(column).isNotNull())
+    return values.join(listed, column, "left_anti")
+
+
+def _flag_listed(t: Tables, rows: DataFrame, column: str, dimension: str) -> DataFrame:
+    """Adds ``<column>__listed`` to fact rows.
+
+    A small dimension is broadcast as a set of listed keys. For a large one the
+    facts are not joined to it row by row: the distinct fact values missing
+    from it are found first (a join of distinct values only), written to the
+    checkpoint folder, and broadcast when a bounded take proves the set small.
+    Only if that set is large too are the rows joined with a shuffle.
+    """
+    flag = f"{column}__listed"
+    if t.is_small(dimension):
+        return rows.join(_known_keys(t, dimension), column, "left").withColumn(
+            flag, F.coalesce(F.col(flag), F.lit(False))
+        )
+    unlisted = _unlisted_values(t, column, dimension).checkpoint(eager=True)
+    limit = t.broadcast_row_limit
+    if len(unlisted.select(F.lit(True)).limit(limit + 1).collect()) <= limit:
+        unlisted = F.broadcast(unlisted)
+    marked = unlisted.withColumn("__unlisted", F.lit(True))
+    return (
+        rows.join(marked, column, "left")
+        .withColumn(flag, F.col(column).isNotNull() & F.col("__unlisted").isNull())
+        .drop("__unlisted")
+    )
+
+
 def quarantine_reasons(t: Tables) -> DataFrame:
     """The fact rows with ``reason``: the first failed key test, NULL when accepted.
 
     A row is accepted when patient id, diagnosis id and hospital are non-NULL
     and each is listed in its dimension; period and measures are not checked.
     """
-    flagged = with_key_status(t, ("patient_id", "diagnosis_id", "hospital"))
+    flagged = t.clinic_stats.select(*FACT_COLUMNS)
+    for column, dimension in FACT_KEYS:
+        if column != "period":
+            flagged = _flag_listed(t, flagged, column, dimension)
     reason = F.lit(None).cast("string")
     for column in ("hospital", "diagnosis_id", "patient_id"):
         reason = (

@@ -87,3 +87,16 @@ def test_quarantine_split_partitions_the_input(spark, scratch):
     )
     assert_same_rows(spark_rows(quarantined), spark_rows(quality.quarantined_rows(t)))
     assert {r.reason for r in quarantined.collect()} == {"unknown_hospital"}
+
+
+def test_quarantine_with_a_dimension_too_large_to_broadcast(spark, scratch):
+    t = _tables(spark)
+    large = dataclasses.replace(t, broadcast_row_limit=2, _small={})
+    assert not large.is_small("patients")
+    assert_same_rows(spark_rows(quality.quarantine_reasons(large)), spark_rows(quality.quarantine_reasons(t)))
+    # A made-up fact row whose patient is not listed.
+    odd = _tables(spark, FACTS + [("2023-03", 99, 1, "Hospital A", 1, 1, 1, 1)])
+    odd_large = dataclasses.replace(odd, broadcast_row_limit=2, _small={})
+    reasons = {r.patient_id: r.reason for r in quality.quarantined_rows(odd_large).collect()}
+    assert reasons[99] == "unknown_patient_id"
+    assert_same_rows(spark_rows(quality.quarantine_reasons(odd_large)), spark_rows(quality.quarantine_reasons(odd)))
