@@ -91,7 +91,7 @@ def run_report_batch(
     fmt: str = "parquet",
     profile_pattern: str = "%",
     region_pattern: str = "%",
-    parallel_reports: int = 4,
+    parallel_reports: int = 8,
 ) -> DataFrame:
     """Writes every report not yet recorded and returns the manifest (report, n_rows).
 
@@ -99,6 +99,7 @@ def run_report_batch(
     the cluster busy while small reports finish.
     """
     t = load_tables(spark, input_folder, fmt)
+    t.is_small("regions")  # settle the broadcast checks once, before the threads
     pending = [name for name in REPORTS if name not in _recorded(spark, output)]
     patterns = (profile_pattern, region_pattern)
     with ThreadPoolExecutor(max_workers=max(1, parallel_reports)) as pool:
@@ -116,7 +117,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv"))
     parser.add_argument("--profile-pattern", required=True, help="LIKE pattern of hospital_profile")
     parser.add_argument("--region-pattern", required=True, help="LIKE pattern of hospital_region")
-    parser.add_argument("--parallel-reports", type=int, default=4)
+    parser.add_argument("--parallel-reports", type=int, default=8)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("caresight-report-batch").getOrCreate()
     manifest = run_report_batch(
