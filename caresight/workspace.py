@@ -19,15 +19,21 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The session's ``spark.checkpoint.dir`` (or the folder given to
     ``SparkContext.setCheckpointDir``); in local mode a temporary folder if unset."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="caresight-")
-        spark.sparkContext.setCheckpointDir(root)
-        return root
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # a remote session: only the session setting is visible
+    if context is not None:
+        root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if root:
+            return root
+        if context.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="caresight-")
+            context.setCheckpointDir(root)
+            return root
     raise RuntimeError(
         "spark.checkpoint.dir is not set; pass an explicit output folder on a shared file system"
     )
