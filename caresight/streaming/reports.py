@@ -1,8 +1,8 @@
 """Streaming versions of the regional, hospital and diagnosis summaries.
 
 Each ``run_*`` function starts a query over the landing folder, processes every
-file available (``files_per_trigger`` files per micro-batch), waits for it to
-finish and returns the current result table. Calling it again with the same
+file available (at most ``files_per_trigger`` files per micro-batch when
+given), waits for it to finish and returns the current result table. Calling it again with the same
 ``store`` resumes from the checkpoint: files already processed are skipped and
 new files are added. The final result equals the batch report over all files.
 
@@ -40,13 +40,16 @@ class StreamPlan(NamedTuple):
     read: Callable[[], DataFrame]
 
 
-def fact_stream(t: Tables, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """The fact files of ``landing`` as a stream, oldest first, under the fact schema."""
-    return (
-        t.spark.readStream.schema(CLINIC_STATS)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing)
-    )
+def fact_stream(t: Tables, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The fact files of ``landing`` as a stream, oldest first, under the fact schema.
+
+    ``files_per_trigger`` caps the files per micro-batch; by default each
+    micro-batch takes every file that has landed since the previous one.
+    """
+    reader = t.spark.readStream.schema(CLINIC_STATS)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing)
 
 
 def _paths(store: str) -> tuple[str, str]:
@@ -85,7 +88,7 @@ def _change_log(t: Tables, aggregated: DataFrame, store: str, keys: Sequence[str
     )
 
 
-def region_totals_plan(t: Tables, landing: str, store: str, files_per_trigger: int = 1) -> StreamPlan:
+def region_totals_plan(t: Tables, landing: str, store: str, files_per_trigger: int | None = None) -> StreamPlan:
     rows = join_regions(join_hospitals(fact_stream(t, landing, files_per_trigger), t, True), t)
     aggregated = rows.groupBy("region").agg(
         total("deaths"), total("admissions"), total("outpatient"), total("stay_days")
@@ -93,14 +96,14 @@ def region_totals_plan(t: Tables, landing: str, store: str, files_per_trigger: i
     return _change_log(t, aggregated, store, ["region"])
 
 
-def deaths_by_period_plan(t: Tables, landing: str, store: str, files_per_trigger: int = 1) -> StreamPlan:
+def deaths_by_period_plan(t: Tables, landing: str, store: str, files_per_trigger: int | None = None) -> StreamPlan:
     rows = join_diagnoses(fact_stream(t, landing, files_per_trigger), t)
     aggregated = rows.groupBy("period", "hospital", "diagnosis").agg(total("deaths"))
     return _change_log(t, aggregated, store, ["period", "hospital", "diagnosis"])
 
 
 def hospital_diagnosis_summary_plan(
-    t: Tables, landing: str, store: str, files_per_trigger: int = 1
+    t: Tables, landing: str, store: str, files_per_trigger: int | None = None
 ) -> StreamPlan:
     rows = join_hospitals(join_diagnoses(fact_stream(t, landing, files_per_trigger), t), t)
     aggregated = rows.groupBy("hospital", "diagnosis").agg(
@@ -113,14 +116,14 @@ def hospital_diagnosis_summary_plan(
 
 
 def monthly_region_admissions_plan(
-    t: Tables, landing: str, store: str, files_per_trigger: int = 1
+    t: Tables, landing: str, store: str, files_per_trigger: int | None = None
 ) -> StreamPlan:
     rows = join_hospitals(fact_stream(t, landing, files_per_trigger), t, with_region=True)
     aggregated = rows.groupBy("period", "region").agg(F.avg("admissions").alias("avg_admissions"))
     return _change_log(t, aggregated, store, ["period", "region"])
 
 
-def peak_death_period_plan(t: Tables, landing: str, store: str, files_per_trigger: int = 1) -> StreamPlan:
+def peak_death_period_plan(t: Tables, landing: str, store: str, files_per_trigger: int | None = None) -> StreamPlan:
     """Deaths per (listed hospital, period) in complete mode, a state bounded by
     the hospital list times the months; each micro-batch ranks every current
     sum and writes the leading month of every hospital."""
@@ -141,7 +144,7 @@ def peak_death_period_plan(t: Tables, landing: str, store: str, files_per_trigge
     )
 
 
-def quarantine_plan(t: Tables, landing: str, store: str, files_per_trigger: int = 1) -> StreamPlan:
+def quarantine_plan(t: Tables, landing: str, store: str, files_per_trigger: int | None = None) -> StreamPlan:
     """Row checks in append mode; each micro-batch writes its own folder in the
     clean table and in the quarantine table. Reads the quarantine table."""
     clean = os.path.join(store, "clean")
@@ -179,7 +182,7 @@ def start(
     landing: str,
     store: str,
     processing_time: str = "1 minute",
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Runs streaming ``report`` continuously; returns the running query.
 
@@ -194,37 +197,37 @@ def current(report: str, t: Tables, landing: str, store: str) -> DataFrame:
     return PLANS[report](t, landing, store).read()
 
 
-def run_region_totals(t: Tables, landing: str, store: str, files_per_trigger: int = 1) -> DataFrame:
+def run_region_totals(t: Tables, landing: str, store: str, files_per_trigger: int | None = None) -> DataFrame:
     """Regional totals of deaths, admissions, outpatient episodes and stay days."""
     return _finish(region_totals_plan(t, landing, store, files_per_trigger), store)
 
 
-def run_deaths_by_period(t: Tables, landing: str, store: str, files_per_trigger: int = 1) -> DataFrame:
+def run_deaths_by_period(t: Tables, landing: str, store: str, files_per_trigger: int | None = None) -> DataFrame:
     """Deaths per period, fact hospital text and diagnosis description."""
     return _finish(deaths_by_period_plan(t, landing, store, files_per_trigger), store)
 
 
 def run_hospital_diagnosis_summary(
-    t: Tables, landing: str, store: str, files_per_trigger: int = 1
+    t: Tables, landing: str, store: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """The hospital and diagnosis summary: three sums and the largest stay days."""
     return _finish(hospital_diagnosis_summary_plan(t, landing, store, files_per_trigger), store)
 
 
 def run_monthly_region_admissions(
-    t: Tables, landing: str, store: str, files_per_trigger: int = 1
+    t: Tables, landing: str, store: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Mean admissions per fact row for each period and hospital region value."""
     return _finish(monthly_region_admissions_plan(t, landing, store, files_per_trigger), store)
 
 
-def run_peak_death_period(t: Tables, landing: str, store: str, files_per_trigger: int = 1) -> DataFrame:
+def run_peak_death_period(t: Tables, landing: str, store: str, files_per_trigger: int | None = None) -> DataFrame:
     """For each hospital, the month with the most deaths, revised by every batch."""
     return _finish(peak_death_period_plan(t, landing, store, files_per_trigger), store)
 
 
 def run_quarantine(
-    t: Tables, landing: str, store: str, files_per_trigger: int = 1
+    t: Tables, landing: str, store: str, files_per_trigger: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Appends accepted rows to a clean table and the rest, with a reason, to a
     quarantine table; returns both tables (clean, quarantine).

@@ -30,7 +30,8 @@ def _arrive_in_two_runs(spark, scratch, run):
     t = make_tables(spark)
     _land(spark, landing, EDGE_FACTS[:5])
     _land(spark, landing, EDGE_FACTS[5:])
-    first = run(t, landing, store)
+    # One file per micro-batch in the first run, all new files at once after it.
+    first = run(t, landing, store, files_per_trigger=1)
     _land(spark, landing, LATE)
     second = run(t, landing, store)
     return first, second, make_tables(spark, facts=EDGE_FACTS), make_tables(spark, facts=EDGE_FACTS + LATE)
@@ -66,8 +67,8 @@ def test_peak_death_period_revised_by_late_rows(spark, scratch):
 
 
 def test_quarantine_writes_each_row_exactly_once(spark, scratch):
-    def run(t, landing, store):
-        return streaming.run_quarantine(t, landing, store)
+    def run(t, landing, store, files_per_trigger=None):
+        return streaming.run_quarantine(t, landing, store, files_per_trigger)
 
     _, (clean, quarantined), _, after = _arrive_in_two_runs(spark, scratch, run)
     everything = clean.unionByName(quarantined.select(*FACT_COLUMNS))
@@ -83,7 +84,7 @@ def test_compacted_change_log_reads_the_same(spark, scratch):
     t = make_tables(spark)
     for chunk in (EDGE_FACTS[:3], EDGE_FACTS[3:6], EDGE_FACTS[6:]):
         _land(spark, landing, chunk)
-    before = spark_rows(streaming.run_deaths_by_period(t, landing, store))
+    before = spark_rows(streaming.run_deaths_by_period(t, landing, store, files_per_trigger=1))
     result = os.path.join(store, "result")
     schema = summaries.deaths_by_period(t).schema
     keys = ["period", "hospital", "diagnosis"]
@@ -103,13 +104,13 @@ def test_continuous_run_can_stop_and_resume(spark, scratch):
     store = os.path.join(scratch, "store")
     t = make_tables(spark)
     _land(spark, landing, EDGE_FACTS)
-    query = start("region_totals", t, landing, store, processing_time="1 second")
+    query = start("region_totals", t, landing, store, processing_time="1 second", files_per_trigger=1)
     try:
         query.processAllAvailable()
     finally:
         query.stop()
     _land(spark, landing, LATE)
-    query = start("region_totals", t, landing, store, processing_time="1 second")
+    query = start("region_totals", t, landing, store, processing_time="1 second", files_per_trigger=1)
     try:
         query.processAllAvailable()
     finally:
