@@ -32,3 +32,20 @@ def test_command_line_entry_point(spark, sf001, scratch):
     )
     assert code == 0
     assert os.path.isdir(os.path.join(out, "hospital_profile"))
+
+
+def test_report_batch_reads_csv_tables_like_parquet(spark, sf001, scratch):
+    from caresight.model import SCHEMAS
+    from caresight.sources import write_report
+
+    t = load_tables(spark, sf001)
+    csv_folder = os.path.join(scratch, "csv")
+    for name in SCHEMAS:
+        write_report(t.table(name), os.path.join(csv_folder, f"{name}.csv"), "csv")
+    from_csv = batch.run_report_batch(
+        spark, csv_folder, os.path.join(scratch, "from_csv"), "csv", "hospital de s_o%", "centro hospitalar%"
+    )
+    from_parquet = batch.run_report_batch(
+        spark, sf001, os.path.join(scratch, "from_parquet"), "parquet", "hospital de s_o%", "centro hospitalar%"
+    )
+    assert {tuple(r) for r in from_csv.collect()} == {tuple(r) for r in from_parquet.collect()}
