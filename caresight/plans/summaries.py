@@ -28,9 +28,11 @@ _SUMMARY_MEASURES = ("admissions", "stay_days", "outpatient", "deaths")
 _SUMMARY_COLUMNS = ("total_admissions", "max_stay_days", "total_outpatient", "total_deaths")
 
 
-def _per_hospital_and_id(t: Tables) -> DataFrame:
-    """Partial summary per fact hospital text and diagnosis id."""
-    return t.clinic_stats.groupBy("hospital", "diagnosis_id").agg(
+def _per_hospital_and_id(t: Tables, rows: DataFrame | None = None) -> DataFrame:
+    """Partial summary per fact hospital text and diagnosis id (of ``rows``, by
+    default all facts)."""
+    rows = t.clinic_stats if rows is None else rows
+    return rows.groupBy("hospital", "diagnosis_id").agg(
         total("admissions"),
         F.max("stay_days").alias("max_stay_days"),
         total("outpatient"),
@@ -91,17 +93,13 @@ def hospital_profile(t: Tables, pattern: str) -> DataFrame:
     matches = matching_hospitals(t, pattern).select("hospital")
     if t.is_small("hospitals"):
         matches = F.broadcast(matches)
-    rows = join_diagnoses(
-        facts(t, "hospital", "diagnosis_id", *_SUMMARY_MEASURES).join(matches, "hospital"), t
+    matching_facts = facts(t, "hospital", "diagnosis_id", *_SUMMARY_MEASURES).join(
+        matches, "hospital"
     )
+    rows = join_diagnoses(_per_hospital_and_id(t, matching_facts), t)
     return (
         rows.groupBy("hospital", "diagnosis")
-        .agg(
-            total("admissions"),
-            F.max("stay_days").alias("max_stay_days"),
-            total("outpatient"),
-            total("deaths"),
-        )
+        .agg(*_merged_summary())
         .orderBy(asc("diagnosis"), asc("hospital"))
     )
 
