@@ -89,3 +89,15 @@ def lower_quantile(counts: DataFrame, keys: Sequence[str], value: str, q: float)
     )
     target = F.greatest(F.ceil(F.col("m") * F.lit(q)), F.lit(1))
     return ranked.where(F.col("upto") >= target).groupBy(*keys).agg(F.min(x).alias("quantile"))
+
+
+def lower_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``keys`` and ``lower_median``: the value at position ``(n + 1) div 2`` of the
+    group's values sorted with NULLs first (NULL when that position holds one)."""
+    return distribution_stats(df, keys, value).select(*keys, "lower_median")
+
+
+def population_stddev(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``keys`` and ``stddev_over_n``: the root of the summed squared deviations of
+    the non-NULL values from their mean, divided by all ``n`` rows of the group."""
+    return distribution_stats(df, keys, value).select(*keys, "stddev_over_n")

@@ -118,3 +118,12 @@ def test_approx_median_by_age_on_edge(edge):
 
     got = {r.age_band: r.approx_median for r in approximate.approx_median_stay_by_age(edge).collect()}
     assert got == {"0-17": 9, "18-64": 0, "65+": 2}
+
+
+def test_named_median_and_deviation(spark):
+    from caresight.operators import lower_median, population_stddev
+
+    df = spark.createDataFrame([("g", v) for v in [1, 2, 3, 10, None]], "g string, x bigint")
+    assert lower_median(df, ["g"], "x").first()["lower_median"] == 2
+    # deviations from the mean 4 of the four values, over all five rows
+    assert population_stddev(df, ["g"], "x").first()["stddev_over_n"] == pytest.approx((50 / 5) ** 0.5)
