@@ -75,13 +75,24 @@ def _finish(plan: StreamPlan, store: str) -> DataFrame:
     return plan.read()
 
 
+# Micro-batches between automatic snapshots of a change-log result table.
+COMPACT_EVERY = 100
+
+
 def _change_log(t: Tables, aggregated: DataFrame, store: str, keys: Sequence[str]) -> StreamPlan:
-    """An aggregation run in update mode into a change-log result table."""
+    """An aggregation run in update mode into a change-log result table.
+
+    Every ``COMPACT_EVERY`` micro-batches the handler also writes a snapshot of
+    the current rows, so reading the result never scans more than that many
+    batch folders beyond the newest snapshot.
+    """
     _, result = _paths(store)
     schema = aggregated.schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changelog.write_batch(batch, result, batch_id)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            changelog.compact(t.spark, result, schema, keys)
 
     return StreamPlan(
         aggregated, handle, "update", lambda: changelog.current_rows(t.spark, result, schema, keys)

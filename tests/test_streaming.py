@@ -117,3 +117,18 @@ def test_continuous_run_can_stop_and_resume(spark, scratch):
         query.stop()
     expected = spark_rows(summaries.region_totals(make_tables(spark, facts=EDGE_FACTS + LATE)))
     assert_same_rows(spark_rows(current("region_totals", t, landing, store)), expected)
+
+
+def test_streams_snapshot_their_result_periodically(spark, scratch, monkeypatch):
+    from caresight.streaming import changelog, reports
+
+    monkeypatch.setattr(reports, "COMPACT_EVERY", 2)
+    landing = os.path.join(scratch, "landing")
+    store = os.path.join(scratch, "store")
+    t = make_tables(spark)
+    for row in EDGE_FACTS[:5]:
+        _land(spark, landing, [row])
+    got = streaming.run_hospital_diagnosis_summary(t, landing, store, files_per_trigger=1)
+    assert changelog.latest_snapshot(spark, os.path.join(store, "result")) == 4
+    expected = spark_rows(summaries.hospital_diagnosis_summary(make_tables(spark, facts=EDGE_FACTS[:5])))
+    assert_same_rows(spark_rows(got), expected)
