@@ -403,3 +403,7 @@ def diagnosis_seasonality(spark: SparkSession, folder: str) -> DataFrame:
 
 def hospital_outlier_months(spark: SparkSession, folder: str) -> DataFrame:
     return trends.hospital_outlier_months(tables(spark, folder))
+
+
+def returning_patients_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.returning_patients_by_region(tables(spark, folder))

@@ -166,3 +166,35 @@ def hospital_outlier_months(t: Tables, deviations: float = OUTLIER_DEVIATIONS) -
         )
     )
     return scored.where(F.abs("z_score") > deviations).orderBy(asc("hospital"), asc("period"))
+
+
+def returning_patients_by_region(t: Tables) -> DataFrame:
+    """Per listed region and month: distinct patients seen there that month, and
+    how many of them were also seen in the region in the previous calendar
+    month, a simple measure of patients who keep coming back.
+
+    Facts are first reduced to distinct (hospital, patient, month); the window
+    that finds each patient's previous month runs per (region, patient) over at
+    most one row per month. Rows with a NULL patient id or a period not of the
+    form ``yyyy-MM`` are left out.
+    """
+    visits = (
+        t.clinic_stats.where(F.col("patient_id").isNotNull() & (F.length("period") == 7))
+        .select("hospital", "patient_id", "period")
+        .distinct()
+    )
+    per_region = (
+        join_regions(join_hospitals(visits, t, with_region=True), t)
+        .select("region", "patient_id", "period")
+        .distinct()
+        .withColumn("m", _month_number(F.col("period")))
+        .where(F.col("m").isNotNull())
+    )
+    previous = Window.partitionBy("region", "patient_id").orderBy("m")
+    flagged = per_region.withColumn(
+        "is_returning", F.coalesce(F.lag("m").over(previous) == F.col("m") - 1, F.lit(False))
+    )
+    return flagged.groupBy("region", "period").agg(
+        F.count(F.lit(1)).alias("n_patients"),
+        F.count_if("is_returning").alias("n_returning"),
+    )

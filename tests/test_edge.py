@@ -237,3 +237,14 @@ def test_hospital_outlier_months(spark, edge):
     got = rows(trends.hospital_outlier_months(make_tables(spark, facts=facts)))
     assert [(r[0], r[1], r[2]) for r in got] == [("Hospital A", "2022-11", 1000)]
     assert got[0][5] == pytest.approx(900 / 81000**0.5)
+
+
+def test_returning_patients_by_region(edge):
+    from caresight.plans import trends
+
+    assert set(rows(trends.returning_patients_by_region(edge))) == {
+        ("Norte", "2023-01", 3, 0),
+        ("Norte", "2023-02", 3, 2),
+        ("Sul", "2023-01", 1, 0),
+        ("Centro", "2023-02", 1, 0),
+    }
