@@ -4,6 +4,7 @@ from caresight.operators.distribution import (
     distribution_stats,
     lower_median,
     lower_quantile,
+    lower_quantiles,
     population_stddev,
     value_counts,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "distribution_stats",
     "lower_median",
     "lower_quantile",
+    "lower_quantiles",
     "missing_pairs",
     "number_within",
     "population_stddev",

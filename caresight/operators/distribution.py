@@ -68,27 +68,39 @@ def distribution_stats(
     )
 
 
-def lower_quantile(counts: DataFrame, keys: Sequence[str], value: str, q: float) -> DataFrame:
-    """The lower ``q`` quantile of the non-NULL values per group, from value counts.
+def lower_quantiles(
+    counts: DataFrame, keys: Sequence[str], value: str, quantiles: dict[str, float]
+) -> DataFrame:
+    """Lower quantiles of the non-NULL values per group, from value counts.
 
     ``counts`` holds ``keys``, ``value`` and a count ``c`` (several rows per value
-    are added up). With ``m`` the group's non-NULL count, the result is the
-    smallest value whose running count reaches ``ceil(q * m)`` (at least 1), so
-    fewer than ``q * m`` values are smaller than it and at least ``q * m`` are
-    smaller or equal; NULL when ``m`` is 0. Returns ``keys`` and ``quantile``.
+    are added up). For each ``name: q`` of ``quantiles``, with ``m`` the group's
+    non-NULL count, the result is the smallest value whose running count
+    reaches ``ceil(q * m)`` (at least 1): fewer than ``q * m`` values are
+    smaller and at least ``q * m`` are smaller or equal. A group without
+    non-NULL values gets NULL. All quantiles come from one window pass.
     """
     keys = list(keys)
     x = F.col(value)
-    per_value = (
-        counts.where(x.isNotNull()).groupBy(*keys, value).agg(F.sum("c").alias("c"))
-    )
+    per_value = counts.groupBy(*keys, value).agg(F.sum("c").alias("c"))
+    counted = F.when(x.isNotNull(), F.col("c"))
     group = Window.partitionBy(*keys)
-    running = group.orderBy(x.asc()).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = per_value.withColumn("m", F.sum("c").over(group)).withColumn(
-        "upto", F.sum("c").over(running)
+    running = group.orderBy(x.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = per_value.withColumn("m", F.sum(counted).over(group)).withColumn(
+        "upto", F.sum(counted).over(running)
     )
-    target = F.greatest(F.ceil(F.col("m") * F.lit(q)), F.lit(1))
-    return ranked.where(F.col("upto") >= target).groupBy(*keys).agg(F.min(x).alias("quantile"))
+
+    def reached(q: float):
+        return F.col("upto") >= F.greatest(F.ceil(F.col("m") * F.lit(q)), F.lit(1))
+
+    return ranked.groupBy(*keys).agg(
+        *[F.min(F.when(reached(q), x)).alias(name) for name, q in quantiles.items()]
+    )
+
+
+def lower_quantile(counts: DataFrame, keys: Sequence[str], value: str, q: float) -> DataFrame:
+    """:func:`lower_quantiles` for one ``q``, as column ``quantile``."""
+    return lower_quantiles(counts, keys, value, {"quantile": q})
 
 
 def lower_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Approximate distinct counts and quantiles for very large fact tables.
-
-The estimates come from Spark's mergeable sketches (HyperLogLog++ for distinct
-counts, Greenwald-Khanna summaries for quantiles). Each task builds a sketch per
-group and only the sketches are shuffled, so memory per group is fixed however
-many rows the group holds.
+"""Approximate distinct counts, quantiles and heavy hitters for very large fact tables.
+
+Distinct patients come from Spark's mergeable HyperLogLog++ sketch: each task
+builds a sketch per group and only the sketches are shuffled, so memory per
+group is fixed however many rows the group holds. Stay days are whole numbers,
+so their quantiles are read exactly from value counts (one row per distinct
+value of a group), which meets any rank tolerance and is no larger than a
+high-accuracy quantile sketch.
 """
 
 from __future__ import annotations
@@ -12,14 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caresight.model import Tables
-from caresight.operators import lower_quantile, value_counts
+from caresight.operators import lower_quantiles, value_counts
 from caresight.plans.common import facts, join_diagnoses, join_hospitals, join_patients, join_regions
 
 # Relative standard deviation of the distinct-count sketch. The reports promise
 # 5% per group, five standard deviations of this setting.
 DISTINCT_RSD = 0.01
-# Quantile sketch accuracy: the rank error is at most 1 / ACCURACY of the rows.
-QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_patients_by_hospital(t: Tables) -> DataFrame:
@@ -51,28 +51,22 @@ def approx_median_stay_by_age(t: Tables) -> DataFrame:
     counts = join_patients(value_counts(t.clinic_stats, ["patient_id"], "stay_days"), t).where(
         F.col("age_band").isNotNull()
     )
-    medians = lower_quantile(counts, ["age_band"], "stay_days", 0.5)
-    bands = counts.select("age_band").distinct()
-    return bands.join(medians, "age_band", "left").select(
-        "age_band", F.col("quantile").alias("approx_median")
-    )
+    return lower_quantiles(counts, ["age_band"], "stay_days", {"approx_median": 0.5})
 
 
 def approx_stay_quantiles_by_diagnosis(t: Tables) -> DataFrame:
-    """Approximate 50th, 90th and 99th percentiles of non-NULL stay days per
-    diagnosis description."""
-    rows = join_diagnoses(facts(t, "diagnosis_id", "stay_days"), t)
-    q = F.percentile_approx("stay_days", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return (
-        rows.groupBy("diagnosis")
-        .agg(q.alias("q"))
-        .select(
-            "diagnosis",
-            F.col("q")[0].alias("p50"),
-            F.col("q")[1].alias("p90"),
-            F.col("q")[2].alias("p99"),
-        )
-    )
+    """50th, 90th and 99th percentiles of non-NULL stay days per diagnosis
+    description, within 1% in rank.
+
+    Value counts are taken per diagnosis id, merged per description and read
+    with one running-count window per description, which holds one row per
+    distinct stay-days value. The quantiles are exact, which is within any rank
+    tolerance, and ordered p50 <= p90 <= p99. Descriptions whose rows all have
+    NULL stay days get NULLs.
+    """
+    counts = join_diagnoses(value_counts(t.clinic_stats, ["diagnosis_id"], "stay_days"), t)
+    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    return lower_quantiles(counts, ["diagnosis"], "stay_days", quantiles)
 
 
 def heavy_hitter_diagnoses(t: Tables, share: float = 0.01) -> DataFrame:

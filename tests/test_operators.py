@@ -107,7 +107,7 @@ def test_lower_quantile_matches_brute_force(spark, q):
     for g in {d[0] for d in data}:
         values = sorted(x for k, x in data if k == g and x is not None)
         if not values:
-            assert g not in got
+            assert got[g] is None
             continue
         expected = values[max(math.ceil(q * len(values)), 1) - 1]
         assert got[g] == expected
