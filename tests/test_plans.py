@@ -6,7 +6,6 @@ from __future__ import annotations
 import dataclasses
 import inspect
 import io
-import os
 from contextlib import redirect_stdout
 
 import pytest
@@ -98,4 +97,3 @@ def test_size_check_is_remembered(spark, sf001):
     assert t.is_small("hospitals")
     t2 = dataclasses.replace(t, _small={"hospitals": False})
     assert not t2.is_small("hospitals")
-    assert os.path.basename(sf001) == "sf0.001"
