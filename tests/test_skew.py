@@ -105,3 +105,12 @@ def test_shuffled_joins_give_the_same_rows(spark, skewed_folder, monkeypatch, na
     finally:
         spark.conf.set(key, saved)
     assert_same_rows(actual, duckdb_rows(skewed_folder, reference_sql(name)), name)
+
+
+def test_hot_diagnosis_is_a_heavy_hitter(spark, skewed_folder):
+    got = {r.diagnosis_id: r.approx_rows for r in jobs.heavy_hitter_diagnoses(spark, skewed_folder).collect()}
+    exact = dict(
+        duckdb_rows(skewed_folder, "SELECT diagnosis_id, count(*) FROM clinic_stats WHERE diagnosis_id = 1 GROUP BY 1")
+    )
+    assert got[1] == exact[1]
+    assert exact[1] > 0.3 * 4200 * 0.9
