@@ -132,3 +132,20 @@ def test_streams_snapshot_their_result_periodically(spark, scratch, monkeypatch)
     assert changelog.latest_snapshot(spark, os.path.join(store, "result")) == 4
     expected = spark_rows(summaries.hospital_diagnosis_summary(make_tables(spark, facts=EDGE_FACTS[:5])))
     assert_same_rows(spark_rows(got), expected)
+
+
+def test_change_log_keeps_latest_row_per_key_with_null_keys(spark, scratch):
+    from caresight.streaming import changelog
+
+    table = os.path.join(scratch, "log")
+    schema = "k string, v bigint"
+    changelog.write_batch(spark.createDataFrame([("a", 1), (None, 2)], schema), table, 0)
+    changelog.write_batch(spark.createDataFrame([(None, 5)], schema), table, 1)
+    changelog.write_batch(spark.createDataFrame([("a", 7)], schema), table, 2)
+    struct = spark.createDataFrame([], schema).schema
+    got = {tuple(r) for r in changelog.current_rows(spark, table, struct, ["k"]).collect()}
+    assert got == {("a", 7), (None, 5)}
+    assert {tuple(r) for r in changelog.current_rows(spark, table, struct, ["k"], up_to_batch=1).collect()} == {
+        ("a", 1),
+        (None, 5),
+    }
