@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caresight.llm import bpe, language_id, mixing, sharding, toxic_spans
+from caresight.llm import bpe, host_quality, language_id, licenses, mixing, sharding, toxic_spans, warc
 from caresight.llm.common import remainder, table
+from caresight.workspace import fresh_folder
 
 # Runs of anything but a blank and the control characters tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -82,3 +83,36 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.spans"
     )
+
+
+def archived_pages(spark: SparkSession, folder: str, archives: str | None = None) -> DataFrame:
+    """Every page's payload as read back from the WARC archives it was written to."""
+    archives = archives or fresh_folder(spark, "warc")
+    pages = table(spark, folder, "pages").select(
+        F.col("page_id").alias("record_id"), F.col("url").alias("uri"), F.encode("html", "utf-8").alias("payload")
+    )
+    written = warc.write_archives(pages, archives, date="2024-01-01T00:00:00Z")
+    records = warc.read_archives(written, archives).where("is_last").drop("chunk")
+    # A revisit's payload is that of the record it refers to.
+    held = records.where("record_type = 'response'").groupBy("record_id").agg(
+        F.max_by(F.struct("payload_bytes", "payload_digest"), "payload_bytes").alias("held")
+    )
+    records = records.join(held.withColumnRenamed("record_id", "refers_to"), "refers_to", "left")
+    return records.select(
+        F.col("record_id").cast("bigint").alias("page_id"),
+        F.coalesce("held.payload_bytes", "payload_bytes").alias("payload_bytes"),
+        F.coalesce("held.payload_digest", "payload_digest").alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"),
+    )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence notices."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return licenses.scanned(docs).drop("text")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality measures and the verdict on it, by its own rules and its source's."""
+    return host_quality.judged(table(spark, folder, "documents"))
