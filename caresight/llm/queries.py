@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caresight.llm import bpe, host_quality, language_id, licenses, mixing, sharding, toxic_spans, warc
+from caresight.llm import bpe, host_quality, language_id, licenses, mixing, neighbours, sharding, toxic_spans, warc
 from caresight.llm.common import remainder, table
 from caresight.workspace import fresh_folder
 
@@ -116,3 +116,9 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality measures and the verdict on it, by its own rules and its source's."""
     return host_quality.judged(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return neighbours.nearest(vectors, vectors.where("id % 20 = 0"), 20).withColumnRenamed("id", "vec_id")
