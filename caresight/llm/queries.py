@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caresight.llm import bpe, host_quality, language_id, licenses, mixing, neighbours, sharding, toxic_spans, warc
+from caresight.llm import bpe, host_quality, jaccard_join, language_id, licenses, mixing, neighbours, sharding, toxic_spans, warc
 from caresight.llm.common import remainder, table
 from caresight.workspace import fresh_folder
 
@@ -122,3 +122,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return neighbours.nearest(vectors, vectors.where("id % 20 = 0"), 20).withColumnRenamed("id", "vec_id")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of five-word shingles and its group of near duplicates."""
+    found = jaccard_join.grouped(table(spark, folder, "documents"))
+    return found.withColumnsRenamed({"n_ngrams": "n_shingles", "component": "component_id"})
