@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 CHAIN = 64
 # Word scores that a worker remembers; beyond it the memory starts anew.
 REMEMBERED = 400_000
+# Characters of text that are tagged together, or one text if it is longer.
+TOGETHER = 2_000_000
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 
@@ -222,10 +225,16 @@ def tagged(text: Column, field: Field | None) -> Column:
     if field is None:
         return F.struct(F.lit(0.0).alias("score"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
 
+    def marginals_by_text(texts: pd.Series) -> Iterator[tuple[str, np.ndarray]]:
+        # Words take far more memory than text, so a few texts are split at a time.
+        ends = texts.str.len().fillna(0).cumsum() // TOGETHER
+        for _, some in texts.groupby(ends.to_numpy()):
+            yield from zip(some, field.marginals([words(t) for t in some]))
+
     @F.pandas_udf("score double, starts array<int>, ends array<int>")
     def tag(texts: pd.Series) -> pd.DataFrame:
         scores, starts, ends = [], [], []
-        for text, marginal in zip(texts, field.marginals([words(t) for t in texts])):
+        for text, marginal in marginals_by_text(texts):
             scores.append(float(marginal.max()) if len(marginal) else 0.0)
             hits = set(np.flatnonzero(marginal >= 0.5).tolist())
             places = [m.span() for i, m in enumerate(re.finditer(r"\S+", text)) if i in hits] if hits else []
