@@ -4,8 +4,8 @@ A batch is the set of fact rows sharing one value of a batch column (a NULL
 value is a batch of its own). Two kinds of stored table are kept:
 
 * a **partitioned load**: each batch is one partition of a Parquet table,
-  written with dynamic partition overwrite, so reloading a batch replaces its
-  rows instead of adding them again;
+  written with dynamic partition overwrite, so every load replaces the batches it
+  brings instead of adding them again;
 * a **merged summary**: per-key totals that batch deltas are merged into. Each
   commit writes a new version of the summary and then records the batches it
   applied; a batch already recorded is skipped, so a replay changes nothing.
@@ -31,10 +31,15 @@ MANIFEST = StructType(
     [
         StructField("batch", StringType(), True),
         StructField("batch_is_null", BooleanType(), True),
+        StructField("load", StringType(), True),
         StructField("version", LongType(), True),
     ]
 )
 
+# Folder column of a partitioned load: 'null' for the NULL batch, else 'v' and the value,
+# which keeps NULL and empty text apart.
+PARTITION = "batch"
+
 BatchKey = tuple[str | None, bool]
 
 
@@ -45,12 +50,14 @@ def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return None
 
 
-def applied_batches(spark: SparkSession, store: str) -> dict[BatchKey, int]:
-    """Batch keys recorded in ``store``'s manifest, with the version that applied them."""
+def applied_batches(spark: SparkSession, store: str, load: str | None = None) -> dict[BatchKey, int]:
+    """Batch keys recorded in ``store``'s manifest, with the version that last applied them;
+    only those of one load, if it is named."""
     manifest = _read_or_none(spark, os.path.join(store, "applied"), MANIFEST)
     if manifest is None:
         return {}
-    return {(r.batch, bool(r.batch_is_null)): r.version for r in manifest.collect()}
+    rows = manifest.where(F.col("load") == load) if load else manifest
+    return {(r.batch, bool(r.batch_is_null)): r.version for r in rows.orderBy("version").collect()}
 
 
 def batch_keys(df: DataFrame, column: str) -> list[BatchKey]:
@@ -74,11 +81,13 @@ def in_batches(column: str, keys: Sequence[BatchKey]) -> Column:
     return cond
 
 
-def _record(spark: SparkSession, store: str, keys: Sequence[BatchKey], version: int) -> None:
+def _record(
+    spark: SparkSession, store: str, keys: Sequence[BatchKey], version: int, load: str | None = None
+) -> None:
     # The version is the partition folder's value, so one commit is one folder.
-    entries = StructType(MANIFEST.fields[:2])
+    entries = StructType(MANIFEST.fields[:3])
     (
-        spark.createDataFrame([(k[0], k[1]) for k in keys], entries)
+        spark.createDataFrame([(k[0], k[1], load) for k in keys], entries)
         .coalesce(1)
         .write.mode("overwrite")
         .parquet(os.path.join(store, "applied", f"version={version}"))
@@ -98,29 +107,34 @@ def load_partitioned(
     column: str,
     schema: StructType,
     batches_per_commit: int | None = None,
+    load: str | None = None,
 ) -> DataFrame:
-    """Loads every batch of ``rows`` not yet recorded into ``<store>/data``.
+    """Loads every batch of ``rows`` into ``<store>/data``, replacing its earlier copy.
 
-    Each batch becomes the partition ``<column>=<value>``; pending batches are
-    written in ascending order, ``batches_per_commit`` at a time (all at once by
-    default, in one distributed write). Returns the stored table under
-    ``schema``.
+    Batches are written in ascending order, ``batches_per_commit`` at a time (all at
+    once by default, in one distributed write). A load that is given a name can be
+    resumed: under the same name, batches that it has already recorded are skipped.
+    Rows are brought together by batch before the write, so a batch takes few files.
+    Returns the stored table under ``schema``.
     """
     spark = rows.sparkSession
     data = os.path.join(store, "data")
-    done = applied_batches(spark, store)
+    done = applied_batches(spark, store, load) if load else {}
     pending = [k for k in batch_keys(rows, column) if k not in done]
-    version = max(done.values(), default=0)
+    version = max(applied_batches(spark, store).values(), default=0)
+    value = F.col(column).cast("string")
+    keyed = rows.withColumn(PARTITION, F.when(value.isNull(), "null").otherwise(F.concat(F.lit("v"), value)))
     for chunk in _chunks(pending, batches_per_commit):
         version += 1
         (
-            rows.where(in_batches(column, chunk))
+            keyed.where(in_batches(column, chunk))
+            .hint("rebalance", PARTITION)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
+            .partitionBy(PARTITION)
             .parquet(data)
         )
-        _record(spark, store, chunk, version)
+        _record(spark, store, chunk, version, load)
     stored = _read_or_none(spark, data, schema)
     if stored is None:
         return spark.createDataFrame([], schema)

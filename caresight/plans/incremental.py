@@ -22,14 +22,15 @@ _OUTCOME = StructType([*QUARANTINE.fields, StructField("outcome", StringType(),
 
 
 def append_clinic_stats_batches(
-    t: Tables, store: str, batches_per_commit: int | None = None
+    t: Tables, store: str, batches_per_commit: int | None = None, load: str | None = None
 ) -> DataFrame:
     """Loads the fact table into ``store`` with one partition per period batch.
 
-    Returns the stored table: exactly the fact rows with their multiplicities.
+    Batches loaded before are replaced; a stopped load goes on if it is given the same
+    ``load`` name again. Returns the stored table: exactly the fact rows with their multiplicities.
     """
     return load_partitioned(
-        t.clinic_stats.select(*FACT_COLUMNS), store, "period", CLINIC_STATS, batches_per_commit
+        t.clinic_stats.select(*FACT_COLUMNS), store, "period", CLINIC_STATS, batches_per_commit, load
     )
 
 

@@ -37,17 +37,33 @@ def test_append_loads_every_row_once_across_a_stop(spark, scratch):
     assert set(applied_batches(spark, store)) == {("2023-01", False), ("2023-02", False), (None, True)}
 
 
-def test_reloading_an_unrecorded_batch_replaces_it(spark, scratch):
+def test_a_changed_batch_replaces_its_earlier_copy(spark, scratch):
+    store = os.path.join(scratch, "store")
+    incremental.append_clinic_stats_batches(_tables(spark), store)
+    changed = FACTS + [("2023-01", 2, 2, "Hospital B", 1, 1, 1, 0)]
+    stored = incremental.append_clinic_stats_batches(_tables(spark, changed), store)
+    assert_same_rows(spark_rows(stored), changed)
+
+
+def test_a_named_load_resumes(spark, scratch):
     t = _tables(spark)
     store = os.path.join(scratch, "store")
-    # A stop after writing the 2023-02 data but before recording it.
-    (
-        t.clinic_stats.where(F.col("period") == "2023-02")
-        .write.partitionBy("period")
-        .parquet(os.path.join(store, "data"))
-    )
-    stored = incremental.append_clinic_stats_batches(t, store)
+    first = dataclasses.replace(t, clinic_stats=t.clinic_stats.where(F.col("period") == "2023-01"))
+    incremental.append_clinic_stats_batches(first, store, load="monday")
+    stored = incremental.append_clinic_stats_batches(t, store, load="monday")
     assert_same_rows(spark_rows(stored), FACTS)
+    versions = applied_batches(spark, store)
+    assert versions[("2023-01", False)] < versions[("2023-02", False)]
+
+
+def test_null_and_empty_periods_are_separate_batches_of_few_files(spark, scratch):
+    store = os.path.join(scratch, "store")
+    odd = FACTS + [("", 1, 1, "Hospital A", 1, 1, 1, 0)]
+    t = _tables(spark, odd)
+    spread = dataclasses.replace(t, clinic_stats=t.clinic_stats.repartition(6))
+    stored = incremental.append_clinic_stats_batches(spread, store, batches_per_commit=1)
+    assert_same_rows(spark_rows(stored), odd)
+    assert len(stored.inputFiles()) == len({row[0] for row in odd})
 
 
 def test_merge_summary_equals_batch_report_and_replay_changes_nothing(spark, scratch):
