@@ -2,8 +2,8 @@
 
 Each report is written to ``<output>/<report>`` and recorded in
 ``<output>/manifest`` with its row count once its folder is complete. A rerun
-after a stop skips the recorded reports and rewrites any other folder from
-scratch, so every folder ends up holding exactly its report's rows.
+after a stop skips the reports recorded for the same input and patterns and
+rewrites any other folder from scratch, so every folder ends up holding exactly its report's rows.
 
 Usage::
 
@@ -15,6 +15,7 @@ Usage::
 from __future__ import annotations
 
 import argparse
+import json
 import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -28,7 +29,11 @@ from caresight.plans import cohorts, listings, mortality, rankings, statistics,
 from caresight.sources import load_tables
 
 MANIFEST = StructType(
-    [StructField("report", StringType(), True), StructField("n_rows", LongType(), True)]
+    [
+        StructField("report", StringType(), True),
+        StructField("n_rows", LongType(), True),
+        StructField("made_from", StringType(), True),
+    ]
 )
 
 Builder = Callable[[Tables, str, str], DataFrame]
@@ -66,20 +71,28 @@ REPORTS: dict[str, Builder] = {
 }
 
 
-def _recorded(spark: SparkSession, output: str) -> set[str]:
+def _recorded(spark: SparkSession, output: str) -> set[tuple[str, str]]:
     try:
         manifest = spark.read.schema(MANIFEST).parquet(os.path.join(output, "manifest"))
     except AnalysisException:
         return set()
-    return {row.report for row in manifest.select("report").collect()}
+    return {(row.report, row.made_from) for row in manifest.collect()}
 
 
-def _run_one(spark: SparkSession, t: Tables, output: str, name: str, patterns: tuple[str, str]) -> None:
+def _made_from(name: str, input_folder: str, fmt: str, patterns: tuple[str, str]) -> str:
+    """What a report's rows depend on: the tables and, for two reports, a pattern."""
+    used = {"hospital_profile": patterns[0], "hospital_region": patterns[1]}
+    return json.dumps([input_folder, fmt, used.get(name)])
+
+
+def _run_one(
+    spark: SparkSession, t: Tables, output: str, name: str, patterns: tuple[str, str], made_from: str
+) -> None:
     report = REPORTS[name](t, *patterns)
     folder = os.path.join(output, name)
     report.write.mode("overwrite").parquet(folder)
     n_rows = spark.read.parquet(folder).count()
-    spark.createDataFrame([(n_rows,)], "n_rows long").coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame([(n_rows, made_from)], "n_rows long, made_from string").coalesce(1).write.mode("overwrite").parquet(
         os.path.join(output, "manifest", f"report={name}")
     )
 
@@ -100,10 +113,12 @@ def run_report_batch(
     """
     t = load_tables(spark, input_folder, fmt)
     t.is_small("regions")  # settle the broadcast checks once, before the threads
-    pending = [name for name in REPORTS if name not in _recorded(spark, output)]
     patterns = (profile_pattern, region_pattern)
+    sources = {name: _made_from(name, input_folder, fmt, patterns) for name in REPORTS}
+    recorded = _recorded(spark, output)
+    pending = [name for name in REPORTS if (name, sources[name]) not in recorded]
     with ThreadPoolExecutor(max_workers=max(1, parallel_reports)) as pool:
-        for done in [pool.submit(_run_one, spark, t, output, name, patterns) for name in pending]:
+        for done in [pool.submit(_run_one, spark, t, output, name, patterns, sources[name]) for name in pending]:
             done.result()
     return spark.read.schema(MANIFEST).parquet(os.path.join(output, "manifest")).select(
         "report", "n_rows"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from caresight import batch
+from caresight.plans import summaries
 from caresight.sources import load_tables
 
 
@@ -12,8 +13,9 @@ def test_report_batch_writes_all_reports_and_resumes(spark, sf001, scratch):
     out = os.path.join(scratch, "reports")
     t = load_tables(spark, sf001)
     # A stopped run: two reports finished and were recorded, one folder is partial.
-    batch._run_one(spark, t, out, "region_totals", ("%", "%"))
-    batch._run_one(spark, t, out, "table_counts", ("%", "%"))
+    for name in ("region_totals", "table_counts"):
+        made_from = batch._made_from(name, sf001, "parquet", ("%", "%"))
+        batch._run_one(spark, t, out, name, ("%", "%"), made_from)
     spark.createDataFrame([(1,)], "x int").write.parquet(os.path.join(out, "list_regions"))
     manifest = batch.run_report_batch(spark, sf001, out, "parquet", "hospital de s_o%", "centro hospitalar%")
     got = {r.report: r.n_rows for r in manifest.collect()}
@@ -49,3 +51,11 @@ def test_report_batch_reads_csv_tables_like_parquet(spark, sf001, scratch):
         spark, sf001, os.path.join(scratch, "from_parquet"), "parquet", "hospital de s_o%", "centro hospitalar%"
     )
     assert {tuple(r) for r in from_csv.collect()} == {tuple(r) for r in from_parquet.collect()}
+
+
+def test_a_rerun_with_another_pattern_rebuilds_that_report(spark, sf001, scratch):
+    out = os.path.join(scratch, "reports")
+    batch.run_report_batch(spark, sf001, out, "parquet", "hospital de s_o%", "%")
+    again = {r.report: r.n_rows for r in batch.run_report_batch(spark, sf001, out, "parquet", "%", "%").collect()}
+    every = summaries.hospital_profile(load_tables(spark, sf001), "%").count()
+    assert again["hospital_profile"] == every == spark.read.parquet(os.path.join(out, "hospital_profile")).count()
