@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from caresight.batch import run_report_batch
-from caresight.model import CLINIC_STATS, Tables
+from caresight.model import CLINIC_STATS, DIMENSION_KEYS, Tables
 from caresight.plans import (
     approximate,
     cohorts,
@@ -51,8 +51,15 @@ def tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> Tables:
 
 
 def load_clinic_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
-    """Opens the six tables under their declared schemas; returns the fact table as stored."""
-    return tables(spark, folder, fmt).clinic_stats
+    """Opens the six tables under their declared schemas; returns the fact table as stored.
+
+    The dimension tables are read through, so an unreadable value in any of them fails
+    the job here and not in a later report; the facts are checked as they are read.
+    """
+    t = tables(spark, folder, fmt)
+    for name in DIMENSION_KEYS:
+        t.table(name).write.format("noop").mode("overwrite").save()
+    return t.clinic_stats
 
 
 def list_patients(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,6 +396,12 @@ def hospital_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
     return trends.hospital_month_over_month(tables(spark, folder))
 
 
+def diagnosis_mix_shift(
+    spark: SparkSession, folder: str, from_year: str = "2019", to_year: str = "2023"
+) -> DataFrame:
+    return trends.diagnosis_mix_shift(tables(spark, folder), from_year, to_year)
+
+
 def region_age_mix(spark: SparkSession, folder: str) -> DataFrame:
     return trends.region_age_mix(tables(spark, folder))
 

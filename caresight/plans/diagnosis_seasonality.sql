@@ -7,6 +7,6 @@ WITH monthly AS (
 )
 SELECT diagnosis, substr(period, 6, 2) AS month,
     avg(total_admissions) AS mean_admissions,
-    count(*) AS n_periods
+    count(total_admissions) AS n_periods
 FROM monthly
 GROUP BY diagnosis, substr(period, 6, 2)

@@ -50,15 +50,42 @@ def hospital_month_over_month(t: Tables) -> DataFrame:
 def region_age_mix(t: Tables) -> DataFrame:
     """Per listed region and patient age band: admissions, deaths, and the band's
     share of the region's admissions (NULL when the region has none)."""
-    per_pair = t.clinic_stats.groupBy("hospital", "patient_id").agg(
-        total("admissions"), total("deaths")
-    )
-    rows = join_patients(join_regions(join_hospitals(per_pair, t, True), t), t)
-    per_band = rows.groupBy("region", "age_band").agg(*resum("total_admissions", "total_deaths"))
+    columns = ("hospital", "patient_id", "admissions", "deaths")
+    rows = join_patients(join_regions(join_hospitals(t.clinic_stats.select(*columns), t, True), t), t)
+    per_band = rows.groupBy("region", "age_band").agg(total("admissions"), total("deaths"))
     region_total = F.sum("total_admissions").over(Window.partitionBy("region"))
     return per_band.withColumn("admission_share", safe_ratio(F.col("total_admissions"), region_total))
 
 
+def diagnosis_mix_shift(t: Tables, from_year: str, to_year: str) -> DataFrame:
+    """Per listed hospital and diagnosis description: its share of the hospital's
+    admissions in two years and the change between them, to spot shifts in case mix.
+
+    A share is NULL where the hospital has no admissions in that year.
+    """
+    year = F.substring("period", 1, 4)
+    per_id = (
+        t.clinic_stats.where(year.isin(from_year, to_year))
+        .groupBy("hospital", "diagnosis_id")
+        .agg(
+            F.sum(F.when(year == from_year, F.col("admissions"))).alias("from_admissions"),
+            F.sum(F.when(year == to_year, F.col("admissions"))).alias("to_admissions"),
+        )
+    )
+    counts = ("from_admissions", "to_admissions")
+    rows = (
+        join_diagnoses(join_hospitals(per_id, t), t)
+        .groupBy("hospital", "diagnosis")
+        .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts))
+    )
+    of_hospital = Window.partitionBy("hospital")
+    shares = (safe_ratio(F.col(c), F.sum(c).over(of_hospital)) for c in counts)
+    return (
+        rows.withColumns(dict(zip(("from_share", "to_share"), shares)))
+        .withColumn("share_change", F.col("to_share") - F.col("from_share"))
+    )
+
+
 def _month_number(period: Column) -> Column:
     year = F.substring(period, 1, 4).try_cast("int")
     month = F.substring(period, 6, 2).try_cast("int")
@@ -134,7 +161,7 @@ def diagnosis_seasonality(t: Tables) -> DataFrame:
     )
     return monthly.groupBy("diagnosis", "month").agg(
         F.avg("total_admissions").alias("mean_admissions"),
-        F.count(F.lit(1)).alias("n_periods"),
+        F.count("total_admissions").alias("n_periods"),
     )
 
 

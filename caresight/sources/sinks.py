@@ -16,7 +16,8 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write ``df`` to ``path`` as Parquet or as CSV with a header line.
 
     In CSV a NULL is an empty unquoted field and empty text is a quoted empty
-    field, so the two stay distinguishable.
+    field, so the two stay distinguishable. A report of one column marks NULL with a
+    NUL character instead, since readers skip empty lines.
     """
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}, not {fmt!r}")
@@ -24,7 +25,8 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     if fmt == "parquet":
         writer.parquet(path)
     else:
-        writer.options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+        null = CSV_READ_OPTIONS["nullValue"] if len(df.columns) == 1 else ""
+        writer.options(**CSV_OPTIONS).option("quoteAll", "false").option("nullValue", null).csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
@@ -33,7 +35,7 @@ def read_report(spark: SparkSession, path: str, schema: StructType, fmt: str = "
         return spark.read.schema(schema).parquet(path)
     return (
         spark.read.schema(schema)
-        .options(**CSV_READ_OPTIONS)
+        .options(**CSV_READ_OPTIONS, multiLine="true")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)

@@ -26,7 +26,6 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -39,6 +38,11 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
+# Fields of these tables are single words or names without line breaks, so Spark may
+# split their files among tasks. Descriptions and reports can hold line breaks.
+SPLITTABLE = ("clinic_stats", "patients", "periods")
+
+
 class TableFormatError(ValueError):
     """A table does not carry the declared columns and types."""
 
@@ -77,11 +81,15 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
         stored = spark.read.parquet(path)
         _check_columns(stored.schema, path, name, schema)
         return stored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    # enforceSchema=false makes Spark compare the header line with the declared
+    options = {**CSV_READ_OPTIONS, "multiLine": str(name not in SPLITTABLE).lower()}
+    header = spark.read.options(**options).csv(path).columns
+    if missing := [f.name for f in schema.fields if f.name not in header]:
+        raise TableFormatError(f"table {name!r} has no column {missing[0]!r} at {path}")
+    # enforceSchema=false makes Spark compare each file's header line with the declared
     # column names; FAILFAST raises on the first value that does not parse.
     return (
         spark.read.schema(schema)
-        .options(**CSV_READ_OPTIONS)
+        .options(**options)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from caresight.model import SCHEMAS
 from caresight.plans import summaries
 from caresight.sources import load_tables, read_report, write_report
-from caresight.sources.tables import TableFormatError
+from caresight.sources.tables import TableFormatError, read_table
 from oracle import assert_same_rows, spark_rows
 
 
@@ -114,3 +114,18 @@ def test_narrower_parquet_integers_widen_to_declared_bigint(spark, scratch):
     df = read_table(spark, path, "patients")
     assert df.schema == SCHEMAS["patients"]
     assert df.collect()[0].patient_id == 1
+
+
+def test_one_column_csv_keeps_null_rows(spark, scratch):
+    rows = [(None,), ("Norte",), ("",), (None,)]
+    df = spark.createDataFrame(rows, "region string")
+    write_report(df, os.path.join(scratch, "one"), "csv")
+    back = read_report(spark, os.path.join(scratch, "one"), df.schema, "csv")
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+
+
+def test_csv_table_without_a_declared_column_fails(spark, scratch):
+    folder = os.path.join(scratch, "hospitals.csv")
+    spark.createDataFrame([("Hospital A",)], "hospital string").write.option("header", True).csv(folder)
+    with pytest.raises(TableFormatError):
+        read_table(spark, folder, "hospitals", "csv")
