@@ -1,6 +1,6 @@
 """Approximate distinct counts, quantiles and heavy hitters for very large fact tables.
 
-Distinct patients come from Spark's mergeable HyperLogLog++ sketch: each task
+Distinct patients come from Spark's mergeable HyperLogLog sketch: each task
 builds a sketch per group and only the sketches are shuffled, so memory per
 group is fixed however many rows the group holds. Stay days are whole numbers,
 so their quantiles are read exactly from value counts (one row per distinct
@@ -10,22 +10,32 @@ high-accuracy quantile sketch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caresight.model import Tables
 from caresight.operators import lower_quantiles, value_counts
-from caresight.plans.common import facts, join_diagnoses, join_hospitals, join_patients, join_regions
+from caresight.plans.common import (
+    facts,
+    join_diagnoses,
+    join_hospitals,
+    join_patients,
+    join_regions,
+)
 
-# Relative standard deviation of the distinct-count sketch. The reports promise
-# 5% per group, five standard deviations of this setting.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the sketch's registers. The reports promise 5% per group; this
+# setting has a standard error below 1% and counts small groups exactly in practice.
+SKETCH_BITS = 14
+
+
+def _distinct_patients() -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", F.lit(SKETCH_BITS))).alias("approx_patients")
 
 
 def approx_distinct_patients_by_hospital(t: Tables) -> DataFrame:
     """Estimated distinct non-NULL patient ids per listed hospital."""
     per_hospital = t.clinic_stats.groupBy("hospital").agg(
-        F.approx_count_distinct("patient_id", DISTINCT_RSD).alias("approx_patients")
+        _distinct_patients()
     )
     return join_hospitals(per_hospital, t).select("hospital", "approx_patients")
 
@@ -34,23 +44,20 @@ def approx_distinct_patients_by_region_period(t: Tables) -> DataFrame:
     """Estimated distinct non-NULL patient ids per listed region and month."""
     rows = join_regions(join_hospitals(facts(t, "hospital", "period", "patient_id"), t, True), t)
     return rows.groupBy("region", "period").agg(
-        F.approx_count_distinct("patient_id", DISTINCT_RSD).alias("approx_patients")
+        _distinct_patients()
     )
 
 
 def approx_median_stay_by_age(t: Tables) -> DataFrame:
     """Median of the non-NULL stay days per non-NULL age band, within 1% in rank.
 
-    Stay days are whole numbers, so the value counts per patient are compact:
-    they are taken first, joined to the patient table (a patient with many
-    rows arrives as one row per distinct value), merged per age band, and the
-    lower median is read from the running counts. The answer is exact, which
-    is within any rank tolerance, and no fact row meets the patient join.
+    Stay days are whole numbers, so the value counts per age band are compact, and
+    the lower median is read from their running counts. The answer is exact, which
+    is within any rank tolerance.
     Age bands whose rows all have NULL stay days get NULL.
     """
-    counts = join_patients(value_counts(t.clinic_stats, ["patient_id"], "stay_days"), t).where(
-        F.col("age_band").isNotNull()
-    )
+    rows = join_patients(facts(t, "patient_id", "stay_days"), t).where(F.col("age_band").isNotNull())
+    counts = value_counts(rows, ["age_band"], "stay_days")
     return lower_quantiles(counts, ["age_band"], "stay_days", {"approx_median": 0.5})
 
 

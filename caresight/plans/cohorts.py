@@ -8,15 +8,7 @@ from pyspark.sql import functions as F
 from caresight.functions import int_div
 from caresight.model import Tables
 from caresight.operators import missing_pairs
-from caresight.plans.common import (
-    asc,
-    facts,
-    join_diagnoses,
-    join_hospitals,
-    join_patients,
-    resum,
-    total,
-)
+from caresight.plans.common import asc, facts, join_diagnoses, join_hospitals, join_patients, total
 
 
 def outpatient_admission_ratio(t: Tables) -> DataFrame:
@@ -25,13 +17,12 @@ def outpatient_admission_ratio(t: Tables) -> DataFrame:
 
     Sorted by age band, outpatient rows, then admissions descending.
     """
-    per_pair = t.clinic_stats.groupBy("patient_id", "diagnosis_id").agg(
-        F.count("outpatient").alias("outpatient_rows"), total("admissions")
+    rows = join_diagnoses(
+        join_patients(facts(t, "patient_id", "diagnosis_id", "outpatient", "admissions"), t), t
     )
-    rows = join_patients(join_diagnoses(per_pair, t), t)
     return (
         rows.groupBy("diagnosis", "age_band")
-        .agg(*resum("outpatient_rows", "total_admissions"))
+        .agg(F.count("outpatient").alias("outpatient_rows"), total("admissions"))
         .withColumn("ratio", int_div("outpatient_rows", "total_admissions"))
         .orderBy(
             asc("age_band"), asc("outpatient_rows"), F.col("total_admissions").desc_nulls_last()
@@ -43,19 +34,16 @@ def outpatient_dominant_cohorts(t: Tables) -> DataFrame:
     """(age band, diagnosis, hospital) groups with more distinct patients than rows
     carrying admissions above 0.
 
-    Rows are first reduced to one per (patient, diagnosis id, hospital text)
-    with their count of rows carrying admissions; the joins and the distinct
-    patient count then work on that reduced set.
+    Patients are joined first: the facts hardly shrink by patient, so aggregating
+    them by patient beforehand would only add a shuffle.
     """
-    per_patient = t.clinic_stats.groupBy("patient_id", "diagnosis_id", "hospital").agg(
-        F.count_if(F.col("admissions") > 0).alias("admission_rows")
-    )
-    rows = join_patients(join_hospitals(join_diagnoses(per_patient, t), t), t)
+    columns = ("patient_id", "diagnosis_id", "hospital", "admissions")
+    rows = join_hospitals(join_diagnoses(join_patients(facts(t, *columns), t), t), t)
     return (
         rows.groupBy("age_band", "diagnosis", "hospital")
         .agg(
             F.count_distinct("patient_id").alias("n_patients"),
-            *resum("admission_rows"),
+            F.count_if(F.col("admissions") > 0).alias("admission_rows"),
         )
         .where(F.col("n_patients") > F.col("admission_rows"))
     )

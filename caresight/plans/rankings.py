@@ -15,11 +15,11 @@ from caresight.operators import number_within, top1_per_group
 from caresight.plans.common import (
     asc,
     desc,
+    facts,
     join_diagnoses,
     join_hospitals,
     join_patients,
     join_regions,
-    remax,
     resum,
     total,
 )
@@ -41,14 +41,14 @@ def peak_admissions_by_age(t: Tables) -> DataFrame:
     that row's patient gender (smallest gender among ties). Sorted by age band.
 
     The row holding a group's maximum belongs to the gender with the largest
-    maximum, so maxima are taken per (patient, diagnosis id) first, then per
-    (description, age band, gender), and the ranking sees one row per gender.
+    maximum, so maxima are taken per (description, age band, gender) first and the
+    ranking sees one row per gender.
     """
-    per_pair = t.clinic_stats.groupBy("patient_id", "diagnosis_id").agg(
+    columns = ("patient_id", "diagnosis_id", "admissions")
+    rows = join_diagnoses(join_patients(facts(t, *columns), t, "age_band", "gender"), t)
+    per_gender = rows.groupBy("diagnosis", "age_band", "gender").agg(
         F.max("admissions").alias("max_admissions")
     )
-    rows = join_diagnoses(join_patients(per_pair, t, "age_band", "gender"), t)
-    per_gender = rows.groupBy("diagnosis", "age_band", "gender").agg(*remax("max_admissions"))
     top = top1_per_group(
         per_gender, ["diagnosis", "age_band"], [desc("max_admissions"), asc("gender")]
     )
@@ -59,13 +59,11 @@ def top_patient_per_diagnosis(t: Tables) -> DataFrame:
     """Per diagnosis description, the fact row with the most admissions among rows
     above the whole table's mean (smallest patient id among ties).
 
-    The best row of a description is the best row of one of its patients, so the
-    qualifying rows are reduced to each (patient, diagnosis id)'s largest
-    admissions before the joins. Sorted by age band, then diagnosis.
+    Every task keeps only its best row of a description before the shuffle. Sorted
+    by age band, then diagnosis.
     """
-    above = t.clinic_stats.where(F.col("admissions") > mean_admissions(t))
-    per_pair = above.groupBy("patient_id", "diagnosis_id").agg(F.max("admissions").alias("admissions"))
-    rows = join_diagnoses(join_patients(per_pair, t), t)
+    above = facts(t, "patient_id", "diagnosis_id", "admissions").where(F.col("admissions") > mean_admissions(t))
+    rows = join_diagnoses(join_patients(above, t), t)
     top = top1_per_group(rows, ["diagnosis"], [desc("admissions"), asc("patient_id")])
     return top.select("patient_id", "diagnosis", "age_band", "admissions").orderBy(
         asc("age_band"), asc("diagnosis")

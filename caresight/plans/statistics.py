@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from caresight.model import Tables
 from caresight.operators import distribution_stats, value_counts
-from caresight.plans.common import join_diagnoses, join_hospitals, join_patients
+from caresight.plans.common import facts, join_diagnoses, join_hospitals, join_patients
 
 
 def _stay_stats(rows: DataFrame, key: str, counted: bool = False) -> DataFrame:
@@ -24,12 +24,11 @@ def _stay_stats(rows: DataFrame, key: str, counted: bool = False) -> DataFrame:
 def stay_stats_by_age(t: Tables) -> DataFrame:
     """Per non-NULL age band: mean, lower median and deviation of stay days.
 
-    Value counts are taken per patient id first, so a patient with many rows
-    reaches the patient join as one row per distinct stay-days value.
+    The medians come from value counts, taken after the patient join: the facts hardly
+    shrink by patient.
     """
-    counts = join_patients(value_counts(t.clinic_stats, ["patient_id"], "stay_days"), t).where(
-        F.col("age_band").isNotNull()
-    )
+    rows = join_patients(facts(t, "patient_id", "stay_days"), t).where(F.col("age_band").isNotNull())
+    counts = value_counts(rows, ["age_band"], "stay_days")
     return _stay_stats(counts, "age_band", counted=True)
 
 

@@ -208,16 +208,9 @@ def average_stay_by_diagnosis(t: Tables) -> DataFrame:
 
 
 def diagnosis_age_counts(t: Tables) -> DataFrame:
-    """Fact rows per diagnosis description and patient age band.
-
-    Rows are counted per (patient id, diagnosis id) first, so a patient with
-    many rows reaches the patient join as one row per diagnosis.
-    """
-    per_pair = t.clinic_stats.groupBy("patient_id", "diagnosis_id").agg(
-        F.count(F.lit(1)).alias("occurrences")
-    )
-    rows = join_patients(join_diagnoses(per_pair, t), t)
-    return rows.groupBy("diagnosis", "age_band").agg(*resum("occurrences"))
+    """Fact rows per diagnosis description and patient age band."""
+    rows = join_diagnoses(join_patients(facts(t, "patient_id", "diagnosis_id"), t), t)
+    return rows.groupBy("diagnosis", "age_band").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
 def monthly_region_admissions(t: Tables) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from caresight.plans import approximate
 from caresight.sources import load_tables
@@ -101,3 +102,14 @@ def test_heavy_hitters_contain_every_frequent_id(tables, folder):
             assert abs(got[d] - c) <= 0.001 * n
         if c < 0.005 * n:
             assert d not in got
+
+
+def test_small_groups_are_estimated_within_the_promise(spark):
+    # Made-up facts: 2,000 hospitals with 2 to 20 patients each.
+    ids = (
+        spark.range(2000)
+        .selectExpr("concat('H', id) AS hospital", "id", "explode(sequence(0L, id % 19 + 1)) AS i")
+        .selectExpr("hospital", "i * 1000003 + id * 7 AS patient_id")
+    )
+    found = ids.groupBy("hospital").agg(approximate._distinct_patients(), F.count_distinct("patient_id").alias("n"))
+    assert found.where("abs(approx_patients - n) > 0.05 * n").count() == 0
