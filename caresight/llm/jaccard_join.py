@@ -35,13 +35,15 @@ class Settings:
     """Documents link when ``percent`` of their joint n-grams of ``words`` words are common.
 
     ``tally_bits``: n-grams are counted in 2 to this power cells. ``block``: sets compared
-    at once are at most twice as many.
+    at once are at most twice as many. ``held_rows``: rows of one n-gram that a task
+    holds at a time; an n-gram with more makes one family of all its sets.
     """
 
     words: int = 5
     percent: int = 80
     tally_bits: int = 18
     block: int = 256
+    held_rows: int = 1_000_000
 
 
 # Bits of the filter that tells whose n-grams are worth fetching; it only saves traffic.
@@ -151,6 +153,32 @@ def _prefixes(docs: DataFrame, settings: Settings) -> DataFrame:
     return docs.mapInPandas(prefix, "key bigint, n bigint, node bigint, ngram array<bigint>")
 
 
+def meetings(grams: np.ndarray, sizes: np.ndarray, nodes: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Edges that connect the nodes that may be similar, given rows by n-gram and size.
+
+    Two rows of an n-gram suit each other if neither size is above the other's limit.
+    """
+    if len(grams) < 2:
+        return np.empty((0, 2), dtype=np.int64)
+    runs = np.cumsum(np.diff(grams, prepend=grams[0]) != 0)
+    span = np.int64(max(most.max(), sizes.max()) + 2)
+    places = np.arange(len(grams))
+    keyed, limits = sizes + runs * span, np.clip(most, 0, None) + runs * span
+    reached = np.maximum.accumulate(limits)
+    # The earlier rows that a row allows end here; the largest limit among them must allow it.
+    allowed = np.minimum(np.searchsorted(keyed, limits, side="right"), places) - 1
+    later = (allowed >= 0) & (runs[allowed] == runs) & (reached[allowed] >= keyed)
+    following = np.minimum.accumulate(np.where(later, places, len(grams))[::-1])[::-1]
+    following = np.append(following[1:], len(grams))
+    next_size = np.append(keyed, np.iinfo(np.int64).max)[following]
+    kept = np.flatnonzero(later | (next_size <= limits))
+    # Between two neighbours a family ends unless some earlier row allows the later one.
+    goes_on = (runs[kept][1:] == runs[kept][:-1]) & (np.maximum.accumulate(limits[kept])[:-1] >= keyed[kept][1:])
+    starts = np.maximum.accumulate(np.where(np.append(np.zeros(min(1, len(kept)), dtype=bool), goes_on), 0, np.arange(len(kept))))
+    found = np.stack([nodes[kept][starts], nodes[kept]], axis=1)
+    return found[found[:, 0] != found[:, 1]]
+
+
 def _families(prefixes: DataFrame, settings: Settings) -> DataFrame:
     """Edges (a, b) that connect all nodes that may be similar, through shared n-grams."""
     entries = (
@@ -163,29 +191,19 @@ def _families(prefixes: DataFrame, settings: Settings) -> DataFrame:
     dealt = entries.select("ngram", "n", "node", most.cast("bigint").alias("most")).repartition("ngram")
 
     def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # The last row's n-gram, the largest limit so far and the first node of its chain.
-        ngram, reach, head = None, 0, 0
+        held = np.empty((4, 0), dtype=np.int64)
         for batch in batches:
-            if not len(batch):
-                continue
-            grams, sizes, nodes, limits = (batch[c].to_numpy() for c in ("ngram", "n", "node", "most"))
-            runs = np.cumsum(np.diff(grams, prepend=grams[0]) != 0)
-            if ngram == grams[0]:
-                limits = limits.copy()
-                first = max(reach, limits[0])
-            else:
-                first = limits[0]
-            # Running maximum of the limits within each run of one n-gram.
-            span = np.int64(max(limits.max(), first) - min(limits.min(), 0) + 1)
-            raised = limits + runs * span
-            raised[0] = first
-            reached = np.maximum.accumulate(raised) - runs * span
-            # Rows come by size. A chain goes on while some earlier set allows this size.
-            goes_on = np.concatenate([[ngram == grams[0] and reach >= sizes[0]], (runs[1:] == runs[:-1]) & (reached[:-1] >= sizes[1:])])
-            starts = np.maximum.accumulate(np.where(goes_on, -1, np.arange(len(nodes))))
-            heads = np.where(starts >= 0, nodes[starts], head)
-            yield pd.DataFrame({"a": heads[goes_on], "b": nodes[goes_on]})
-            ngram, reach, head = grams[-1], reached[-1], heads[-1]
+            rows = np.concatenate([held, batch[["ngram", "n", "node", "most"]].to_numpy(np.int64).T], axis=1)
+            # The last n-gram's rows may go on in the next batch.
+            last = np.searchsorted(rows[0], rows[0, -1]) if rows.size else 0
+            yield pd.DataFrame(meetings(*rows[:, :last]), columns=["a", "b"])
+            held = rows[:, last:]
+            if held.shape[1] > settings.held_rows:
+                # Too many to hold: all are one family, and a row that suits any size stands for them.
+                yield pd.DataFrame({"a": held[2, 0], "b": held[2, 1:]})
+                held = held[:, :1].copy()
+                held[3] = 2**32
+        yield pd.DataFrame(meetings(*held), columns=["a", "b"])
 
     return dealt.sortWithinPartitions("ngram", "n", "node").mapInPandas(connect, "a bigint, b bigint")
 

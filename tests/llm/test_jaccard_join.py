@@ -62,6 +62,13 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
         assert len(rows) == len(docs)
 
 
+def test_families_when_an_ngram_has_more_rows_than_are_held(spark):
+    settings = jaccard_join.Settings(held_rows=3)
+    docs = [(i, f"{i} " + " ".join(f"w{k}" for k in range(40))) for i in range(30)]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string")
+    assert {r.component for r in jaccard_join.grouped(frame, settings=settings).collect()} == {0}
+
+
 def test_repeated_rows_null_keys_and_clashing_columns(spark):
     rows = [(5, "a b c", 1), (5, "a b c", 1), (None, "a b c", 1), (None, None, 1)]
     frame = spark.createDataFrame(rows, "doc_id bigint, text string, node int")
