@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caresight.llm import bpe, host_quality, jaccard_join, language_id, licenses, mixing, neighbours, sharding, toxic_spans, warc
-from caresight.llm.common import remainder, table
+from caresight.llm.common import remainder, settled, table
 from caresight.workspace import fresh_folder
 
 # Runs of anything but a blank and the control characters tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
+# Parts in which the revisits of one record are looked up.
+REVISIT_PARTS = 64
 
 
 def n_words(text: str = "text") -> Column:
@@ -92,12 +94,16 @@ def archived_pages(spark: SparkSession, folder: str, archives: str | None = None
         F.col("page_id").alias("record_id"), F.col("url").alias("uri"), F.encode("html", "utf-8").alias("payload")
     )
     written = warc.write_archives(pages, archives, date="2024-01-01T00:00:00Z")
-    records = warc.read_archives(written, archives).where("is_last").drop("chunk")
-    # A revisit's payload is that of the record it refers to.
-    held = records.where("record_type = 'response'").groupBy("record_id").agg(
-        F.max_by(F.struct("payload_bytes", "payload_digest"), "payload_bytes").alias("held")
+    records = settled(warc.read_archives(written, archives).where("is_last").drop("chunk"))
+    # A revisit's payload is that of the record it refers to. Revisits are dealt in parts, so
+    # that those of a payload with very many copies don't meet in one task.
+    records = records.withColumn("part", F.pmod(F.xxhash64("record_id"), F.lit(REVISIT_PARTS)))
+    responses = records.where("record_type = 'response'").select(
+        F.col("record_id").alias("refers_to"), F.struct("payload_bytes", "payload_digest").alias("held")
     )
-    records = records.join(held.withColumnRenamed("record_id", "refers_to"), "refers_to", "left")
+    asked = records.where("refers_to is not null").select("refers_to", "part").distinct()
+    held = asked.join(responses, "refers_to").groupBy("refers_to", "part").agg(F.max("held").alias("held"))
+    records = records.join(held, ["refers_to", "part"], "left")
     return records.select(
         F.col("record_id").cast("bigint").alias("page_id"),
         F.coalesce("held.payload_bytes", "payload_bytes").alias("payload_bytes"),
