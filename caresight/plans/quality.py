@@ -47,16 +47,8 @@ QUARANTINE_REASONS = (
 )
 
 
-def _known_keys(t: Tables, dimension: str) -> DataFrame:
-    key = DIMENSION_KEYS[dimension]
-    keys = (
-        t.table(dimension)
-        .select(key)
-        .where(F.col(key).isNotNull())
-        .distinct()
-        .withColumn(f"{key}__listed", F.lit(True))
-    )
-    return F.broadcast(keys) if t.is_small(dimension) else keys
+# Tasks that fact rows with a NULL key are spread over when a join shuffles them.
+NULL_PARTS = 256
 
 
 def key_value_counts(t: Tables) -> DataFrame:
@@ -135,37 +127,23 @@ def validate_clinic_stats(t: Tables) -> DataFrame:
     )
 
 
-def _unlisted_values(t: Tables, column: str, dimension: str) -> DataFrame:
-    """Distinct non-NULL values of a fact key column that its dimension lacks."""
-    key = DIMENSION_KEYS[dimension]
-    values = t.clinic_stats.select(column).where(F.col(column).isNotNull()).distinct()
-    listed = t.table(dimension).select(F.col(key).alias(column)).where(F.col(column).isNotNull())
-    return values.join(listed, column, "left_anti")
-
-
 def _flag_listed(t: Tables, rows: DataFrame, column: str, dimension: str) -> DataFrame:
     """Adds ``<column>__listed`` to fact rows.
 
-    A small dimension is broadcast as a set of listed keys. For a large one the
-    facts are not joined to it row by row: the distinct fact values missing
-    from it are found first (a join of distinct values only), written to the
-    checkpoint folder, and broadcast when a bounded take proves the set small.
-    Only if that set is large too are the rows joined with a shuffle.
+    The plan is the same at any size: Spark broadcasts the listed keys where its own size
+    limit allows it, and otherwise shuffles. NULL keys, which match nothing, are then spread
+    over many tasks by a second part of the join key.
     """
-    flag = f"{column}__listed"
-    if t.is_small(dimension):
-        return rows.join(_known_keys(t, dimension), column, "left").withColumn(
-            flag, F.coalesce(F.col(flag), F.lit(False))
-        )
-    unlisted = _unlisted_values(t, column, dimension).checkpoint(eager=True)
-    limit = t.broadcast_row_limit
-    if len(unlisted.select(F.lit(True)).limit(limit + 1).collect()) <= limit:
-        unlisted = F.broadcast(unlisted)
-    marked = unlisted.withColumn("__unlisted", F.lit(True))
+    flag, key = f"{column}__listed", DIMENSION_KEYS[dimension]
+    spread = F.when(F.col(column).isNull(), F.pmod(F.xxhash64(*FACT_COLUMNS), F.lit(NULL_PARTS))).otherwise(0)
+    known = t.table(dimension).select(key).where(F.col(key).isNotNull()).distinct()
+    # As one struct, both parts stay in the key by which rows are dealt.
+    known = known.select(F.struct(F.col(key).alias("key"), F.lit(0).cast("bigint").alias("part")).alias("__key"))
     return (
-        rows.join(marked, column, "left")
-        .withColumn(flag, F.col(column).isNotNull() & F.col("__unlisted").isNull())
-        .drop("__unlisted")
+        rows.withColumn("__key", F.struct(F.col(column).alias("key"), spread.cast("bigint").alias("part")))
+        .join(known.withColumn(flag, F.lit(True)), "__key", "left")
+        .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+        .drop("__key")
     )
 
 

@@ -105,14 +105,26 @@ def test_quarantine_split_partitions_the_input(spark, scratch):
     assert {r.reason for r in quarantined.collect()} == {"unknown_hospital"}
 
 
-def test_quarantine_with_a_dimension_too_large_to_broadcast(spark, scratch):
-    t = _tables(spark)
-    large = dataclasses.replace(t, broadcast_row_limit=2, _small={})
-    assert not large.is_small("patients")
-    assert_same_rows(spark_rows(quality.quarantine_reasons(large)), spark_rows(quality.quarantine_reasons(t)))
-    # A made-up fact row whose patient is not listed.
-    odd = _tables(spark, FACTS + [("2023-03", 99, 1, "Hospital A", 1, 1, 1, 1)])
-    odd_large = dataclasses.replace(odd, broadcast_row_limit=2, _small={})
-    reasons = {r.patient_id: r.reason for r in quality.quarantined_rows(odd_large).collect()}
-    assert reasons[99] == "unknown_patient_id"
-    assert_same_rows(spark_rows(quality.quarantine_reasons(odd_large)), spark_rows(quality.quarantine_reasons(odd)))
+def test_quarantine_with_shuffled_joins_spreads_null_keys(spark, scratch):
+    # Made-up fact rows: a patient that is not listed, and many without any.
+    facts = FACTS + [("2023-03", 99, 1, "Hospital A", 1, 1, 1, 1)]
+    facts += [("2023-03", None, 1, "Hospital A", i, 1, 1, 0) for i in range(200)]
+    t = _tables(spark, facts)
+    expected = spark_rows(quality.quarantine_reasons(t))
+    limits = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    earlier = {name: spark.conf.get(name, None) for name in limits}
+    try:
+        for name in limits:
+            spark.conf.set(name, "-1")
+        shuffled = quality.quarantine_reasons(t)
+        assert_same_rows(spark_rows(shuffled), expected)
+        reasons = {r.patient_id: r.reason for r in shuffled.collect() if r.period == "2023-03"}
+        assert reasons == {99: "unknown_patient_id", None: "null_patient_id"}
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        flagged = quality._flag_listed(t, t.clinic_stats, "patient_id", "patients").where("patient_id is null")
+        dealt = flagged.select(F.spark_partition_id()).distinct()
+        assert len(dealt.collect()) > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        for name, value in earlier.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
