@@ -35,6 +35,9 @@ class Settings:
 
 # Windows that are scored together; bounds the memory that a very long text takes.
 BLOCK = 2048
+# Texts of a language that are ranked together for the training sample. Spark trims such
+# rankings before the shuffle up to 1,000 rows.
+PART_TEXTS = 500
 # Capital letters A-Z count as small ones.
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -134,11 +137,14 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", settings:
     """A network for the languages in ``labelled``; None if no row has both text and language.
 
     Trains on at most ``texts_per_language`` texts of each language, those with the
-    smallest hash, and on one window of each, at a place that the hash draws.
+    smallest hash in each of a few parts, and on one window of each, at a place that the
+    hash draws. Parts are small enough for every task to send on only the texts that may
+    be among them, however many a language has.
     """
+    parts = -(-settings.texts_per_language // PART_TEXTS)
     draw = F.xxhash64(text, F.lit(settings.seed))
     room = F.greatest(F.length(text) - settings.window + 1, F.lit(1))
-    by_language = Window.partitionBy("lang").orderBy("draw", "piece")
+    by_language = Window.partitionBy("lang", F.pmod("draw", F.lit(parts))).orderBy("draw", "piece")
     sample = (
         labelled.where(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull())
         .select(
@@ -147,7 +153,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", settings:
             F.substring(F.col(text), (F.pmod(draw, room) + 1).cast("int"), F.lit(settings.window)).alias("piece"),
         )
         .withColumn("place", F.row_number().over(by_language))
-        .where(F.col("place") <= settings.texts_per_language)
+        .where(F.col("place") <= settings.texts_per_language // parts)
         .select("lang", "piece")
         .toPandas()
         .sort_values(["lang", "piece"])
