@@ -12,6 +12,7 @@ documents is ever a row: blocks return a spanning tree of the links they find.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -34,18 +35,21 @@ _IN_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 class Settings:
     """Documents link when ``percent`` of their joint n-grams of ``words`` words are common.
 
-    ``tally_bits``: n-grams are counted in 2 to this power cells. ``block``: sets compared
+    ``tally_bits``: n-grams are counted in 2 to this power cells, 8 at least; more cells tell
+    rare ones apart in larger corpora, at two bytes each in every task. ``block``: sets compared
     at once are at most twice as many. ``held_rows``: rows of one n-gram that a task
     holds at a time; an n-gram with more makes one family of all its sets.
     """
 
     words: int = 5
     percent: int = 80
-    tally_bits: int = 18
+    tally_bits: int = 24
     block: int = 256
     held_rows: int = 1_000_000
 
 
+# Parts in which the cells are added up.
+TALLY_PARTS = 256
 # Bits of the filter that tells whose n-grams are worth fetching; it only saves traffic.
 FILTER_BITS = 23
 # Hash ranges by which the overlap of two sets is bounded.
@@ -108,24 +112,36 @@ def _cells(sets: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _tally(docs: DataFrame, settings: Settings) -> np.ndarray:
-    """How many n-grams of all documents fall into each cell of their hash."""
+    """How many n-grams of all documents fall into each cell of their hash, at most 65,535."""
+    shape = (TALLY_PARTS, 2**settings.tally_bits // TALLY_PARTS)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(2**settings.tally_bits, dtype=np.int64)
+        total = np.zeros(shape, dtype=np.uint8)
+        flat = total.reshape(-1)
         for batch in batches:
             for text in batch["text"]:
                 # Cells of a sorted set are sorted, so runs count them.
                 cells = _cells(ngrams(text, settings.words), settings.tally_bits)
                 starts = np.flatnonzero(np.diff(cells, prepend=-1))
-                total[cells[starts]] += np.diff(starts, append=len(cells))
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": used, "n": total[used]})
-
-    counted = docs.select("text").mapInPandas(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n"))
-    found = np.zeros(2**settings.tally_bits, dtype=np.int64)
-    for cell, n in counted.toLocalIterator():
-        found[cell] = n
-    return found
+                counts = np.diff(starts, append=len(cells)) + flat[cells[starts]]
+                flat[cells[starts]] = np.minimum(counts, 255)
+        used = np.flatnonzero(total.any(axis=1))
+        yield pd.DataFrame({"part": used, "counts": [zlib.compress(total[i].tobytes(), 1) for i in used]})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False))
+        for part, same in groupby(rows, key=lambda row: row.part):
+            total = np.zeros(shape[1], dtype=np.int64)
+            for row in same:
+                total += np.frombuffer(zlib.decompress(row.counts), dtype=np.uint8)
+            yield pd.DataFrame({"part": [part], "counts": [np.minimum(total, 65_535).astype(np.uint16).tobytes()]})
+
+    schema = "part int, counts binary"
+    counted = docs.select("text").mapInPandas(count, schema).repartition("part").sortWithinPartitions("part")
+    found = np.zeros(shape, dtype=np.uint16)
+    for part, counts in counted.mapInPandas(add, schema).toLocalIterator():
+        found[part] = np.frombuffer(counts, dtype=np.uint16)
+    return found.reshape(-1)
 
 
 def node_of(ngram_set: np.ndarray) -> int:
