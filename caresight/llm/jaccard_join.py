@@ -35,8 +35,8 @@ _IN_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 class Settings:
     """Documents link when ``percent`` of their joint n-grams of ``words`` words are common.
 
-    ``tally_bits``: n-grams are counted in 2 to this power cells, 8 at least; more cells tell
-    rare ones apart in larger corpora, at two bytes each in every task. ``block``: sets compared
+    ``tally_bits``: n-grams are counted in 2 to this power cells; more cells tell rare ones
+    apart in larger corpora, at two bytes each in every task. ``block``: sets compared
     at once are at most twice as many. ``held_rows``: rows of one n-gram that a task
     holds at a time; an n-gram with more makes one family of all its sets.
     """
@@ -48,7 +48,7 @@ class Settings:
     held_rows: int = 1_000_000
 
 
-# Parts in which the cells are added up.
+# Parts in which the cells are added up, at most.
 TALLY_PARTS = 256
 # Bits of the filter that tells whose n-grams are worth fetching; it only saves traffic.
 FILTER_BITS = 23
@@ -113,7 +113,8 @@ def _cells(sets: np.ndarray, bits: int) -> np.ndarray:
 
 def _tally(docs: DataFrame, settings: Settings) -> np.ndarray:
     """How many n-grams of all documents fall into each cell of their hash, at most 65,535."""
-    shape = (TALLY_PARTS, 2**settings.tally_bits // TALLY_PARTS)
+    parts = min(TALLY_PARTS, 2**settings.tally_bits)
+    shape = (parts, 2**settings.tally_bits // parts)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(shape, dtype=np.uint8)
