@@ -5,6 +5,11 @@ over a window, each keeps its strongest response (max pooling), and a softmax la
 turns those into one probability per language. It is trained in numpy on a bounded
 sample of labelled texts, then applied to every window of every text; a document's
 probabilities are the means over its windows.
+
+The probabilities only compare the learned languages: a text in another one, or none at
+all, can score as high as a clean text. So the network also remembers which runs of
+three letters are common in each language; a text is in a known language if most of its
+own are common in the language found.
 """
 
 from __future__ import annotations
@@ -40,6 +45,19 @@ BLOCK = 2048
 PART_TEXTS = 500
 # Capital letters A-Z count as small ones.
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+# A run of three letters is common in a language if this share of its learned texts have it.
+COMMON = 0.005
+# Texts with a smaller share of common runs are in no known language. Of held-out labelled
+# documents over 99% have more; of documents in a language left out of training, under 1%.
+LEAST_COMMON = 0.6
+# Texts with a smaller share of letters among their visible bytes are in no language.
+LEAST_LETTERS = 0.25
+# Bytes as 7-bit symbols: 0 for blanks, _MARK for other ASCII characters that are no letters.
+_MARK = 31
+_SYMBOLS = bytes(
+    0 if b <= 32 else (b & 31 if chr(b).isalpha() else _MARK) if b < 128 else b - 96 if b < 192 else 96 + (b & 31)
+    for b in range(256)
+)
 
 
 def to_windows(text: str, window: int) -> np.ndarray:
@@ -51,8 +69,22 @@ def to_windows(text: str, window: int) -> np.ndarray:
     return padded.reshape(rows, window)
 
 
+def letter_runs(symbols: np.ndarray) -> np.ndarray:
+    """A number for every run of three symbols; all between two words counts as one blank."""
+    symbols = np.concatenate([[0], np.where(symbols == _MARK, 0, symbols), [0]]).astype(np.int32)
+    symbols = symbols[np.append(True, (symbols[1:] > 0) | (symbols[:-1] > 0))]
+    return symbols[:-2] << 14 | symbols[1:-1] << 7 | symbols[2:]
+
+
+def to_symbols(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-8", "replace").translate(_SYMBOLS), dtype=np.uint8)
+
+
 class Network:
-    """Byte filters, max pooling and softmax. ``fit`` trains, ``probabilities`` predicts."""
+    """Byte filters, max pooling and softmax. ``fit`` trains, ``probabilities`` predicts.
+
+    ``remember`` notes the languages' common runs of letters, ``knows`` looks a text's up.
+    """
 
     def __init__(self, languages: list[str], settings: Settings):
         rng = np.random.default_rng(settings.seed)
@@ -64,6 +96,8 @@ class Network:
         features = len(settings.widths) * settings.filters
         self.dense = rng.normal(0, 0.1, (features, len(languages))).astype(np.float32)
         self.bias = np.zeros(len(languages), dtype=np.float32)
+        # One bit for each run of three symbols and language.
+        self.common = np.zeros((len(languages), 1 << 18), dtype=np.uint8)
 
     def _responses(self, windows: np.ndarray, kernel: np.ndarray) -> np.ndarray:
         """Filter responses of one width: (windows, positions, filters)."""
@@ -88,6 +122,31 @@ class Network:
             total += self._softmax(np.concatenate(pooled, axis=1)).sum(axis=0)
         return total / len(windows)
 
+    def remember(self, texts: list[str], labels: np.ndarray) -> Network:
+        for i in range(len(self.languages)):
+            own = [np.unique(letter_runs(to_symbols(texts[j]))) for j in np.flatnonzero(labels == i)]
+            counts = np.bincount(np.concatenate(own), minlength=1 << 21)
+            self.common[i] = np.packbits(counts >= max(1, COMMON * len(own)))
+        return self
+
+    def common_share(self, text: str, language: int) -> float:
+        """The share of the text's runs of three letters that are common in a language; 0
+        for texts with hardly any letters."""
+        symbols = to_symbols(text)
+        visible = np.count_nonzero(symbols)
+        if visible - np.count_nonzero(symbols == _MARK) < max(1, LEAST_LETTERS * visible):
+            return 0.0
+        hits = total = 0
+        for start in range(0, len(symbols), BLOCK * self.settings.window):
+            runs = letter_runs(symbols[start : start + BLOCK * self.settings.window])
+            hits += int((self.common[language][runs >> 3] >> (7 - (runs & 7)) & 1).sum())
+            total += len(runs)
+        return hits / total
+
+    def knows(self, text: str) -> bool:
+        """Whether the text is in one of the languages."""
+        return self.common_share(text, int(self.probabilities(text).argmax())) >= LEAST_COMMON
+
     def fit(self, windows: np.ndarray, labels: np.ndarray) -> Network:
         """Adam on the cross-entropy, languages weighted to count alike."""
         rng = np.random.default_rng(self.settings.seed)
@@ -163,7 +222,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", settings:
     languages = sorted(sample["lang"].unique())
     labels = sample["lang"].map({name: i for i, name in enumerate(languages)}).to_numpy()
     windows = np.concatenate([to_windows(piece, settings.window)[:1] for piece in sample["piece"]])
-    return Network(languages, settings).fit(windows, labels)
+    return Network(languages, settings).fit(windows, labels).remember(list(sample["piece"]), labels)
 
 
 def language(text: Column, network: Network | None) -> Column:
@@ -185,3 +244,19 @@ def language(text: Column, network: Network | None) -> Column:
         )
 
     return F.when(text.rlike(r"\p{L}"), predict(text)).otherwise(unknown)
+
+
+def in_known_language(text: Column, network: Network | None) -> Column:
+    """Whether each whole text is in a language that the network has learned.
+
+    False for texts that are NULL or have no letter, and for all if there was nothing to
+    learn from.
+    """
+    if network is None:
+        return F.lit(False)
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        return pd.Series([network.knows(t or "") for t in texts], dtype=bool)
+
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False)) & known(text)

@@ -23,11 +23,10 @@ from caresight.workspace import fresh_folder
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps documents whose text is in one of the languages that labelled documents have.
 
-    Goes: texts that are NULL or have no letter.
+    Goes: texts in other languages, junk, and texts that are NULL or have no letter.
     """
     network = language_id.train(table(spark, folder, "documents"))
-    found = language_id.language(F.col("text"), network)
-    return docs.where(found["lang_pred"] != language_id.UNDETERMINED)
+    return docs.where(language_id.in_known_language(F.col("text"), network))
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -31,6 +31,20 @@ def test_odd_texts_have_a_language_and_a_score(spark, sf01):
     assert rows[3].l.lang_pred == "und"
 
 
+def test_only_texts_in_learned_languages_are_known(spark, sf01):
+    docs = table(spark, sf01, "documents").where("text is not null")
+    held_out = F.col("doc_id") % 4 == 2
+    # Junk made up for the test.
+    junk = ["x7# 00 -- 19 || 4% {} 88 a", "qxzv wjkq zzxv pqjx vvkw qzjx", "9f8e7d6c5b4a 0x1f zq== Kj8+Xw2/", "## 12 a", None, " 12 "]
+    network = language_id.train(docs.where(~held_out & (F.col("lang") != "es")))
+    known = language_id.in_known_language(F.col("text"), network).cast("int").alias("known")
+    shares = docs.where(held_out).select("lang", known).groupBy(F.col("lang") == "es").agg(F.avg("known"))
+    shares = dict(shares.collect())
+    assert shares[True] < 0.02 and shares[False] > 0.99
+    made_up = spark.createDataFrame([(t,) for t in junk], "text string")
+    assert made_up.select(known).where("known = 1").count() == 0
+
+
 def test_toxic_words_are_found_and_clean_documents_left_alone(spark):
     # Sentences made up for the test.
     clean = [f"the {a} {b} goes to the {c}" for a in ("red", "old", "new") for b in ("car", "cat", "bus") for c in ("city", "sea", "hill", "farm")]
