@@ -195,7 +195,7 @@ class Network:
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", settings: Settings = Settings()) -> Network | None:
     """A network for the languages in ``labelled``; None if no row has both text and language.
 
-    Trains on at most ``texts_per_language`` texts of each language, those with the
+    Trains on at most ``texts_per_language`` different texts of each language, those with the
     smallest hash in each of a few parts, and on one window of each, at a place that the
     hash draws. Parts are small enough for every task to send on only the texts that may
     be among them, however many a language has.
@@ -211,6 +211,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", settings:
             draw.alias("draw"),
             F.substring(F.col(text), (F.pmod(draw, room) + 1).cast("int"), F.lit(settings.window)).alias("piece"),
         )
+        # Copies of a text have its hash too, and would take the places of other texts.
+        .distinct()
         .withColumn("place", F.row_number().over(by_language))
         .where(F.col("place") <= settings.texts_per_language // parts)
         .select("lang", "piece")

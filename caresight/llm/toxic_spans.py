@@ -198,21 +198,21 @@ def fit(toxic: list[list[str]], clean: list[list[str]], settings: Settings = Set
 def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", settings: Settings = Settings()) -> Field | None:
     """A field learned from ``labelled``; None unless it has both toxic and clean texts.
 
-    The sample holds the texts with the smallest hash among those of at most
+    The sample holds the different texts with the smallest hash among those of at most
     ``longest`` characters, whole.
     """
-    sample = labelled.where((F.length(text) > 0) & (F.length(text) <= settings.longest))
-    found = [
-        [
-            words(row[0])
-            for row in sample.where(F.col(toxic) == label)
-            .select(F.col(text).alias("text"))
-            .orderBy(F.xxhash64("text", F.lit(settings.seed)), "text")
-            .limit(most)
-            .collect()
-        ]
-        for label, most in ((1, settings.toxic_texts), (0, settings.clean_texts))
-    ]
+    sample = labelled.where((F.length(text) > 0) & (F.length(text) <= settings.longest)).select(
+        F.col(toxic).alias("toxic"), F.col(text).alias("text"), F.xxhash64(text, F.lit(settings.seed)).alias("draw")
+    )
+
+    def different(label: int, most: int) -> list[list[str]]:
+        rows = sample.where(F.col("toxic") == label).drop("toxic")
+        # Copies are told by their hash, so that only the texts in the sample are shuffled.
+        drawn = rows.select("draw").distinct().orderBy("draw").limit(most)
+        texts = rows.join(F.broadcast(drawn), "draw", "left_semi").distinct().collect()
+        return [words(row.text) for row in sorted(texts, key=lambda row: (row.draw, row.text))]
+
+    found = [different(1, settings.toxic_texts), different(0, settings.clean_texts)]
     return fit(*found, settings) if all(found) else None
 
 

@@ -59,6 +59,19 @@ def test_toxic_words_are_found_and_clean_documents_left_alone(spark):
     assert toxic_spans.train(labelled.where("toxic = 0")) is None
 
 
+def test_copies_take_no_places_in_the_training_samples(spark, monkeypatch):
+    # Texts made up for the test; each has 50 copies.
+    rows = [(f"{word} text number {i}", label, "en") for label, word in ((0, "clean"), (1, "toxic")) for i in range(12)]
+    labelled = spark.createDataFrame(rows * 50, "text string, toxic int, lang string")
+    samples = []
+    monkeypatch.setattr(toxic_spans, "fit", lambda toxic, clean, settings: samples.append((toxic, clean)))
+    toxic_spans.train(labelled, settings=toxic_spans.Settings(toxic_texts=10, clean_texts=10))
+    assert [len({tuple(text) for text in texts}) for texts in samples[0]] == [10, 10]
+    monkeypatch.setattr(language_id.Network, "fit", lambda self, windows, labels: samples.append(windows) or self)
+    language_id.train(labelled, settings=language_id.Settings(texts_per_language=20))
+    assert len(samples[1]) == len(np.unique(samples[1], axis=0)) == 20
+
+
 def test_marginals_match_an_enumeration_of_all_taggings():
     rng = np.random.default_rng(1)
     scores, links = rng.normal(size=(5, 1)), rng.normal(size=3)
