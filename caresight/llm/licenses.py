@@ -3,13 +3,16 @@
 Each notice template has a key phrase that must be present. The key phrase's rarest word
 over the documents is its anchor. Wherever a text has an anchor, the words around it are
 held against the template by relative position: the whole key phrase must stand there,
-and the share of template words in their places is the score. Everything is a DataFrame
+and the share of template words in their places is the score. Licences that are granted in
+many wordings have only their name as key phrase; words that grant it and its version must
+stand nearby, at no fixed distance. Everything is a DataFrame
 expression on the text's own row: no join and no shuffle, however many notices there are.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,24 +25,38 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 @dataclass(frozen=True)
 class Notice:
     """``text`` is the usual wording, ``key`` the phrase in it that must be present.
-    A ``certain`` notice gives its label wherever the key stands, whatever is around."""
+    A ``certain`` notice gives its label wherever the key stands, whatever is around. With
+    a ``version``, the key is a licence's name, which must be granted in that version."""
 
     label: str
     text: str
     key: str
     certain: bool = False
+    version: str = ""
+
+
+def named(label: str, name: str, version: str) -> Notice:
+    return Notice(label, name, name, version=version)
 
 
 NOTICES = (
     Notice("mit", "released under the mit license", "under the mit license", certain=True),
     Notice("apache-2", "licensed under the apache license version 2 0", "apache license version 2", certain=True),
     Notice("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc", certain=True),
-    Notice("gpl-3", "this work is licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    Notice("gpl-2", "this work is licensed under the gnu general public license version 2", "gnu general public license version 2"),
-    Notice("mpl-2", "this file is subject to the terms of the mozilla public license version 2 0", "mozilla public license version 2"),
+    named("gpl-2", "gnu general public license", "2"),
+    named("gpl-3", "gnu general public license", "3"),
+    named("lgpl-2", "gnu library general public license", "2"),
+    named("lgpl-2", "gnu lesser general public license", "2"),
+    named("lgpl-3", "gnu lesser general public license", "3"),
+    named("agpl-3", "gnu affero general public license", "3"),
+    named("mpl-2", "mozilla public license", "2"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use in source and binary forms"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted free of charge to any person"),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies", "with or without fee is hereby granted provided that the above copyright notice"),
 )
+# Words before and after a licence's name among which its grant and its version are looked
+# for. One grant can name several licences, so that the last stands far from it.
+BEFORE, AFTER = 17, 13
 
 
 def words(text: str) -> Column:
@@ -65,6 +82,17 @@ def _in_places(listed: Column, phrase: list[str], anchor: str) -> Column:
     return F.filter(spots, lambda start: F.slice(listed, start + 1, len(phrase)) == wanted)
 
 
+def _granted(listed: Column, name: str, version: str, place: Column) -> Column:
+    """Whether the licence name at ``place`` is granted in a version: "version 2 of the"
+    before it, or the first number after it and before any other licence."""
+    start = F.greatest(place - BEFORE, F.lit(0))
+    near = F.array_join(F.slice(listed, start + 1, place - start + len(name.split()) + AFTER), " ")
+    grant = rf"\b(under|subject to|terms of) ([^ ]+ )*?{name}\b"
+    ahead = rf"\bversion {version}( \d+)? of the {name}\b"
+    after = rf"\b{name}( (?!v?\d|licen[sc]e\b)[^ ]+)* v?{version}\b"
+    return near.rlike(grant) & near.rlike(f"{ahead}|{after}")
+
+
 def _agreements(listed: Column, notice: list[str], shift: int, places: Column) -> Column:
     """For each place of the key phrase, the share of the notice's words that stand where
     the notice has them; the key phrase is ``shift`` words into it."""
@@ -97,7 +125,10 @@ def scanned(docs: DataFrame, text: str = "text", notices: tuple[Notice, ...] = N
     for notice, key, anchor in zip(notices, keys, anchors):
         template = notice.text.split()
         shift = next(i for i in range(len(template)) if template[i : i + len(key)] == key)
-        found = F.when(F.array_contains(listed, anchor), _in_places(listed, key, anchor)).otherwise(none)
+        found = _in_places(listed, key, anchor)
+        if notice.version:
+            found = F.filter(found, partial(_granted, listed, notice.key, notice.version))
+        found = F.when(F.array_contains(listed, anchor), found).otherwise(none)
         places.append(found)
         templates.append((template, shift))
     rows = kept.withColumn("_words", words(text)).withColumn("_places", F.array(*places))

@@ -67,6 +67,32 @@ def test_a_notice_needs_its_words_in_place(docs):
     assert labels[TEXTS[12]] == ""
 
 
+FSF = "{} is free software{} you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+HEADERS = {
+    FSF.format("This program", ":", "", ",", "3"): "gpl-3",
+    FSF.format("This program", ";", "", ";", "2"): "gpl-2",
+    FSF.format("This library", ";", "Lesser ", ";", "2.1"): "lgpl-2",
+    FSF.format("This library", ";", "Library ", ";", "2"): "lgpl-2",
+    FSF.format("This program", ":", "Lesser ", ",", "3"): "lgpl-3",
+    FSF.format("This program", ":", "Affero ", ",", "3"): "agpl-3",
+    "you can redistribute it and/or modify it under the terms of version 2 of the GNU General Public License as published by the Free Software Foundation.": "gpl-2",
+    "Distributed under the GNU General Public License v3.0.": "gpl-3",
+    "either the GNU General Public License Version 2 or later, or under the terms of the GNU Lesser General Public License Version 2.1 or later": "lgpl-2",
+    "under the terms of either the GNU General Public License Version 3, or the GNU Lesser General Public License Version 2.1": "gpl-3,lgpl-2",
+    "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this file": "mpl-2",
+    "subject to the Mozilla Public License Version 1.1 (the \"License\"); version 2": "",
+    "under the GNU General Public License or the Apache License, Version 2.0": "apache-2",
+    "The GNU General Public License version 3 is discussed here.": "",
+    "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.": "isc",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that": "bsd",
+}
+
+
+def test_standard_headers_are_found(spark):
+    docs = spark.createDataFrame([(text,) for text in HEADERS], "text string")
+    assert {row.text: row.labels for row in licenses.scanned(docs).collect()} == HEADERS
+
+
 def expected_measures(text: str | None) -> tuple:
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
