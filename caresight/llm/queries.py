@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caresight.llm import bpe, host_quality, jaccard_join, language_id, licenses, mixing, neighbours, sharding, toxic_spans, warc
+from caresight.llm import (
+    bpe, host_quality, id_files, jaccard_join, language_id, licenses, mixing, neighbours, sharding, toxic_spans, warc, word_bpe,
+)
 from caresight.llm.common import remainder, settled, table
 from caresight.workspace import fresh_folder
 
@@ -134,3 +136,16 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of five-word shingles and its group of near duplicates."""
     found = jaccard_join.grouped(table(spark, folder, "documents"))
     return found.withColumnsRenamed({"n_ngrams": "n_shingles", "component": "component_id"})
+
+
+def stored_token_ids(
+    spark: SparkSession, folder: str, files: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Every document's place among all token ids, as read back from the files they were written to."""
+    files = files or fresh_folder(spark, "id-files")
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ids = table(spark, folder, "documents").select("doc_id", word_bpe.encoded(spark, F.col("text"), path, end=1).alias("ids"))
+    found = id_files.read_files(id_files.write_files(ids, files), files)
+    return found.select(
+        "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
