@@ -8,17 +8,20 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caresight.llm import (
-    bpe, host_quality, id_files, jaccard_join, language_id, licenses, mixing, neighbours, sharding, toxic_spans, warc, word_bpe,
+    bpe, filter_audit, host_quality, id_files, jaccard_join, language_id, licenses, mixing, neighbours, sharding, toxic_spans, warc, word_bpe,
 )
 from caresight.llm.common import remainder, settled, table
 from caresight.workspace import fresh_folder
 
 # Runs of anything but a blank and the control characters tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
+CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+SYMBOLS = b"#$%&*|"
 # Parts in which the revisits of one record are looked up.
 REVISIT_PARTS = 64
 
@@ -149,3 +152,38 @@ def stored_token_ids(
     return found.select(
         "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def text_failures(texts: pd.Series) -> pd.DataFrame:
+    """Which of four text filters each UTF-8 text fails: under 200 words, under half of its
+    words different, over 3% capitals A-Z, any of the symbols. NULL counts as empty."""
+    found = []
+    for raw in texts:
+        raw = raw or b""
+        words = raw.split()  # at a blank and the control characters tab to carriage return
+        capitals = len(raw) - len(raw.translate(None, CAPITALS))
+        characters = len(raw.decode("utf-8", "replace"))
+        found.append((
+            len(words) < 200, 2 * len(set(words)) < len(words), 100 * capitals > 3 * characters,
+            len(raw.translate(None, SYMBOLS)) < len(raw),
+        ))
+    return pd.DataFrame(found, columns=["few_words", "few_different", "many_capitals", "symbols"])
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove of each language's documents, in every order they can run in."""
+    labels = table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.coalesce(F.max(F.col("quality") == 1), F.lit(False)).alias("good"),
+        F.coalesce(F.max(F.col("toxic") == 1), F.lit(False)).alias("is_toxic"),
+    )
+    failures = F.pandas_udf(
+        text_failures, "few_words boolean, few_different boolean, many_capitals boolean, symbols boolean"
+    )
+    docs = table(spark, folder, "documents").select(
+        "doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"), failures(F.col("text").cast("binary")).alias("failed")
+    )
+    judged = filter_audit.repeated(docs, "doc_id", "text", "copy").join(labels, "doc_id", "left")
+    filters = {"A": "few_words", "B": "few_different", "C": "many_capitals", "D": "symbols", "E": "copy"}
+    return filter_audit.audited(
+        judged.select("*", "failed.*"), "lang", filters, {"good_lost": "good", "toxic_lost": "is_toxic"}
+    )
