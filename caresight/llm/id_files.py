@@ -39,8 +39,8 @@ BLOCK = 512
 SECTION_BYTES = 2 * 1024 * 1024
 # Ids that are coded together, or one document's if it has more.
 TOGETHER = 1_000_000
-# Ids in one file, about a byte each.
-FILE_IDS = 64 * 1024 * 1024
+# Ids in one file, about a byte each. One task reads a file.
+FILE_IDS = 16 * 1024 * 1024
 _HEAD = struct.Struct("<IQQ")
 
 
@@ -302,5 +302,6 @@ def read_files(files: DataFrame, folder: str) -> DataFrame:
                     })
                     start += int(edges[-1])
 
-    found = files.select("path", "start").mapInPandas(read, "doc_id bigint, known boolean, start bigint, ids binary")
+    dealt = files.select("path", "start").repartition(max(1, files.count()))
+    found = dealt.mapInPandas(read, "doc_id bigint, known boolean, start bigint, ids binary")
     return found.select(F.when(F.col("known"), F.col("doc_id")).alias("doc_id"), "start", "ids")

@@ -2,56 +2,83 @@
 
 The file is one of the tokenizers library, which does all the encoding: its normaliser,
 its splitter and its merges. What it finds for a word is remembered, so that a frequent
-word costs one look-up.
+word costs one look-up, and new words are encoded together.
 """
 
 from __future__ import annotations
 
 import os
 from functools import lru_cache
+from string import punctuation
+from unicodedata import is_normalized
 
+import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# Words that a worker remembers; beyond it the memory starts anew.
-REMEMBERED = 1_000_000
-# Longer words are encoded each time, so that the memory stays small.
-REMEMBERED_CHARACTERS = 64
+# Characters of words that a worker remembers; beyond it the memory starts anew.
+REMEMBERED = 8_000_000
+# Characters of text that are split together, or one text if it is longer.
+TOGETHER = 1_000_000
 
 
-class Encoder(dict):
-    """Encodes texts; as a dict it remembers the packed ids of words between blanks."""
+def _simplified(text: str) -> str:
+    """A text with the same ids whose words repeat more often: in lower case, on one line.
+
+    Lower case is left to the tokenizer where Python's could differ from it: with a final
+    sigma, or with marks that combine only with small letters.
+    """
+    text = text.replace("\n", " ")
+    lower = text.lower()
+    same = "\u03a3" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower)
+    return lower if same else text
+
+
+class Encoder:
+    """Encodes texts and remembers the packed ids of words, which blanks end."""
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._normalised = tokenizer.normalizer.normalize_str
-        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._merged = tokenizer.model.tokenize
-        self._pieces: dict[str, bytes] = {}
-
-    def _piece(self, piece: str) -> bytes:
-        packed = b"".join([token.id.to_bytes(4, "little") for token in self._merged(piece)])
-        if len(piece) <= REMEMBERED_CHARACTERS:
-            if len(self._pieces) >= REMEMBERED:
-                self._pieces.clear()
-            self._pieces[piece] = packed
-        return packed
-
-    def __missing__(self, word: str) -> bytes:
-        known = self._pieces.get
-        packed = b"".join([known(p) or self._piece(p) for p, _ in self._split(self._normalised(word))])
-        if len(word) <= REMEMBERED_CHARACTERS:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = packed
-        return packed
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.__getitem__, text.split(" "))) if text else b""
+        tokenizer.encode_special_tokens = True
+        self._tokenizer = tokenizer
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self._known: dict[str, bytes] = {}
+        self._size = 0
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encodes words of letters alone in one call; each is one run of merged tokens."""
+        ids = self._ids(" ".join(words))
+        edges = [0, *(4 * np.flatnonzero(self._ends[ids]) + 4).tolist()]
+        raw = ids.tobytes()
+        if len(edges) == len(words) + 1:
+            self._known.update((w, raw[a:b]) for w, a, b in zip(words, edges, edges[1:]))
+        else:  # the tokenizer splits one of them after all
+            self._known.update((w, self._ids(w).tobytes()) for w in words)
+
+    def _learn(self, words: set[str]) -> None:
+        # Marks at the end of a word are a run of tokens of their own.
+        parts = {w: (core, w[len(core):]) for w in words if (core := w.rstrip(punctuation)).isalpha()}
+        self._learn_letters(list({core for core, _ in parts.values()}.difference(self._known)))
+        others = {marks for _, marks in parts.values()} | words.difference(parts)
+        self._known.update((w, self._ids(w).tobytes()) for w in others.difference(self._known))
+        self._known.update((w, self._known[core] + self._known[marks]) for w, (core, marks) in parts.items() if marks)
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        split = [_simplified(text or "").split(" ") for text in texts]
+        if self._size > REMEMBERED:
+            self._known, self._size = {}, 0
+        new = set().union(*split).difference(self._known)
+        self._size += sum(map(len, new))
+        self._learn(new)
+        return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=2)
@@ -71,7 +98,10 @@ def encoded(spark: SparkSession, text: Column, path: str, end: int | None = None
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        encoder = _encoder(name)
-        return pd.Series([encoder.encode(t) + last for t in texts], dtype=object)
+        encoder, found = _encoder(name), []
+        groups = texts.str.len().fillna(0).cumsum() // TOGETHER
+        for _, some in texts.groupby(groups.to_numpy()):
+            found += [ids + last for ids in encoder.encode(some.tolist())]
+        return pd.Series(found, dtype=object)
 
     return encode(text)
