@@ -17,8 +17,10 @@ from caresight.model import CLINIC_STATS, DIMENSION_KEYS, Tables
 from caresight.plans import (
     approximate,
     cohorts,
+    forecasts,
     listings,
     mortality,
+    patients,
     quality,
     rankings,
     statistics,
@@ -307,6 +309,14 @@ def quarantine_clinic_stats(spark: SparkSession, folder: str, output: str | None
     return quarantined
 
 
+def repair_hospital_names(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Writes the fact table with repaired hospital names to ``output``; returns it read back."""
+    repaired = quality.repaired_hospital_names(tables(spark, folder))
+    output = output or fresh_folder(spark, "clinic_stats_repaired")
+    write_to(repaired, output)
+    return read_report(spark, output, repaired.schema)
+
+
 def duplicate_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_fact_rows(tables(spark, folder))
 
@@ -420,3 +430,22 @@ def hospital_outlier_months(spark: SparkSession, folder: str) -> DataFrame:
 
 def returning_patients_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return trends.returning_patients_by_region(tables(spark, folder))
+
+
+# Outcomes, patients over time and forecasts
+
+
+def case_mix_adjusted_mortality(spark: SparkSession, folder: str) -> DataFrame:
+    return mortality.case_mix_adjusted_mortality(tables(spark, folder))
+
+
+def comorbid_diagnosis_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return patients.comorbid_diagnosis_pairs(tables(spark, folder))
+
+
+def readmission_curves(spark: SparkSession, folder: str) -> DataFrame:
+    return patients.readmission_curves(tables(spark, folder))
+
+
+def forecast_region_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasts.forecast_region_admissions(tables(spark, folder))

@@ -1,11 +1,14 @@
 """Stored tables that fact batches are loaded or merged into, safely re-runnable.
 
 A batch is the set of fact rows sharing one value of a batch column (a NULL
-value is a batch of its own). Two kinds of stored table are kept:
+value is a batch of its own). Three kinds of stored table are kept:
 
 * a **partitioned load**: each batch is one partition of a Parquet table,
   written with dynamic partition overwrite, so every load replaces the batches it
   brings instead of adding them again;
+* a **restated summary**: totals whose batches can be sent again in a corrected form.
+  The deltas of every batch are kept, so that keys whose figures were taken back can be
+  summed afresh; all others keep their stored totals;
 * a **merged summary**: per-key totals that batch deltas are merged into. Each
   commit writes a new version of the summary and then records the batches it
   applied; a batch already recorded is skipped, so a replay changes nothing.
@@ -43,6 +46,10 @@ PARTITION = "batch"
 BatchKey = tuple[str | None, bool]
 
 
+def _partition_name(key: BatchKey) -> str:
+    return "null" if key[1] else f"v{key[0]}"
+
+
 def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -141,6 +148,71 @@ def load_partitioned(
     return stored.select(*schema.fieldNames())
 
 
+def restate_deltas(
+    deltas: DataFrame,
+    store: str,
+    batch_column: str,
+    keys: Sequence[str],
+    merges: dict[str, str],
+    source: DataFrame,
+) -> DataFrame:
+    """Replaces the batches found in ``source`` in the summary stored in ``store``.
+
+    ``deltas``, ``keys`` and ``merges`` are those of :func:`merge_deltas`. A batch counts as
+    sent when ``source`` has rows of it, even if none of them reaches the deltas. Totals and
+    maxima may fall, and keys without any rows left disappear. Only keys that a replaced
+    batch had, or has now, are computed again, from the deltas kept of all batches.
+
+    Everything is written to new folders, and the manifest entry that makes them count
+    comes last. So a stop leaves the earlier summary in place, and sending a batch again
+    changes nothing. Returns the current summary.
+    """
+    spark = deltas.sparkSession
+    combine: dict[str, Callable[[str], Column]] = {"sum": F.sum, "max": F.max}
+    columns = [*keys, *merges]
+    schema = StructType([deltas.schema[c] for c in columns])
+    kept = StructType([StructField(PARTITION, StringType()), *schema.fields])
+    applied = applied_batches(spark, store)
+    before = max(applied.values(), default=0)
+    sent, version = batch_keys(source, batch_column), before + 1
+
+    def current(batches: dict[BatchKey, int]) -> DataFrame:
+        """The deltas of ``batches``, each as of the version that last applied it."""
+        found = spark.createDataFrame([], kept)
+        for v in sorted(set(batches.values())):
+            names = [_partition_name(k) for k, of in batches.items() if of == v]
+            stored = _read_or_none(spark, os.path.join(store, "deltas", f"version={v}"), kept)
+            if stored is not None:
+                found = found.unionByName(stored.where(F.col(PARTITION).isin(names)))
+        return found.select(*columns)
+
+    def summary(v: int) -> DataFrame:
+        if v == 0:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(os.path.join(store, "summary", f"version={v}"))
+
+    if not sent:
+        return summary(before)
+    value = F.col(batch_column).cast("string")
+    named = F.when(value.isNull(), "null").otherwise(F.concat(F.lit("v"), value))
+    deltas.select(named.alias(PARTITION), *columns).hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(
+        PARTITION
+    ).parquet(os.path.join(store, "deltas", f"version={version}"))
+    now = applied | {k: version for k in sent}
+    replaced = current({k: v for k, v in applied.items() if k in set(sent)})
+    touched = replaced.unionByName(current({k: version for k in sent})).select(*keys).distinct().alias("touched")
+
+    def same(rows: DataFrame, how: str) -> DataFrame:
+        match = [F.col(f"rows.{k}").eqNullSafe(F.col(f"touched.{k}")) for k in keys]
+        return rows.alias("rows").join(touched, match, how)
+
+    afresh = same(current(now), "left_semi").groupBy(*keys).agg(*[combine[how](c).alias(c) for c, how in merges.items()])
+    restated = same(summary(before), "left_anti").select(*columns).unionByName(afresh)
+    restated.write.mode("overwrite").parquet(os.path.join(store, "summary", f"version={version}"))
+    _record(spark, store, sent, version)
+    return summary(version)
+
+
 def merge_deltas(
     deltas: DataFrame,
     store: str,

@@ -14,7 +14,7 @@ The map side of the fact scan then does nothing but partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caresight.model import Tables
@@ -69,3 +69,34 @@ def resum(*names: str) -> list[Column]:
 def remax(*names: str) -> list[Column]:
     """Merges partial maxima computed per fact key."""
     return [F.max(n).alias(n) for n in names]
+
+
+def described(t: Tables, named: bool = False) -> DataFrame:
+    """Every diagnosis id with the smallest id that has the same description.
+
+    Grouping facts by that number moves 8 bytes a row where the description could take
+    hundreds; :func:`descriptions` gives the text back. NULL descriptions share one number,
+    or are left out if only those ``named`` are asked for.
+    """
+    same = Window.partitionBy("diagnosis")
+    listed = t.diagnoses.where(F.col("diagnosis").isNotNull()) if named else t.diagnoses
+    ids = listed.select("diagnosis_id", F.min("diagnosis_id").over(same).alias("description_id"))
+    return F.broadcast(ids) if t.is_small("diagnoses") else ids
+
+
+def descriptions(t: Tables) -> DataFrame:
+    """The text behind each ``description_id`` of :func:`described`."""
+    names = t.diagnoses.groupBy("diagnosis").agg(F.min("diagnosis_id").alias("description_id"))
+    return F.broadcast(names) if t.is_small("diagnoses") else names
+
+
+def month_number(period: str = "period") -> Column:
+    """Months since year 0 of a ``yyyy-MM`` text; NULL for anything else."""
+    text = F.col(period)
+    month = F.substring(text, 1, 4).try_cast("int") * 12 + F.substring(text, 6, 2).try_cast("int") - 1
+    return F.when(text.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z"), month)
+
+
+def month_label(number: Column) -> Column:
+    """The ``yyyy-MM`` text of a month number."""
+    return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)

@@ -7,12 +7,14 @@ never doubles it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from caresight.model import CLINIC_STATS, FACT_COLUMNS, Tables
-from caresight.operators.batches import load_partitioned, merge_deltas
+from caresight.operators.batches import load_partitioned, merge_deltas, restate_deltas
 from caresight.plans.common import facts, join_diagnoses, join_hospitals, join_regions, total
 from caresight.plans.mortality import mortality_from_totals
 from caresight.plans.quality import quarantine_reasons
@@ -51,6 +53,33 @@ def hospital_diagnosis_deltas(t: Tables) -> DataFrame:
     )
 
 
+_SUMMARY = {
+    "total_admissions": "sum",
+    "max_stay_days": "max",
+    "total_outpatient": "sum",
+    "total_deaths": "sum",
+}
+
+
+def restate_hospital_diagnosis_summary(t: Tables, store: str) -> DataFrame:
+    """Takes a delivery of whole months into the stored facts and their hospital and diagnosis summary.
+
+    Every month that ``t.clinic_stats`` has rows of replaces what ``store`` held for it;
+    other months stay. The summary then reflects the stored facts alone: figures that the
+    source has taken back are gone, and so are pairs of hospital and diagnosis without rows.
+    """
+    facts_store = os.path.join(store, "facts")
+    load_partitioned(t.clinic_stats.select(*FACT_COLUMNS), facts_store, "period", CLINIC_STATS)
+    return restate_deltas(
+        hospital_diagnosis_deltas(t),
+        os.path.join(store, "hospital_diagnosis"),
+        "period",
+        ["hospital", "diagnosis"],
+        _SUMMARY,
+        source=t.clinic_stats,
+    )
+
+
 def merge_hospital_diagnosis_summary(
     t: Tables, store: str, batches_per_commit: int | None = None
 ) -> DataFrame:
@@ -64,12 +93,7 @@ def merge_hospital_diagnosis_summary(
         store,
         "period",
         ["hospital", "diagnosis"],
-        {
-            "total_admissions": "sum",
-            "max_stay_days": "max",
-            "total_outpatient": "sum",
-            "total_deaths": "sum",
-        },
+        _SUMMARY,
         batches_per_commit,
         source=t.clinic_stats,
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caresight.functions import safe_ratio
 from caresight.model import Tables
-from caresight.plans.common import asc, join_hospitals, join_patients, join_regions, resum, total
+from caresight.plans.common import asc, described, facts, join_hospitals, join_patients, join_regions, resum, total
 
 
 def _with_rate(df: DataFrame) -> DataFrame:
@@ -90,3 +90,29 @@ def mortality_by_age_gender(t: Tables) -> DataFrame:
     return _with_rate(
         rows.groupBy("age_band", "gender").agg(*resum("total_deaths", "total_admissions"))
     )
+
+
+def case_mix_adjusted_mortality(t: Tables) -> DataFrame:
+    """Per listed hospital: its deaths beside those expected for its mix of cases.
+
+    A stratum holds the facts of one age band, gender and diagnosis description (NULL being
+    a value of its own). Its deaths over its admissions, all hospitals together, are the
+    rate that each hospital's admissions in it are expected to have. Strata without
+    admissions have no rate and are left out, so over all hospitals expected deaths add up
+    to the observed ones. A ratio above 1 means more deaths than the case mix explains.
+    """
+    rows = join_hospitals(facts(t, "hospital", "patient_id", "diagnosis_id", "admissions", "deaths"), t)
+    rows = join_patients(rows.join(described(t), "diagnosis_id"), t, "age_band", "gender")
+    stratum = ["age_band", "gender", "description_id"]
+    cells = rows.groupBy("hospital", *stratum).agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("admissions", "deaths"))
+    )
+    # At most one row per hospital shares a stratum here.
+    everywhere = Window.partitionBy(*stratum)
+    totals = {"all_admissions": F.sum("admissions").over(everywhere), "all_deaths": F.sum("deaths").over(everywhere)}
+    rated = cells.withColumns(totals).where("all_admissions > 0")
+    return rated.groupBy("hospital").agg(
+        F.sum("admissions").alias("total_admissions"),
+        F.sum("deaths").alias("observed_deaths"),
+        F.sum(F.col("admissions") * safe_ratio("all_deaths", "all_admissions")).alias("expected_deaths"),
+    ).withColumn("mortality_ratio", safe_ratio("observed_deaths", "expected_deaths"))

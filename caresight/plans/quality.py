@@ -8,7 +8,7 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caresight.model import DIMENSION_KEYS, FACT_COLUMNS, MEASURES, Tables
@@ -219,3 +219,39 @@ def period_coverage(t: Tables) -> DataFrame:
         )
         .orderBy(asc("period"))
     )
+
+
+def _spelling(name: str) -> Column:
+    """A name in capitals and without outer spaces; accented letters keep their accents.
+
+    Capitals also unite small letters that have two forms, or two letters as their capital.
+    """
+    return F.upper(F.trim(name))
+
+
+def repaired_hospital_names(t: Tables) -> DataFrame:
+    """The fact rows with hospital names restored to their listed form, and ``reported_hospital``
+    as stored.
+
+    A name that is listed exactly stays. Another one becomes the only listed name that
+    agrees with it but for case and outer spaces; if none or several agree, it stays too.
+    Repairing the result again changes nothing.
+    """
+    spellings = (
+        t.hospitals.where(F.col("hospital").isNotNull())
+        .groupBy(_spelling("hospital").alias("spelling"))
+        .agg(F.collect_set("hospital").alias("listed"))
+    )
+    # Facts are matched by the different texts they hold; NULL has none to match.
+    reported = t.clinic_stats.select("hospital").where(F.col("hospital").isNotNull()).distinct()
+    only = F.when(~F.array_contains("listed", F.col("hospital")) & (F.size("listed") == 1), F.col("listed")[0])
+    repairs = (
+        reported.withColumn("spelling", _spelling("hospital"))
+        .join(F.broadcast(spellings) if t.is_small("hospitals") else spellings, "spelling")
+        .select(F.col("hospital").alias("reported_hospital"), only.alias("repaired"))
+        .where(F.col("repaired").isNotNull())
+    )
+    rows = t.clinic_stats.select(*FACT_COLUMNS).withColumn("reported_hospital", F.col("hospital"))
+    found = rows.join(repairs, "reported_hospital", "left")
+    names = {"hospital": F.coalesce("repaired", "hospital")}
+    return found.withColumns(names).select(*FACT_COLUMNS, "reported_hospital")

@@ -5,9 +5,11 @@ from __future__ import annotations
 import dataclasses
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from caresight.model import FACT_COLUMNS
+from caresight.model import CLINIC_STATS, FACT_COLUMNS
+from caresight.operators import batches
 from caresight.operators.batches import applied_batches
 from caresight.plans import incremental, mortality, quality, summaries
 from conftest import EDGE_FACTS, make_tables
@@ -128,3 +130,56 @@ def test_quarantine_with_shuffled_joins_spreads_null_keys(spark, scratch):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         for name, value in earlier.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def _delivered(t, spark, rows):
+    return dataclasses.replace(t, clinic_stats=spark.createDataFrame(rows, CLINIC_STATS))
+
+
+def test_resent_months_replace_what_was_stored(spark, scratch):
+    t = _tables(spark)
+    store = os.path.join(scratch, "restated")
+    # Made-up first delivery: February has higher figures, and a pair that is taken back.
+    wrong = [(*r[:4], *(v and v + 50 for v in r[4:])) if r[0] == "2023-02" else r for r in FACTS]
+    wrong += [("2023-02", 1, 4, "Hospital E", 9, 9, 9, 9), ("2023-02", 1, 4, "Hospital B", None, None, None, None)]
+    first = incremental.restate_hospital_diagnosis_summary(_delivered(t, spark, wrong), store)
+    assert_same_rows(spark_rows(first), spark_rows(summaries.hospital_diagnosis_summary(_delivered(t, spark, wrong))))
+    expected = spark_rows(summaries.hospital_diagnosis_summary(t))
+    february = _delivered(t, spark, [r for r in FACTS if r[0] == "2023-02"])
+    for _ in range(2):
+        assert_same_rows(spark_rows(incremental.restate_hospital_diagnosis_summary(february, store)), expected)
+    stored = spark.read.schema(CLINIC_STATS).parquet(os.path.join(store, "facts", "data"))
+    assert_same_rows(spark_rows(stored.select(*FACT_COLUMNS)), FACTS)
+
+
+def test_a_month_whose_rows_all_drop_out_leaves_the_summary(spark, scratch):
+    t = _tables(spark)
+    store = os.path.join(scratch, "restated")
+    incremental.restate_hospital_diagnosis_summary(t, store)
+    unlisted = [("2023-01", 1, 1, "Unknown", 5, 5, 5, 5), (None, 1, 2, "Unknown", 5, 5, 5, 5)]
+    left = incremental.restate_hospital_diagnosis_summary(_delivered(t, spark, unlisted), store)
+    february = _delivered(t, spark, [r for r in FACTS if r[0] == "2023-02"])
+    assert_same_rows(spark_rows(left), spark_rows(summaries.hospital_diagnosis_summary(february)))
+
+
+def test_a_stopped_restatement_is_made_good_by_the_next_try(spark, scratch, monkeypatch):
+    t = _tables(spark)
+    store = os.path.join(scratch, "restated")
+    wrong = [(*r[:2], 4, *r[3:]) if r[0] == "2023-01" else r for r in FACTS]
+    before = spark_rows(incremental.restate_hospital_diagnosis_summary(_delivered(t, spark, wrong), store))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    january = _delivered(t, spark, [r for r in FACTS if r[0] == "2023-01"])
+    with monkeypatch.context() as patched:
+        patched.setattr(batches, "_record", stop)
+        with pytest.raises(KeyboardInterrupt):
+            batches.restate_deltas(
+                incremental.hospital_diagnosis_deltas(january), os.path.join(store, "hospital_diagnosis"), "period",
+                ["hospital", "diagnosis"], incremental._SUMMARY, january.clinic_stats,
+            )
+    nothing = _delivered(t, spark, [])
+    assert_same_rows(spark_rows(incremental.restate_hospital_diagnosis_summary(nothing, store)), before)
+    after = incremental.restate_hospital_diagnosis_summary(january, store)
+    assert_same_rows(spark_rows(after), spark_rows(summaries.hospital_diagnosis_summary(t)))
