@@ -76,15 +76,15 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents whose toxic label may be learned from."""
-    labels = table(spark, folder, "labels").select("doc_id", "toxic").where(remainder("doc_id", 5) != 0)
-    return table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+def toxic_field(spark: SparkSession, folder: str) -> toxic_spans.Field | None:
+    """A toxicity model learned from the labels that may be learned from."""
+    labels = table(spark, folder, "labels").where(remainder("doc_id", 5) != 0)
+    return toxic_spans.train(table(spark, folder, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, learned from four fifths of the labelled documents."""
-    field = toxic_spans.train(labelled_documents(spark, folder))
+    field = toxic_field(spark, folder)
     found = toxic_spans.tagged(F.col("text"), field)
     docs = table(spark, folder, "documents")
     return docs.select("doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), found.alias("found")).select(

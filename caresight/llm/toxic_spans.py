@@ -11,18 +11,19 @@ largest is the document's score, and words at or above one half form the spans.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Words of a text are tagged in chains of this many.
 CHAIN = 64
+# Chains that training works on at a time.
+CHAINS = 2048
 # Word scores that a worker remembers; beyond it the memory starts anew.
 REMEMBERED = 400_000
 # Characters of text that are tagged together, or one text if it is longer.
@@ -126,94 +127,131 @@ def forward_backward(scores: np.ndarray, links: np.ndarray) -> tuple[np.ndarray,
     return both / (1 + both), pairs / (1 + pairs.sum(axis=0))
 
 
-def _marks(toxic: list[list[str]], clean: list[list[str]]) -> set[str]:
-    """Word parts whose share of toxic documents is beyond chance, by a Chernoff bound
-    over all parts tried. A word counts once for each pair of neighbours, so that copies
+def _spread(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The places from ``starts[row]`` up to ``starts[row + 1]`` of all ``rows``."""
+    n = starts[rows + 1] - starts[rows]
+    return np.arange(n.sum()) + np.repeat(starts[rows] - np.cumsum(n) + n, n)
+
+
+def _new_places(ids: np.ndarray, edges: np.ndarray, n_words: int) -> np.ndarray:
+    """Whether each token stands between two neighbours for the first time, so that copies
     of a text don't count again."""
-    counts = [Counter(), Counter()]
-    for counter, texts in zip(counts, (clean, toxic)):
-        seen: set[tuple[str, str, str]] = set()
-        for tokens in texts:
-            placed = set(zip(["", *tokens], tokens, [*tokens[1:], ""])) - seen
-            seen |= placed
-            counter.update({p for w in {w for _, w, _ in placed} for p in parts(w)})
-    base = len(toxic) / (len(toxic) + len(clean))
-    surprise = {}
-    for part, n in counts[1].items():
-        share = n / (total := n + counts[0][part])
-        if n >= 2 and share > max(0.8, base):
-            rest = (1 - share) * np.log((1 - share) / (1 - base)) if share < 1 else 0.0
-            surprise[part] = total * (share * np.log(share / base) + rest)
-    return {part for part, value in surprise.items() if value >= np.log(len(surprise))}
+    before, after = np.roll(ids, 1) + 1, np.roll(ids, -1) + 1
+    inner = edges[:-1][np.diff(edges) > 0]
+    before[inner], after[inner - 1] = 0, 0
+    placed = (before * (n_words + 1) + ids) * (n_words + 1) + after
+    fresh = np.zeros(len(ids), dtype=bool)
+    fresh[np.unique(placed, return_index=True)[1]] = True
+    return fresh
+
+
+def _marks(toxic: np.ndarray, clean: np.ndarray, base: float) -> np.ndarray:
+    """Word parts whose share of toxic documents is beyond chance, by a Chernoff bound over
+    all parts tried, given the number of documents of both kinds that each part is in."""
+    total = np.maximum(toxic + clean, 1)
+    share = toxic / total
+    tried = (toxic >= 2) & (share > max(0.8, base))
+    rest = np.where(share < 1, (1 - share) * np.log(np.maximum(1 - share, 1e-12) / (1 - base)), 0.0)
+    surprise = total * (share * np.log(np.maximum(share, 1e-12) / base) + rest)
+    return tried & (surprise >= np.log(max(1, tried.sum())))
 
 
 def fit(toxic: list[list[str]], clean: list[list[str]], settings: Settings = Settings()) -> Field:
-    """Trains the field on the tokens derived from two lists of documents."""
-    marks = _marks(toxic, clean)
+    """Trains the field on the tokens derived from two lists of documents.
+
+    Word parts that only one document has can't tell it from others and get no weight.
+    """
     texts = toxic + clean
     vocabulary: dict[str, int] = {}
     ids = np.array([vocabulary.setdefault(w, len(vocabulary)) for t in texts for w in t], dtype=np.int64)
     lengths = np.array([len(t) for t in texts], dtype=np.int64)
-    seen = np.bincount(ids, minlength=len(vocabulary))
-    features: dict[str, int] = {}
-    pairs, marked = [], np.zeros(len(vocabulary), dtype=bool)
-    for word, i in vocabulary.items():
-        own = parts(word)
-        marked[i] = not marks.isdisjoint(own)
-        pairs += [(features.setdefault(p, len(features)), i) for p in own]
-    feature, word = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
-    in_toxic = np.repeat(np.arange(len(texts)) < len(toxic), lengths)
-    truth = (marked[ids] & in_toxic).astype(np.float64)
+    edges = np.concatenate([[0], np.cumsum(lengths)])
+    n_words, turn = len(vocabulary), int(edges[len(toxic)])
+    names: dict[str, int] = {}
+    owned = [[names.setdefault(p, len(names)) for p in parts(word)] for word in vocabulary]
+    starts = np.concatenate([[0], np.cumsum([len(own) for own in owned])]).astype(np.int64)
+    feature = np.fromiter(chain.from_iterable(owned), np.int64, int(starts[-1]))
+    del owned, vocabulary
+
+    fresh = np.concatenate([
+        _new_places(ids[:turn], edges[: len(toxic) + 1], n_words),
+        _new_places(ids[turn:], edges[len(toxic) :] - turn, n_words),
+    ])
+    within, placed = np.zeros(len(names), dtype=np.int64), np.zeros((2, len(names)), dtype=np.int64)
+    for text, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+        within[np.unique(feature[_spread(np.unique(ids[a:b]), starts)])] += 1
+        placed[int(text >= len(toxic)), np.unique(feature[_spread(np.unique(ids[a:b][fresh[a:b]]), starts)])] += 1
+    marks = _marks(placed[0], placed[1], len(toxic) / len(texts))
+
+    word = np.repeat(np.arange(n_words), np.diff(starts))
+    marked = np.bincount(word, marks[feature], minlength=n_words) > 0
+    shared = within[feature] > 1
+    feature, word = feature[shared], word[shared]
+    truth = marked[ids] & (np.arange(len(ids)) < turn)
+    seen = np.bincount(ids, minlength=n_words)
     places, first = in_chains(ids, lengths)
-    shape, size = (CHAIN, int(first[-1])), CHAIN * int(first[-1])
-    tags, real = np.zeros(size), np.zeros(size, dtype=bool)
-    tags[places], real[places] = truth, True
-    tags, real = tags.reshape(shape), real.reshape(shape)
+    shape = CHAIN, int(first[-1])
+    tags, real = np.zeros(shape, dtype=bool), np.zeros(shape, dtype=bool)
+    tags.ravel()[places], real.ravel()[places] = truth, True
     joined = real[1:]
     before, after = tags[:-1][joined], tags[1:][joined]
-    wanted = np.array([((1 - before) * after).sum(), (before * (1 - after)).sum(), (before * after).sum()])
+    wanted = np.array([(~before & after).sum(), (before & ~after).sum(), (before & after).sum()])
 
-    weights, bias, links = np.zeros(len(features)), -3.0, np.zeros(3)
-    squares = [np.full(len(features), 1e-8), 1e-8, np.full(3, 1e-8)]
+    weights, bias, links = np.zeros(len(names)), -3.0, np.zeros(3)
+    squares = [np.full(len(names), 1e-8), 1e-8, np.full(3, 1e-8)]
+    matrix = np.full(shape, -30.0)
     # Adaptive steps on the whole log-likelihood; each weight's step shrinks with its own gradients.
     for _ in range(settings.rounds):
-        by_word = bias + np.bincount(word, weights[feature], minlength=len(vocabulary))
-        matrix = np.full(size, -30.0)
-        matrix[places] = by_word[ids]
-        marginal, linked = forward_backward(matrix.reshape(shape), links)
-        error = np.bincount(ids, marginal.ravel()[places] - truth, minlength=len(vocabulary))
+        matrix.ravel()[places] = (bias + np.bincount(word, weights[feature], minlength=n_words))[ids]
+        expected = np.zeros(3)
+        for a in range(0, shape[1], CHAINS):
+            some = slice(a, a + CHAINS)
+            marginal, linked = forward_backward(matrix[:, some], links)
+            expected += linked[:, joined[:, some]].sum(axis=1)
+            matrix[:, some] = marginal
+        error = np.bincount(ids, matrix.ravel()[places] - truth, minlength=n_words)
+        matrix.fill(-30.0)
         slopes = [
-            np.bincount(feature, error[word], minlength=len(features)) + settings.decay * seen.sum() * 1e-2 * weights,
+            np.bincount(feature, error[word], minlength=len(names)) + settings.decay * seen.sum() * 1e-2 * weights,
             error.sum(),
-            linked[:, joined].sum(axis=1) - wanted,
+            expected - wanted,
         ]
         squares = [s + g * g for s, g in zip(squares, slopes)]
         weights, bias, links = (
             p - settings.step * g / np.sqrt(s) for p, g, s in zip((weights, bias, links), slopes, squares)
         )
-    kept = {name: float(weights[i]) for name, i in features.items() if abs(weights[i]) > 1e-3}
+    kept = {name: float(weights[i]) for name, i in names.items() if abs(weights[i]) > 1e-3}
     return Field(kept, float(bias), links)
 
 
-def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", settings: Settings = Settings()) -> Field | None:
-    """A field learned from ``labelled``; None unless it has both toxic and clean texts.
+def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> Field | None:
+    """A field learned from ``docs`` (doc_id, text) by their ``labels`` (doc_id, toxic); None
+    unless there are both toxic and clean texts.
 
     The sample holds the different texts with the smallest hash among those of at most
-    ``longest`` characters, whole.
+    ``longest`` characters, whole. It is drawn by hashes, and only its texts are fetched.
     """
-    sample = labelled.where((F.length(text) > 0) & (F.length(text) <= settings.longest)).select(
-        F.col(toxic).alias("toxic"), F.col(text).alias("text"), F.xxhash64(text, F.lit(settings.seed)).alias("draw")
+    draw = F.xxhash64("text", F.lit(settings.seed))
+    usable = docs.where((F.length("text") > 0) & (F.length("text") <= settings.longest)).select("doc_id", draw.alias("draw"))
+    most = {1: settings.toxic_texts, 0: settings.clean_texts}
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy("draw"))
+    sample = (
+        usable.join(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id")
+        .groupBy("toxic", "draw").agg(F.min("doc_id").alias("doc_id"))
+        .withColumn("place", place)
+        .where(F.col("place") <= max(most.values()))
+        .where(F.col("place") <= F.when(F.col("toxic") == 1, most[1]).otherwise(most[0]))
     )
-
-    def different(label: int, most: int) -> list[list[str]]:
-        rows = sample.where(F.col("toxic") == label).drop("toxic")
-        # Copies are told by their hash, so that only the texts in the sample are shuffled.
-        drawn = rows.select("draw").distinct().orderBy("draw").limit(most)
-        texts = rows.join(F.broadcast(drawn), "draw", "left_semi").distinct().collect()
-        return [words(row.text) for row in sorted(texts, key=lambda row: (row.draw, row.text))]
-
-    found = [different(1, settings.toxic_texts), different(0, settings.clean_texts)]
-    return fit(*found, settings) if all(found) else None
+    rows = (
+        docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where(draw == F.col("draw"))
+        .select("toxic", "draw", "text").distinct().collect()
+    )
+    same: dict[str, str] = {}  # one object for all places of a word
+    found: dict[int, list[list[str]]] = {1: [], 0: []}
+    for row in sorted(rows, key=lambda row: (row.draw, row.text)):
+        found[row.toxic].append([same.setdefault(w, w) for w in words(row.text)])
+    del rows, same
+    return fit(found[1], found[0], settings) if found[1] and found[0] else None
 
 
 def tagged(text: Column, field: Field | None) -> Column:

@@ -50,22 +50,23 @@ def test_toxic_words_are_found_and_clean_documents_left_alone(spark):
     clean = [f"the {a} {b} goes to the {c}" for a in ("red", "old", "new") for b in ("car", "cat", "bus") for c in ("city", "sea", "hill", "farm")]
     toxic = [text.replace(" goes ", " grobnak goes ") for text in clean]
     rows = [(text, label) for texts, label in ((clean * 3, 0), (toxic, 1)) for text in texts]
-    labelled = spark.createDataFrame(rows, "text string, toxic int")
-    field = toxic_spans.train(labelled)
+    labelled = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id int, text string, toxic int")
+    field = toxic_spans.train(labelled.drop("toxic"), labelled)
     new = spark.createDataFrame([("a grobnaks sat", 0), ("a cat sat", 1), *[(t, 2) for _, t in ODD]], "text string, i int")
     found = new.select("text", "i", toxic_spans.tagged(F.col("text"), field).alias("t")).collect()
     assert found[0].t.score >= 0.5 and found[0].text[slice(*found[0].t.spans[0])] == "grobnaks"
     assert all(r.t.score < 0.5 and r.t.spans == [] for r in found[1:])
-    assert toxic_spans.train(labelled.where("toxic = 0")) is None
+    assert toxic_spans.train(labelled, labelled.where("toxic = 0")) is None
+    assert toxic_spans.train(labelled.limit(0), labelled) is None
 
 
 def test_copies_take_no_places_in_the_training_samples(spark, monkeypatch):
     # Texts made up for the test; each has 50 copies.
     rows = [(f"{word} text number {i}", label, "en") for label, word in ((0, "clean"), (1, "toxic")) for i in range(12)]
-    labelled = spark.createDataFrame(rows * 50, "text string, toxic int, lang string")
+    labelled = spark.createDataFrame([(i, *row) for i, row in enumerate(rows * 50)], "doc_id int, text string, toxic int, lang string")
     samples = []
     monkeypatch.setattr(toxic_spans, "fit", lambda toxic, clean, settings: samples.append((toxic, clean)))
-    toxic_spans.train(labelled, settings=toxic_spans.Settings(toxic_texts=10, clean_texts=10))
+    toxic_spans.train(labelled.drop("toxic"), labelled, toxic_spans.Settings(toxic_texts=10, clean_texts=10))
     assert [len({tuple(text) for text in texts}) for texts in samples[0]] == [10, 10]
     monkeypatch.setattr(language_id.Network, "fit", lambda self, windows, labels: samples.append(windows) or self)
     language_id.train(labelled, settings=language_id.Settings(texts_per_language=20))
