@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from caresight.llm import bpe, jaccard_join, language_id, mixing, toxic_spans
 from caresight.llm.common import table, unused_name
-from caresight.llm.queries import labelled_documents, n_words
+from caresight.llm.queries import n_words, toxic_field
 from caresight.workspace import fresh_folder
 
 
@@ -31,7 +31,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that have a word more likely toxic than not."""
-    field = toxic_spans.train(labelled_documents(spark, folder))
+    field = toxic_field(spark, folder)
     return docs.where(toxic_spans.tagged(F.col("text"), field)["score"] < 0.5)
 
 
