@@ -2,8 +2,9 @@
 
 Each report is written to ``<output>/<report>`` and recorded in
 ``<output>/manifest`` with its row count once its folder is complete. A rerun
-after a stop skips the reports recorded for the same input and patterns and
-rewrites any other folder from scratch, so every folder ends up holding exactly its report's rows.
+after a stop skips the reports recorded for the same input files and patterns. It
+strikes any other report from the manifest before it rewrites the folder from scratch,
+so every recorded folder holds exactly its report's rows.
 
 Usage::
 
@@ -22,11 +23,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from caresight.model import Tables
+from caresight.model import SCHEMAS, Tables
 from caresight.plans import cohorts, listings, mortality, rankings, statistics, summaries
 from caresight.sources import load_tables
+from caresight.sources.tables import table_path
 
 MANIFEST = StructType(
     [
@@ -71,30 +74,44 @@ REPORTS: dict[str, Builder] = {
 }
 
 
-def _recorded(spark: SparkSession, output: str) -> set[tuple[str, str]]:
+def _recorded(spark: SparkSession, output: str) -> dict[str, str | None]:
+    """What each report in the manifest was made from; None if it was struck."""
     try:
         manifest = spark.read.schema(MANIFEST).parquet(os.path.join(output, "manifest"))
     except AnalysisException:
-        return set()
-    return {(row.report, row.made_from) for row in manifest.collect()}
+        return {}
+    return {row.report: row.made_from for row in manifest.collect()}
 
 
-def _made_from(name: str, input_folder: str, fmt: str, patterns: tuple[str, str]) -> str:
-    """What a report's rows depend on: the tables and, for two reports, a pattern."""
+def _files_seen(spark: SparkSession, input_folder: str, fmt: str) -> str:
+    """A digest of the names, sizes and times of the tables' files; their content isn't read."""
+    paths = [table_path(input_folder, name, fmt) for name in SCHEMAS]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    seen = files.select(F.xxhash64("path", "length", "modificationTime").alias("seen"))
+    return str(tuple(seen.agg(F.count("*"), F.bit_xor("seen")).first()))
+
+
+def _made_from(name: str, input_folder: str, fmt: str, patterns: tuple[str, str], files: str) -> str:
+    """What a report's rows depend on: the tables' files and, for two reports, a pattern."""
     used = {"hospital_profile": patterns[0], "hospital_region": patterns[1]}
-    return json.dumps([input_folder, fmt, used.get(name)])
+    return json.dumps([input_folder, fmt, used.get(name), files])
+
+
+def _note(spark: SparkSession, output: str, name: str, n_rows: int | None, made_from: str | None) -> None:
+    spark.createDataFrame([(n_rows, made_from)], "n_rows long, made_from string").coalesce(1).write.mode("overwrite").parquet(
+        os.path.join(output, "manifest", f"report={name}")
+    )
 
 
 def _run_one(
-    spark: SparkSession, t: Tables, output: str, name: str, patterns: tuple[str, str], made_from: str
+    spark: SparkSession, t: Tables, output: str, name: str, patterns: tuple[str, str], made_from: str, again: bool = False
 ) -> None:
     report = REPORTS[name](t, *patterns)
     folder = os.path.join(output, name)
+    if again:  # a stop from here on must not leave an entry for other rows
+        _note(spark, output, name, None, None)
     report.write.mode("overwrite").parquet(folder)
-    n_rows = spark.read.parquet(folder).count()
-    spark.createDataFrame([(n_rows, made_from)], "n_rows long, made_from string").coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(output, "manifest", f"report={name}")
-    )
+    _note(spark, output, name, spark.read.parquet(folder).count(), made_from)
 
 
 def run_report_batch(
@@ -114,11 +131,15 @@ def run_report_batch(
     t = load_tables(spark, input_folder, fmt)
     t.is_small("regions")  # settle the broadcast checks once, before the threads
     patterns = (profile_pattern, region_pattern)
-    sources = {name: _made_from(name, input_folder, fmt, patterns) for name in REPORTS}
+    files = _files_seen(spark, input_folder, fmt)
+    sources = {name: _made_from(name, input_folder, fmt, patterns, files) for name in REPORTS}
     recorded = _recorded(spark, output)
-    pending = [name for name in REPORTS if (name, sources[name]) not in recorded]
+    pending = [name for name in REPORTS if recorded.get(name) != sources[name]]
     with ThreadPoolExecutor(max_workers=max(1, parallel_reports)) as pool:
-        for done in [pool.submit(_run_one, spark, t, output, name, patterns, sources[name]) for name in pending]:
+        runs = [
+            pool.submit(_run_one, spark, t, output, name, patterns, sources[name], name in recorded) for name in pending
+        ]
+        for done in runs:
             done.result()
     return spark.read.schema(MANIFEST).parquet(os.path.join(output, "manifest")).select(
         "report", "n_rows"

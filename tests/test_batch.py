@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from caresight import batch
+from caresight.model import SCHEMAS
 from caresight.plans import summaries
 from caresight.sources import load_tables
 
@@ -14,7 +17,7 @@ def test_report_batch_writes_all_reports_and_resumes(spark, sf001, scratch):
     t = load_tables(spark, sf001)
     # A stopped run: two reports finished and were recorded, one folder is partial.
     for name in ("region_totals", "table_counts"):
-        made_from = batch._made_from(name, sf001, "parquet", ("%", "%"))
+        made_from = batch._made_from(name, sf001, "parquet", ("%", "%"), batch._files_seen(spark, sf001, "parquet"))
         batch._run_one(spark, t, out, name, ("%", "%"), made_from)
     spark.createDataFrame([(1,)], "x int").write.parquet(os.path.join(out, "list_regions"))
     manifest = batch.run_report_batch(spark, sf001, out, "parquet", "hospital de s_o%", "centro hospitalar%")
@@ -37,7 +40,6 @@ def test_command_line_entry_point(spark, sf001, scratch):
 
 
 def test_report_batch_reads_csv_tables_like_parquet(spark, sf001, scratch):
-    from caresight.model import SCHEMAS
     from caresight.sources import write_report
 
     t = load_tables(spark, sf001)
@@ -59,3 +61,28 @@ def test_a_rerun_with_another_pattern_rebuilds_that_report(spark, sf001, scratch
     again = {r.report: r.n_rows for r in batch.run_report_batch(spark, sf001, out, "parquet", "%", "%").collect()}
     every = summaries.hospital_profile(load_tables(spark, sf001), "%").count()
     assert again["hospital_profile"] == every == spark.read.parquet(os.path.join(out, "hospital_profile")).count()
+
+
+def test_a_stop_while_a_report_is_replaced_is_made_good(spark, edge, scratch, monkeypatch):
+    folder, out = os.path.join(scratch, "tables"), os.path.join(scratch, "reports")
+    for name in SCHEMAS:
+        edge.table(name).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    few = {name: batch.REPORTS[name] for name in ("list_regions", "hospital_profile")}
+    monkeypatch.setattr(batch, "REPORTS", few)
+    first = batch.run_report_batch(spark, folder, out, "parquet", "%", "%").collect()
+
+    def stop(spark, output, name, n_rows, made_from, note=batch._note):
+        if n_rows is not None:
+            raise InterruptedError(name)
+        note(spark, output, name, n_rows, made_from)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(batch, "_note", stop)
+        with pytest.raises(InterruptedError):
+            batch.run_report_batch(spark, folder, out, "parquet", "Hospital A", "%")
+    again = batch.run_report_batch(spark, folder, out, "parquet", "%", "%").collect()
+    assert sorted(again) == sorted(first)
+    assert spark.read.parquet(os.path.join(out, "hospital_profile")).count() == dict(first)["hospital_profile"]
+    # The same folder with other files in it is another input.
+    edge.regions.limit(1).write.mode("overwrite").parquet(os.path.join(folder, "regions.parquet"))
+    assert dict(batch.run_report_batch(spark, folder, out, "parquet", "%", "%").collect())["list_regions"] == 1
