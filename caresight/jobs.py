@@ -20,6 +20,7 @@ from caresight.plans import (
     forecasts,
     listings,
     mortality,
+    networks,
     patients,
     quality,
     rankings,
@@ -449,3 +450,11 @@ def readmission_curves(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_region_admissions(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts.forecast_region_admissions(tables(spark, folder))
+
+
+def hospital_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return networks.hospital_level_shifts(tables(spark, folder))
+
+
+def hospital_patient_networks(spark: SparkSession, folder: str) -> DataFrame:
+    return networks.hospital_patient_networks(tables(spark, folder))
