@@ -10,6 +10,7 @@ largest is the document's score, and words at or above one half form the spans.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -224,34 +225,46 @@ def fit(toxic: list[list[str]], clean: list[list[str]], settings: Settings = Set
     return Field(kept, float(bias), links)
 
 
-def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> Field | None:
-    """A field learned from ``docs`` (doc_id, text) by their ``labels`` (doc_id, toxic); None
-    unless there are both toxic and clean texts.
+def sampled(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """The texts to learn from (toxic, draw, text): of each label, the different ones with the
+    smallest hash among those of at most ``longest`` characters, whole.
 
-    The sample holds the different texts with the smallest hash among those of at most
-    ``longest`` characters, whole. It is drawn by hashes, and only its texts are fetched.
+    They are drawn by hashes, so that no other text is moved.
     """
     draw = F.xxhash64("text", F.lit(settings.seed))
     usable = docs.where((F.length("text") > 0) & (F.length("text") <= settings.longest)).select("doc_id", draw.alias("draw"))
     most = {1: settings.toxic_texts, 0: settings.clean_texts}
     place = F.row_number().over(Window.partitionBy("toxic").orderBy("draw"))
-    sample = (
+    drawn = (
         usable.join(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id")
         .groupBy("toxic", "draw").agg(F.min("doc_id").alias("doc_id"))
         .withColumn("place", place)
         .where(F.col("place") <= max(most.values()))
         .where(F.col("place") <= F.when(F.col("toxic") == 1, most[1]).otherwise(most[0]))
     )
-    rows = (
-        docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where(draw == F.col("draw"))
-        .select("toxic", "draw", "text").distinct().collect()
-    )
-    same: dict[str, str] = {}  # one object for all places of a word
-    found: dict[int, list[list[str]]] = {1: [], 0: []}
-    for row in sorted(rows, key=lambda row: (row.draw, row.text)):
-        found[row.toxic].append([same.setdefault(w, w) for w in words(row.text)])
-    del rows, same
-    return fit(found[1], found[0], settings) if found[1] and found[0] else None
+    found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").where(draw == F.col("draw"))
+    return found.select("toxic", "draw", "text").distinct()
+
+
+def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> Field | None:
+    """A field learned from ``docs`` (doc_id, text) by their ``labels`` (doc_id, toxic); None
+    unless there are both toxic and clean texts.
+
+    One task fits it on the bounded sample, so the driver holds no texts, only the field.
+    """
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        same: dict[str, str] = {}  # one object for all places of a word
+        rows = sorted((row for batch in batches for row in batch.itertuples(index=False)), key=lambda r: (r.draw, r.text))
+        toxic, clean = (
+            [[same.setdefault(w, w) for w in words(row.text)] for row in rows if row.toxic == label] for label in (1, 0)
+        )
+        del rows, same
+        if toxic and clean:
+            yield pd.DataFrame({"field": [pickle.dumps(fit(toxic, clean, settings))]})
+
+    found = sampled(docs, labels, settings).repartition(1).mapInPandas(learn, "field binary").collect()
+    return pickle.loads(found[0].field) if found else None
 
 
 def tagged(text: Column, field: Field | None) -> Column:

@@ -65,12 +65,12 @@ def test_copies_take_no_places_in_the_training_samples(spark, monkeypatch):
     rows = [(f"{word} text number {i}", label, "en") for label, word in ((0, "clean"), (1, "toxic")) for i in range(12)]
     labelled = spark.createDataFrame([(i, *row) for i, row in enumerate(rows * 50)], "doc_id int, text string, toxic int, lang string")
     samples = []
-    monkeypatch.setattr(toxic_spans, "fit", lambda toxic, clean, settings: samples.append((toxic, clean)))
-    toxic_spans.train(labelled.drop("toxic"), labelled, toxic_spans.Settings(toxic_texts=10, clean_texts=10))
-    assert [len({tuple(text) for text in texts}) for texts in samples[0]] == [10, 10]
+    settings = toxic_spans.Settings(toxic_texts=10, clean_texts=10)
+    drawn = toxic_spans.sampled(labelled.drop("toxic"), labelled, settings).collect()
+    assert [len({r.text for r in drawn if r.toxic == label}) for label in (0, 1)] == [10, 10] and len(drawn) == 20
     monkeypatch.setattr(language_id.Network, "fit", lambda self, windows, labels: samples.append(windows) or self)
     language_id.train(labelled, settings=language_id.Settings(texts_per_language=20))
-    assert len(samples[1]) == len(np.unique(samples[1], axis=0)) == 20
+    assert len(samples[0]) == len(np.unique(samples[0], axis=0)) == 20
 
 
 def test_marginals_match_an_enumeration_of_all_taggings():
