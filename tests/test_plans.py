@@ -35,13 +35,27 @@ def tables(spark, sf001):
     return load_tables(spark, sf001)
 
 
-@pytest.mark.parametrize("name", PLAIN_JOBS)
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
+# These two work in Python on what the facts were summed up to: a series or a link per hospital.
+SUMMED_FIRST = ["hospital_level_shifts", "hospital_patient_networks"]
+
+
+@pytest.mark.parametrize("name", [name for name in PLAIN_JOBS if name not in SUMMED_FIRST])
 def test_no_python_udf_in_any_plan(spark, sf001, name):
     text = plan_text(getattr(jobs, name)(spark, sf001))
-    for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+    for python_node in PYTHON_NODES:
         assert python_node not in text, name
 
 
+@pytest.mark.parametrize("name", SUMMED_FIRST)
+def test_python_sees_no_facts(spark, sf001, name):
+    tree = plan_text(getattr(jobs, name)(spark, sf001)).split("\n\n")[0].splitlines()
+    places = [i for i, line in enumerate(tree) if any(node in line for node in PYTHON_NODES)]
+    scan = next(i for i, line in enumerate(tree) if "Scan" in line)
+    assert len(places) == 1 and places[0] < scan
+    assert any("HashAggregate" in line for line in tree[places[0] : scan])
+
+
 def test_fact_scan_reads_only_needed_columns(tables):
     text = plan_text(summaries.region_totals(tables))
     fact_scans = [line for line in text.splitlines() if "ReadSchema" in line and "admissions" in line]
