@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from caresight.functions import int_div
 from caresight.model import Tables
 from caresight.operators import missing_pairs
-from caresight.plans.common import asc, facts, join_diagnoses, join_hospitals, join_patients, total
+from caresight.plans.common import (
+    asc,
+    described,
+    descriptions,
+    facts,
+    join_diagnoses,
+    join_hospitals,
+    join_patients,
+    total,
+)
 
 
 def outpatient_admission_ratio(t: Tables) -> DataFrame:
@@ -35,17 +44,20 @@ def outpatient_dominant_cohorts(t: Tables) -> DataFrame:
     carrying admissions above 0.
 
     Patients are joined first: the facts hardly shrink by patient, so aggregating
-    them by patient beforehand would only add a shuffle.
+    them by patient beforehand would only add a shuffle. Descriptions, which can be long,
+    are added to the groups that are left.
     """
     columns = ("patient_id", "diagnosis_id", "hospital", "admissions")
-    rows = join_hospitals(join_diagnoses(join_patients(facts(t, *columns), t), t), t)
+    rows = join_hospitals(join_patients(facts(t, *columns), t).join(described(t), "diagnosis_id"), t)
     return (
-        rows.groupBy("age_band", "diagnosis", "hospital")
+        rows.groupBy("age_band", "description_id", "hospital")
         .agg(
             F.count_distinct("patient_id").alias("n_patients"),
             F.count_if(F.col("admissions") > 0).alias("admission_rows"),
         )
         .where(F.col("n_patients") > F.col("admission_rows"))
+        .join(descriptions(t), "description_id")
+        .select("age_band", "diagnosis", "hospital", "n_patients", "admission_rows")
     )
 
 
