@@ -21,16 +21,18 @@ from caresight.plans import (
     listings,
     mortality,
     networks,
+    outbreaks,
     patients,
     quality,
     rankings,
     statistics,
     summaries,
     trends,
+    wards,
 )
 from caresight.plans import incremental
 from caresight.plans import sql as sql_plans
-from caresight.sources import load_tables, read_report, write_report as write_to
+from caresight.sources import load_tables, read_report, read_table, table_path, write_report as write_to
 from caresight.workspace import fresh_folder
 
 # Patterns used when a caller gives none: the hospital-page examples of the
@@ -458,3 +460,16 @@ def hospital_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
 
 def hospital_patient_networks(spark: SparkSession, folder: str) -> DataFrame:
     return networks.hospital_patient_networks(tables(spark, folder))
+
+
+def diagnosis_outbreak_signals(spark: SparkSession, folder: str) -> DataFrame:
+    return outbreaks.diagnosis_outbreak_signals(tables(spark, folder))
+
+
+def predict_patient_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasts.predict_patient_admissions(tables(spark, folder))
+
+
+def nowcast_region_admissions(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    reports, hospitals = (read_table(spark, table_path(folder, n, fmt), n, fmt) for n in ("ward_reports", "hospitals"))
+    return wards.nowcast_region_admissions(reports, hospitals)

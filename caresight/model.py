@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
@@ -40,6 +40,17 @@ CLINIC_STATS = _schema(
     ("deaths", LongType()),
 )
 
+# Preliminary daily counts of single wards; ``received_at`` is in UTC. This feed stands
+# apart from the six tables and is opened only by the jobs that need it.
+WARD_REPORTS = _schema(
+    ("report_id", LongType()),
+    ("ward_id", LongType()),
+    ("hospital", StringType()),
+    ("day", StringType()),
+    ("admissions", LongType()),
+    ("received_at", TimestampNTZType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "regions": REGIONS,
     "hospitals": HOSPITALS,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StructType
 
-from caresight.model import SCHEMAS, Tables
+from caresight.model import SCHEMAS, WARD_REPORTS, Tables
 
 FORMATS = ("parquet", "csv")
 
@@ -73,7 +73,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     """Read one table under its declared schema, failing on any mismatch."""
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}, not {fmt!r}")
-    schema = SCHEMAS[name]
+    schema = WARD_REPORTS if name == "ward_reports" else SCHEMAS[name]
     if fmt == "parquet":
         # Parquet would fill a requested column that the files lack with NULLs,
         # so the schema stored in the footers is checked against the declared

@@ -16,12 +16,15 @@ from caresight.streaming.reports import (
     run_quarantine,
     run_region_totals,
 )
+from caresight.streaming.ward_feed import run_daily_admission_releases, run_silent_hospital_alerts
 
 __all__ = [
+    "run_daily_admission_releases",
     "run_deaths_by_period",
     "run_hospital_diagnosis_summary",
     "run_monthly_region_admissions",
     "run_peak_death_period",
     "run_quarantine",
     "run_region_totals",
+    "run_silent_hospital_alerts",
 ]

@@ -56,7 +56,8 @@ def _paths(store: str) -> tuple[str, str]:
     return os.path.join(store, "checkpoint"), os.path.join(store, "result")
 
 
-def _start(plan: StreamPlan, store: str, processing_time: str | None) -> StreamingQuery:
+def start_plan(plan: StreamPlan, store: str, processing_time: str | None) -> StreamingQuery:
+    """Starts ``plan``, for good or (without ``processing_time``) for what has arrived so far."""
     checkpoint, _ = _paths(store)
     writer = (
         plan.stream.writeStream.outputMode(plan.mode)
@@ -70,8 +71,9 @@ def _start(plan: StreamPlan, store: str, processing_time: str | None) -> Streami
     return writer.start()
 
 
-def _finish(plan: StreamPlan, store: str) -> DataFrame:
-    _start(plan, store, None).awaitTermination()
+def finish_plan(plan: StreamPlan, store: str) -> DataFrame:
+    """Runs ``plan`` over all that has arrived and reads its result."""
+    start_plan(plan, store, None).awaitTermination()
     return plan.read()
 
 
@@ -200,7 +202,7 @@ def start(
     Stopping the query and calling :func:`start` again with the same ``store``
     resumes from the checkpoint without losing or repeating rows.
     """
-    return _start(PLANS[report](t, landing, store, files_per_trigger), store, processing_time)
+    return start_plan(PLANS[report](t, landing, store, files_per_trigger), store, processing_time)
 
 
 def current(report: str, t: Tables, landing: str, store: str) -> DataFrame:
@@ -210,31 +212,31 @@ def current(report: str, t: Tables, landing: str, store: str) -> DataFrame:
 
 def run_region_totals(t: Tables, landing: str, store: str, files_per_trigger: int | None = None) -> DataFrame:
     """Regional totals of deaths, admissions, outpatient episodes and stay days."""
-    return _finish(region_totals_plan(t, landing, store, files_per_trigger), store)
+    return finish_plan(region_totals_plan(t, landing, store, files_per_trigger), store)
 
 
 def run_deaths_by_period(t: Tables, landing: str, store: str, files_per_trigger: int | None = None) -> DataFrame:
     """Deaths per period, fact hospital text and diagnosis description."""
-    return _finish(deaths_by_period_plan(t, landing, store, files_per_trigger), store)
+    return finish_plan(deaths_by_period_plan(t, landing, store, files_per_trigger), store)
 
 
 def run_hospital_diagnosis_summary(
     t: Tables, landing: str, store: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """The hospital and diagnosis summary: three sums and the largest stay days."""
-    return _finish(hospital_diagnosis_summary_plan(t, landing, store, files_per_trigger), store)
+    return finish_plan(hospital_diagnosis_summary_plan(t, landing, store, files_per_trigger), store)
 
 
 def run_monthly_region_admissions(
     t: Tables, landing: str, store: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Mean admissions per fact row for each period and hospital region value."""
-    return _finish(monthly_region_admissions_plan(t, landing, store, files_per_trigger), store)
+    return finish_plan(monthly_region_admissions_plan(t, landing, store, files_per_trigger), store)
 
 
 def run_peak_death_period(t: Tables, landing: str, store: str, files_per_trigger: int | None = None) -> DataFrame:
     """For each hospital, the month with the most deaths, revised by every batch."""
-    return _finish(peak_death_period_plan(t, landing, store, files_per_trigger), store)
+    return finish_plan(peak_death_period_plan(t, landing, store, files_per_trigger), store)
 
 
 def run_quarantine(
@@ -246,6 +248,6 @@ def run_quarantine(
     Each micro-batch writes its own folder in both tables, and a re-run batch
     replaces its folders, so every row lands exactly once.
     """
-    quarantined = _finish(quarantine_plan(t, landing, store, files_per_trigger), store)
+    quarantined = finish_plan(quarantine_plan(t, landing, store, files_per_trigger), store)
     clean = changelog.read_log(t.spark, os.path.join(store, "clean"), CLINIC_STATS)
     return clean.select(*FACT_COLUMNS), quarantined

@@ -10,7 +10,7 @@ import duckdb
 
 import caresight
 
-TABLES = ("regions", "hospitals", "diagnoses", "periods", "patients", "clinic_stats")
+TABLES = ("regions", "hospitals", "diagnoses", "periods", "patients", "clinic_stats", "ward_reports")
 PACKAGE = Path(caresight.__file__).parent
 
 
