@@ -1,22 +1,26 @@
 """Licence notices found through a positional index of their rarest words.
 
-Each notice template has a key phrase that must be present. The key phrase's rarest word
-over the documents is its anchor. Wherever a text has an anchor, the words around it are
-held against the template by relative position: the whole key phrase must stand there,
-and the share of template words in their places is the score. Licences that are granted in
-many wordings have only their name as key phrase; words that grant it and its version must
-stand nearby, at no fixed distance. Everything is a DataFrame
-expression on the text's own row: no join and no shuffle, however many notices there are.
+Each notice template has a key phrase that must be present. The index lists, for the two
+words of a key phrase that the fewest templates have, where they stand in it. A text's
+words are looked up in the index once; each hit says where a key phrase would have to begin.
+Where both words of a phrase agree on that place, the whole phrase is checked, and the share
+of the template's words in their places is the score. Licences that are granted in many
+wordings have only their name as key phrase; words that grant it and its version must
+stand nearby, at no fixed distance. Everything is a DataFrame expression on the text's own
+row: no join, no shuffle and one pass over the words, however many notices there are.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caresight.llm.common import unused_name
+
 # Separators: every ASCII character but digits and letters (texts are lower-cased first).
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -50,9 +54,27 @@ NOTICES = (
     named("lgpl-3", "gnu lesser general public license", "3"),
     named("agpl-3", "gnu affero general public license", "3"),
     named("mpl-2", "mozilla public license", "2"),
+    named("mpl-1", "mozilla public license", "1"),
+    named("epl-1", "eclipse public license", "1"),
+    named("epl-2", "eclipse public license", "2"),
+    named("boost-1", "boost software license", "1"),
+    named("artistic-2", "artistic license", "2"),
+    named("eupl-1", "european union public licence", "1"),
+    named("cddl-1", "common development and distribution license", "1"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use in source and binary forms"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted free of charge to any person"),
     Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies", "with or without fee is hereby granted provided that the above copyright notice"),
+    Notice("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable", "in no event will the authors be held liable"),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software released into the public domain"),
+    Notice("cc0", "cc0 1 0 universal", "cc0 1 0"),
+    Notice("cc-by", "licensed under cc by 4 0", "cc by 4 0"),
+    Notice("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
+    Notice("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
+    Notice("cc-by-nc-sa", "licensed under cc by nc sa 4 0", "cc by nc sa"),
+    Notice("cc-by-nc-nd", "licensed under cc by nc nd 4 0", "cc by nc nd"),
+    Notice("cc-by", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4 0"),
+    Notice("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license", "creative commons attribution sharealike"),
+    Notice("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", "creative commons attribution noncommercial"),
 )
 # Words before and after a licence's name among which its grant and its version are looked
 # for. One grant can name several licences, so that the last stands far from it.
@@ -65,21 +87,26 @@ def words(text: str) -> Column:
     return F.array_remove(F.split(lowered, SEPARATORS), "")
 
 
-def document_frequencies(docs: DataFrame, text: str, vocabulary: set[str]) -> dict[str, int]:
-    """In how many documents each word of a small vocabulary occurs."""
-    known = F.array(*(F.lit(w) for w in sorted(vocabulary)))
-    found = docs.select(F.explode(F.array_intersect(words(text), known)).alias("word"))
-    return dict(found.groupBy("word").count().collect())
+def rarest_words(notices: tuple[Notice, ...]) -> list[list[str]]:
+    """For each notice, the two words of its key phrase that the fewest templates have.
+
+    Only words that the phrase has once count, so that each place is found once.
+    """
+    spread = Counter(word for n in notices for word in set(n.text.split()))
+    keys = [n.key.split() for n in notices]
+    return [sorted({w for w in key if key.count(w) == 1}, key=lambda w: (spread[w], -len(w), w))[:2] for key in keys]
+
 
+def _in_places(listed: Column, hits: Column, phrase: list[str], rare: list[str]) -> Column:
+    """Where ``phrase`` stands in the words ``listed`` (from 0): where its ``rare`` words'
+    ``hits`` agree on its beginning, and all its words follow."""
 
-def _in_places(listed: Column, phrase: list[str], anchor: str) -> Column:
-    """Where ``phrase`` stands in the words ``listed`` (from 0), looked up by its anchor."""
-    offset = phrase.index(anchor)
+    def beginnings(word: str) -> Column:
+        return F.transform(F.filter(hits, lambda hit: hit["word"] == word), lambda hit: hit["at"] - phrase.index(word))
+
+    agreed = reduce(F.array_intersect, map(beginnings, rare))
     wanted = F.array(*(F.lit(w) for w in phrase))
-    spots = F.filter(
-        F.transform(listed, lambda word, i: F.when(word == anchor, i - offset)), lambda start: start >= 0
-    )
-    return F.filter(spots, lambda start: F.slice(listed, start + 1, len(phrase)) == wanted)
+    return F.filter(agreed, lambda start: (start >= 0) & (F.slice(listed, F.greatest(start, F.lit(0)) + 1, len(phrase)) == wanted))
 
 
 def _granted(listed: Column, name: str, version: str, place: Column) -> Column:
@@ -114,47 +141,50 @@ def scanned(docs: DataFrame, text: str = "text", notices: tuple[Notice, ...] = N
     else the best agreement, 0 without any). NULL and empty texts have none. Existing
     columns of these names are replaced.
     """
-    keys = [n.key.split() for n in notices]
-    counts = document_frequencies(docs, text, {w for key in keys for w in key})
-    # The rarest word that the key has once, so that each place is found once.
-    anchors = [min((w for w in key if key.count(w) == 1), key=lambda w: (counts.get(w, 0), w)) for key in keys]
+    keys, rarest = [n.key.split() for n in notices], rarest_words(notices)
     new = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
     kept = docs.drop(*new)
-    listed, none = F.col("_words"), F.array().cast("array<int>")
+    all_words, all_hits, all_places, all_scores = (unused_name(docs, n) for n in ("words", "hits", "places", "scores"))
+    listed = F.col(all_words)
     places, templates = [], []
-    for notice, key, anchor in zip(notices, keys, anchors):
+    for notice, key, rare in zip(notices, keys, rarest):
         template = notice.text.split()
         shift = next(i for i in range(len(template)) if template[i : i + len(key)] == key)
-        found = _in_places(listed, key, anchor)
+        found = _in_places(listed, F.col(all_hits), key, rare)
         if notice.version:
             found = F.filter(found, partial(_granted, listed, notice.key, notice.version))
-        found = F.when(F.array_contains(listed, anchor), found).otherwise(none)
         places.append(found)
         templates.append((template, shift))
-    rows = kept.withColumn("_words", words(text)).withColumn("_places", F.array(*places))
+    indexed = sorted({word for rare in rarest for word in rare})
+    marked = F.transform(listed, lambda word, i: F.when(word.isin(indexed), F.struct(word.alias("word"), i.alias("at"))))
+    rows = (
+        kept.withColumn(all_words, words(text))
+        .withColumn(all_hits, F.array_compact(marked))
+        .withColumn(all_places, F.array(*places))
+    )
     scores = []
     for i, (notice, (template, shift)) in enumerate(zip(notices, templates)):
-        own = F.col("_places")[i]
+        own = F.col(all_places)[i]
         if notice.certain:
             scores.append(F.when(F.size(own) > 0, 1.0).otherwise(0.0))
         else:
             best = F.array_max(_agreements(listed, template, shift, own))
             scores.append(F.when(F.size(own) > 0, best).otherwise(0.0))
-    rows = rows.withColumn("_scores", F.array(*scores))
-    base = F.flatten(F.array(*(F.col("_places")[i] for i, n in enumerate(notices) if n.certain)))
+    rows = rows.withColumn(all_scores, F.array(*scores))
+    base = F.flatten(F.array(*(F.col(all_places)[i] for i, n in enumerate(notices) if n.certain)))
 
     def joined(only_certain: bool) -> Column:
         given = (
-            F.when(F.col("_scores")[i] >= least, F.lit(n.label))
+            F.when(F.col(all_scores)[i] >= least, F.lit(n.label))
             for i, n in enumerate(notices)
             if n.certain or not only_certain
         )
         return F.array_join(F.array_sort(F.array_distinct(F.array_compact(F.array(*given)))), ",")
 
-    best = F.array_max("_scores")
+    best = F.array_max(all_scores)
     return rows.select(
         *kept.columns,
-        F.size("_words").cast("bigint").alias("n_words"),
+        F.size(all_words).cast("bigint").alias("n_words"),
         F.size(base).cast("bigint").alias("n_base"),
         F.array_min(base).cast("bigint").alias("first_word"),
         F.array_max(base).cast("bigint").alias("last_word"),

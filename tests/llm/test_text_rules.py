@@ -80,7 +80,12 @@ HEADERS = {
     "either the GNU General Public License Version 2 or later, or under the terms of the GNU Lesser General Public License Version 2.1 or later": "lgpl-2",
     "under the terms of either the GNU General Public License Version 3, or the GNU Lesser General Public License Version 2.1": "gpl-3,lgpl-2",
     "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this file": "mpl-2",
-    "subject to the Mozilla Public License Version 1.1 (the \"License\"); version 2": "",
+    "subject to the Mozilla Public License Version 1.1 (the \"License\"); version 2": "mpl-1",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa",
+    "Subject to the terms of the Eclipse Public License v2.0": "epl-2",
+    "Distributed under the Boost Software License, Version 1.0.": "boost-1",
+    "pictures: CC BY-SA, licensed by nobody": "",
+    "This is free and unencumbered software released into the public domain.": "unlicense",
     "under the GNU General Public License or the Apache License, Version 2.0": "apache-2",
     "The GNU General Public License version 3 is discussed here.": "",
     "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.": "isc",
