@@ -3,8 +3,8 @@
 A forest of random-projection trees splits the vectors into small leaves. A query walks
 all trees through one shared priority queue, which always opens the most promising branch
 of any tree next, until it has enough leaves. Blocks of queries then meet blocks of vectors,
-where the inner products with the vectors in a query's leaves are computed exactly; the
-best of all blocks remain.
+where the inner products with the vectors that several of a query's leaves hold are
+computed exactly; the best of all blocks remain.
 
 The trees are fitted on a bounded sample, and every vector is indexed. Vectors get one
 more coordinate that makes them equally long, so that the nearest ones by distance, which
@@ -30,12 +30,15 @@ class Settings:
     """``sample`` bounds the vectors that trees are fitted on. Leaves hold about
     ``leaf_rows`` vectors as long as the sample can tell that many leaves apart.
     ``searched`` is the share of all trees' leaves that a query opens: the default suits
-    vectors without any clusters; with clusters, far less finds as many neighbours."""
+    vectors without any clusters; with clusters, far less finds as many neighbours. A
+    vector is compared if at least ``votes`` of the opened leaves, each of another tree,
+    hold it."""
 
     sample: int = 20_000
     trees: int = 24
     leaf_rows: int = 200
     searched: float = 0.04
+    votes: int = 2
     block: int = 8192
     seed: int = 29
 
@@ -159,9 +162,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, settings: Settings =
         rows, borders = order // leaves.shape[1], np.searchsorted(leaves.ravel()[order], np.arange(leaf_count + 1))
         found = []
         for query, vector, opened in zip(own["query"], own["vector"], own["leaf"]):
-            near = np.unique(np.concatenate([rows[borders[i] : borders[i + 1]] for i in opened]))
-            if not len(near):
-                continue
+            held = np.concatenate([rows[borders[i] : borders[i + 1]] for i in opened])
+            votes = np.bincount(held, minlength=len(vectors))
+            near = np.flatnonzero(votes >= settings.votes)
+            if len(near) <= k:  # too few agree to fill the ranks: those with most votes
+                near = np.argsort(-votes, kind="stable")[: k + 1]
             # einsum adds up every pair in the same order, so equal vectors score alike anywhere.
             scores = np.einsum("nd,d->n", vectors[near], np.asarray(vector, dtype=np.float64))
             if len(near) > k + 1:
