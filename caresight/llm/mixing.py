@@ -108,15 +108,15 @@ def mixed(
     sizes = [totals[name] for name in order]
     goals = targets(sizes, weights, settings.share * sum(sizes), settings.most)
     # One small row per source.
-    sid, part, extra, rank = (unused_name(docs, name) for name in ("sid", "part", "extra", "rank"))
+    sid, part, extra, rank, of = (unused_name(docs, name) for name in ("sid", "part", "extra", "rank", "of"))
     listed = spark.createDataFrame(
         [(i, *row) for i, row in enumerate(zip(order, sizes, goals))],
-        f"`{sid}` int, of string, source_size bigint, target double",
+        f"`{sid}` int, `{of}` string, source_size bigint, target double",
     )
     units = unused_name(docs, "units")
     placed = (
-        docs.join(F.broadcast(listed), F.col(source).eqNullSafe(F.col("of")), "left")
-        .drop("of")
+        docs.join(F.broadcast(listed), F.col(source).eqNullSafe(F.col(of)), "left")
+        .drop(of)
         .withColumn(units, tokens)
         .withColumn(part, F.pmod(F.xxhash64(key, F.lit(settings.seed)), F.lit(settings.parts)))
     )

@@ -117,3 +117,27 @@ def test_neighbours_with_copies_and_unusable_vectors(spark):
     few = frame.where("id < 3")
     assert neighbours.nearest(few, few, 20).count() == 6
     assert neighbours.nearest(few.limit(0), few, 20).count() == 0
+
+
+def test_few_vectors_are_compared_for_most_neighbours():
+    # The share of vectors that two opened leaves hold, and of true neighbours among them.
+    settings = neighbours.Settings()
+    vectors = np.random.default_rng(5).normal(size=(20_000, 32))
+    longest = float(np.sqrt((vectors**2).sum(axis=1).max()))
+    raised = neighbours.lifted(vectors, longest)
+    forest = neighbours.Forest(raised[:10_000], 7, settings.trees, settings.seed)
+    leaves, found, compared = forest.leaves_of(raised), [], []
+    for query in vectors[:40]:
+        flat = np.append(query / np.linalg.norm(query) * longest, 0.0)
+        opened = forest.search(flat, round(settings.searched * settings.trees * 2**7))
+        near = np.isin(leaves, opened).sum(axis=1) >= settings.votes
+        found.append(near[np.argsort(-(vectors @ query))[:21]].mean())
+        compared.append(near.mean())
+    assert np.mean(found) >= 0.9
+    assert np.mean(compared) <= 0.3
+
+
+def test_mixing_leaves_callers_columns_alone(spark):
+    rows = [(i, "a" if i % 3 else None, i % 7, "kept") for i in range(60)]
+    found = mixing.mixed(spark.createDataFrame(rows, "doc_id bigint, source string, size bigint, of string")).collect()
+    assert len(found) == 60 and {r.of for r in found} == {"kept"}
