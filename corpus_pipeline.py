@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caresight.llm import bpe, jaccard_join, language_id, mixing, toxic_spans
-from caresight.llm.common import table, unused_name
+from caresight.llm.common import table
 from caresight.llm.queries import n_words, toxic_field
 from caresight.workspace import fresh_folder
 
@@ -30,7 +30,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that have a word more likely toxic than not."""
+    """Drops documents that have a word more likely toxic than not; those without words stay."""
     field = toxic_field(spark, folder)
     return docs.where(toxic_spans.tagged(F.col("text"), field)["score"] < 0.5)
 
@@ -48,15 +48,19 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeats or drops documents so that every source has its target share of words."""
-    size = unused_name(docs, "size")
-    found = mixing.mixed(docs.withColumn(size, n_words()), size=size)
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return found.where("copies > 0").select(*docs.columns, copies.alias("copy")).drop("copy")
+    """Repeats or drops documents so that every source has its target share of words.
+
+    Documents without words, NULL or empty, stay once.
+    """
+    # Whole rows travel as one column, so that none of theirs meets those of the mix.
+    rows = docs.select("doc_id", "source", n_words().alias("size"), F.struct(*docs.columns).alias("document"))
+    found = mixing.mixed(rows).where("copies > 0")
+    copies = F.explode(F.array_repeat("document", F.col("copies").cast("int"))).alias("document")
+    return found.select(copies).select("document.*")
 
 
 def encoded_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, as little-endian unsigned 32-bit integers."""
+    """Token ids of every document, as little-endian unsigned 32-bit integers; none for NULL."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     ids = docs.select("doc_id", "source", bpe.encoded(spark, F.col("text"), ranks).alias("token_ids"))
     return ids.withColumn("n_tokens", (F.length("token_ids") / 4).cast("bigint"))
