@@ -130,15 +130,17 @@ def validate_clinic_stats(t: Tables) -> DataFrame:
 def _flag_listed(t: Tables, rows: DataFrame, column: str, dimension: str) -> DataFrame:
     """Adds ``<column>__listed`` to fact rows.
 
-    The plan is the same at any size: Spark broadcasts the listed keys where its own size
-    limit allows it, and otherwise shuffles. NULL keys, which match nothing, are then spread
-    over many tasks by a second part of the join key.
+    A small dimension's keys are broadcast. Those of others are dealt to tasks together with
+    the facts, and each task looks its facts up in a hash table of its keys: so the facts are
+    moved once, but never sorted. NULL keys, which match nothing, are spread over many tasks
+    by a second part of the join key.
     """
     flag, key = f"{column}__listed", DIMENSION_KEYS[dimension]
     spread = F.when(F.col(column).isNull(), F.pmod(F.xxhash64(*FACT_COLUMNS), F.lit(NULL_PARTS))).otherwise(0)
     known = t.table(dimension).select(key).where(F.col(key).isNotNull()).distinct()
     # As one struct, both parts stay in the key by which rows are dealt.
     known = known.select(F.struct(F.col(key).alias("key"), F.lit(0).cast("bigint").alias("part")).alias("__key"))
+    known = F.broadcast(known) if t.is_small(dimension) else known.hint("shuffle_hash")
     return (
         rows.withColumn("__key", F.struct(F.col(column).alias("key"), spread.cast("bigint").alias("part")))
         .join(known.withColumn(flag, F.lit(True)), "__key", "left")

@@ -132,6 +132,17 @@ def test_quarantine_with_shuffled_joins_spreads_null_keys(spark, scratch):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def test_quarantine_never_sorts_the_facts(spark, capsys):
+    # Made-up rows; with a limit of 0 rows every dimension counts as large.
+    facts = FACTS + [("2023-03", 99, None, "Hospital A", 1, 1, 1, 1), (None, None, 98, None, 1, 1, 1, 1)]
+    small = _tables(spark, facts)
+    large = dataclasses.replace(small, broadcast_row_limit=0, _small={})
+    quality.quarantine_reasons(large).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ShuffledHashJoin") == 3 and "SortMergeJoin" not in plan
+    assert_same_rows(spark_rows(quality.quarantine_reasons(large)), spark_rows(quality.quarantine_reasons(small)))
+
+
 def _delivered(t, spark, rows):
     return dataclasses.replace(t, clinic_stats=spark.createDataFrame(rows, CLINIC_STATS))
 
