@@ -244,16 +244,9 @@ def repaired_hospital_names(t: Tables) -> DataFrame:
         .groupBy(_spelling("hospital").alias("spelling"))
         .agg(F.collect_set("hospital").alias("listed"))
     )
-    # Facts are matched by the different texts they hold; NULL has none to match.
-    reported = t.clinic_stats.select("hospital").where(F.col("hospital").isNotNull()).distinct()
+    # The facts stay where they are as long as the hospital list is small.
+    rows = t.clinic_stats.select(*FACT_COLUMNS, _spelling("hospital").alias("spelling"))
+    found = rows.join(F.broadcast(spellings) if t.is_small("hospitals") else spellings, "spelling", "left")
     only = F.when(~F.array_contains("listed", F.col("hospital")) & (F.size("listed") == 1), F.col("listed")[0])
-    repairs = (
-        reported.withColumn("spelling", _spelling("hospital"))
-        .join(F.broadcast(spellings) if t.is_small("hospitals") else spellings, "spelling")
-        .select(F.col("hospital").alias("reported_hospital"), only.alias("repaired"))
-        .where(F.col("repaired").isNotNull())
-    )
-    rows = t.clinic_stats.select(*FACT_COLUMNS).withColumn("reported_hospital", F.col("hospital"))
-    found = rows.join(repairs, "reported_hospital", "left")
-    names = {"hospital": F.coalesce("repaired", "hospital")}
-    return found.withColumns(names).select(*FACT_COLUMNS, "reported_hospital")
+    repaired = {"reported_hospital": F.col("hospital"), "hospital": F.coalesce(only, "hospital")}
+    return found.withColumns(repaired).select(*FACT_COLUMNS, "reported_hospital")

@@ -53,6 +53,18 @@ def test_readmission_curve_with_an_unfinished_interval(spark):
     assert [r[4] for r in found] == pytest.approx([2 / 3, 0])
 
 
+def test_names_are_repaired_without_moving_the_facts(spark, capsys):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    saved = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        quality.repaired_hospital_names(make_tables(spark)).explain()
+    finally:
+        spark.conf.set(key, saved)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_names_are_repaired_once_and_for_all(spark):
     # Made-up names; two listed ones differ only in case.
     listed = ["Hospital São João", "Clínica Sul", "clínica sul", "Straße"]
