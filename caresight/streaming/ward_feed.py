@@ -7,14 +7,10 @@ clock of both is the latest time at which any counted report was received.
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DateType, LongType, StringType, StructType, TimestampNTZType
 
 from caresight.model import WARD_REPORTS
@@ -34,6 +30,13 @@ FIGURES = (
     .add("final_admissions", LongType()).add("late_reports", LongType()).add("latest", TimestampNTZType())
 )
 
+WARD_KEYS = ["hospital", "date", "ward_id"]
+REPORT = StructType().add("received_at", TimestampNTZType()).add("report_id", LongType()).add("admissions", LongType())
+WARDS = (
+    StructType().add("hospital", StringType()).add("date", DateType()).add("ward_id", LongType())
+    .add("in_time", REPORT).add("newest", REPORT).add("late", LongType())
+)
+
 
 def report_stream(hospitals: DataFrame, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """The reports of listed hospitals in the files of ``landing`` that have a time of receipt."""
@@ -97,29 +100,20 @@ def run_silent_hospital_alerts(
     return finish_plan(silence_plan(hospitals, landing, store, files_per_trigger), store)
 
 
-def _count_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Adds new reports to one hospital's day. The state has each ward's latest report, and the
-    latest of those in time for the release, as [received, report id, admissions]."""
-    hospital, date = key
-    wards, late, latest = (json.loads(state.get[0]), *state.get[1:]) if state.exists else ({}, 0, 0)
-    closing = pd.Timestamp(date) + pd.Timedelta(days=4)
-    for batch in batches:
-        in_time = batch["received_at"] < closing
-        late += int((~in_time).sum())
-        for place, part in enumerate((batch[in_time], batch)):
-            newest = part.sort_values(["received_at", "report_id"]).drop_duplicates("ward_id", keep="last")
-            times = newest["received_at"].astype("datetime64[us]").astype("int64")
-            for ward, *report in zip(newest["ward_id"], times, newest["report_id"], newest["admissions"]):
-                both = wards.setdefault(str(ward), [None, None])
-                report = [int(v) for v in report]
-                both[place] = max(both[place] or report, report)
-                latest = max(latest, report[0])
-    state.update((json.dumps(wards), late, latest))
-    released, final = (sum(both[place][2] for both in wards.values() if both[place]) for place in (0, 1))
-    yield pd.DataFrame({
-        "hospital": [hospital], "date": [date], "released_admissions": [released], "final_admissions": [final],
-        "late_reports": [late], "latest": [pd.Timestamp(latest, unit="us")],
-    })
+def _merged_wards(rows: DataFrame) -> DataFrame:
+    """One row per hospital, day and ward: its latest report, the latest of those in time for
+    the release, and the number of late ones."""
+    return rows.groupBy(*WARD_KEYS).agg(F.max("in_time").alias("in_time"), F.max("newest").alias("newest"), F.sum("late").alias("late"))
+
+
+def day_figures(wards: DataFrame) -> DataFrame:
+    """The figures of each hospital's day, summed over its wards."""
+    return wards.groupBy("hospital", "date").agg(
+        F.coalesce(F.sum("in_time.admissions"), F.lit(0)).alias("released_admissions"),
+        F.coalesce(F.sum("newest.admissions"), F.lit(0)).alias("final_admissions"),
+        F.sum("late").alias("late_reports"),
+        F.max("newest.received_at").alias("latest"),
+    )
 
 
 def closed_days(figures: DataFrame) -> DataFrame:
@@ -134,36 +128,42 @@ def closed_days(figures: DataFrame) -> DataFrame:
 def release_plan(hospitals: DataFrame, landing: str, store: str, files_per_trigger: int | None = None) -> StreamPlan:
     """Releases each hospital's admissions of a day 72 hours after the day has ended.
 
-    Every hospital's day has its own state, which holds two reports a ward. Its figures go to
-    ``<store>/figures`` whenever they change. ``<store>/releases`` gets a day's release once,
-    in the micro-batch in which the day closes; later reports leave it as it is. Only if a
-    report that was received in time is delivered after the release, a corrected one follows.
+    Two reports a ward and day are kept in ``<store>/wards``, and the figures of a hospital's
+    day in ``<store>/figures`` whenever they change. ``<store>/releases`` gets a day's release
+    once, in the micro-batch in which the day closes; later reports leave it as it is. Only if
+    a report that was received in time is delivered after the release, a corrected one follows.
+    A repeated micro-batch replaces its own folders, so every report counts once.
     """
     spark, kept, published = hospitals.sparkSession, os.path.join(store, "figures"), os.path.join(store, "releases")
-    keys = ["hospital", "date"]
+    keys, wards = ["hospital", "date"], os.path.join(store, "wards")
+    report = F.struct("received_at", "report_id", F.coalesce("admissions", F.lit(0)).alias("admissions"))
+    in_time = F.col("received_at") < F.date_add("date", 4).cast("timestamp_ntz")
     counted = (
         report_stream(hospitals, landing, files_per_trigger)
         .withColumn("date", report_day())
         .where(F.col("ward_id").isNotNull() & F.col("date").isNotNull())
-        .select(*keys, "ward_id", "report_id", F.coalesce("admissions", F.lit(0)).alias("admissions"), "received_at")
-    )
-    days = counted.groupBy(*keys).applyInPandasWithState(
-        _count_day, FIGURES, "wards string, late bigint, latest bigint", "update", GroupStateTimeout.NoTimeout
+        .select(*WARD_KEYS, F.when(in_time, report).alias("in_time"), report.alias("newest"), F.when(in_time, 0).otherwise(1).cast("bigint").alias("late"))
     )
 
     def current(up_to: int | None = None) -> DataFrame:
         return closed_days(changelog.current_rows(spark, kept, FIGURES, keys, up_to))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, kept, batch_id)
+        # Every ward of the days that have new reports is written again.
+        earlier = changelog.current_rows(spark, wards, WARDS, WARD_KEYS, batch_id - 1)
+        earlier = earlier.join(batch.select(*keys).distinct(), keys, "left_semi").select(*WARDS.fieldNames())
+        changelog.write_batch(_merged_wards(batch.unionByName(earlier)), wards, batch_id)
+        changed = spark.read.schema(WARDS).parquet(changelog.batch_folder(wards, batch_id))
+        changelog.write_batch(day_figures(changed), kept, batch_id)
         known = changelog.read_log(spark, published, RELEASES).where(F.col(changelog.BATCH) < batch_id)
         last = top1_per_group(known, ["hospital", "day"], [F.col(changelog.BATCH).desc()])
         new = current(batch_id).select(*RELEASES.fieldNames()).join(last, RELEASES.fieldNames(), "left_anti")
         changelog.write_batch(new, published, batch_id)
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
             changelog.compact(spark, kept, FIGURES, keys)
+            changelog.compact(spark, wards, WARDS, WARD_KEYS)
 
-    return StreamPlan(days, handle, "update", current)
+    return StreamPlan(counted, handle, "append", current)
 
 
 def releases(spark: SparkSession, store: str) -> DataFrame:

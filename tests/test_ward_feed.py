@@ -73,3 +73,16 @@ def test_later_reports_leave_a_release_alone(spark, scratch):
     assert run() == [("A", "2024-01-01", 5, 11, 2)]
     published = ward_feed.releases(spark, store).collect()
     assert [(r.released_admissions, r.batch_id) for r in published] == [(5, 1)]
+
+
+def test_days_are_counted_without_state_in_python(spark, scratch, capsys):
+    hospitals = spark.createDataFrame([("A", "Norte")], HOSPITALS)
+    landing = os.path.join(scratch, "landing")
+    # Made-up reports: of the ward's two reports only the later one counts, in whichever batch it comes.
+    _land(spark, landing, [(2, 7, "A", "2024-01-01", 5, hours(40))])
+    _land(spark, landing, [(1, 7, "A", "2024-01-01", 9, hours(30)), (3, 8, "A", "2024-01-02", 1, hours(200))])
+    plan = ward_feed.release_plan(hospitals, landing, os.path.join(scratch, "store"), 1)
+    plan.stream.explain()
+    assert "InPandas" not in capsys.readouterr().out
+    found = streaming.run_daily_admission_releases(hospitals, landing, os.path.join(scratch, "store"), 1)
+    assert_same_rows(spark_rows(found), [("A", "2024-01-01", 5, 5, 0), ("A", "2024-01-02", 0, 1, 1)])
