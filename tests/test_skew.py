@@ -7,6 +7,7 @@ measures, exact repeats and keys that no dimension lists.
 
 from __future__ import annotations
 
+import datetime as dt
 import inspect
 import os
 import random
@@ -14,7 +15,7 @@ import random
 import pytest
 
 from caresight import jobs
-from caresight.model import SCHEMAS
+from caresight.model import SCHEMAS, WARD_REPORTS
 from caresight.sources import load_tables
 from oracle import assert_same_rows, duckdb_rows, has_reference_sql, reference_sql, spark_rows
 
@@ -44,6 +45,17 @@ def _facts(seed: int = 5) -> list[tuple]:
     return rows
 
 
+def _ward_reports(seed: int = 6) -> list[tuple]:
+    rng = random.Random(seed)
+    rows = []
+    for i in range(3000):
+        hospital = "Hospital de São Roque" if rng.random() < 0.4 else rng.choice([h for h, _ in HOSPITALS])
+        day = dt.datetime(2024, 1, 1) + dt.timedelta(days=rng.randrange(90))
+        received = day + dt.timedelta(hours=24 + rng.expovariate(1 / 40))
+        rows.append((i, rng.randrange(40), hospital, f"{day:%Y-%m-%d}", rng.randrange(9), received))
+    return rows
+
+
 @pytest.fixture(scope="module")
 def skewed_folder(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("skewed"))
@@ -59,6 +71,7 @@ def skewed_folder(spark, tmp_path_factory):
         spark.createDataFrame(rows, SCHEMAS[name]).repartition(4).write.parquet(
             os.path.join(folder, f"{name}.parquet")
         )
+    spark.createDataFrame(_ward_reports(), WARD_REPORTS).write.parquet(os.path.join(folder, "ward_reports.parquet"))
     return folder
 
 
