@@ -14,6 +14,8 @@ The map side of the fact scan then does nothing but partial aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,23 @@ def facts(t: Tables, *columns: str) -> DataFrame:
     return t.clinic_stats.select(*columns)
 
 
+# Fact rows that one task may hold in memory when hardly any of them share a key.
+ROWS_PER_TASK = 1_000_000
+
+
+def dealt_facts(t: Tables, keys: Sequence[str], *columns: str) -> DataFrame:
+    """The facts' ``columns``, dealt to tasks by ``keys`` before anything is aggregated.
+
+    Where few facts share a key, summing them where they are read saves nothing, and a task
+    would keep its whole input split in memory. Here the tasks become more as the table
+    grows, not larger. The rows are only counted for that, which reads no column.
+    """
+    rows, parts = facts(t, *columns), -(-t.clinic_stats.count() // ROWS_PER_TASK)
+    if parts <= int(t.spark.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(*keys)
+    return rows.repartition(parts, *keys)
+
+
 def join_hospitals(df: DataFrame, t: Tables, with_region: bool = False) -> DataFrame:
     """Keeps facts whose hospital text is listed; adds the hospital's region on request."""
     cols = ("hospital", "region") if with_region else ("hospital",)

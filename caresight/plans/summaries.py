@@ -14,6 +14,7 @@ from caresight.functions import ascii_like, int_div, safe_ratio
 from caresight.model import Tables
 from caresight.plans.common import (
     asc,
+    dealt_facts,
     facts,
     join_diagnoses,
     join_hospitals,
@@ -282,14 +283,16 @@ def patient_activity_summary(t: Tables) -> DataFrame:
     """Per listed patient with facts: row count, distinct hospital texts and months,
     and totals of admissions, stay days and deaths.
 
-    The facts are aggregated by patient id first; that aggregate is already
-    partitioned by patient id, so joining ``patients`` afterwards reuses the
-    partitioning instead of shuffling the facts a second time.
+    The facts are dealt by patient id once, as they are. A patient's few hospitals and
+    months are collected as sets, since counting both as distinct values would multiply
+    the rows. Facts without a patient id match no patient.
     """
-    per_patient = t.clinic_stats.groupBy("patient_id").agg(
+    columns = ("patient_id", "hospital", "period", "admissions", "stay_days", "deaths")
+    rows = dealt_facts(t, ["patient_id"], *columns).where(F.col("patient_id").isNotNull())
+    per_patient = rows.groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("hospital").alias("n_hospitals"),
-        F.count_distinct("period").alias("n_periods"),
+        F.size(F.collect_set("hospital")).cast("long").alias("n_hospitals"),
+        F.size(F.collect_set("period")).cast("long").alias("n_periods"),
         total("admissions"),
         total("stay_days"),
         total("deaths"),

@@ -12,7 +12,7 @@ import pytest
 
 from caresight import jobs
 from caresight.sources import load_tables
-from caresight.plans import cohorts, rankings, summaries
+from caresight.plans import cohorts, common, rankings, summaries
 
 PLAIN_JOBS = sorted(
     name
@@ -111,3 +111,15 @@ def test_size_check_is_remembered(spark, sf001):
     assert t.is_small("hospitals")
     t2 = dataclasses.replace(t, _small={"hospitals": False})
     assert not t2.is_small("hospitals")
+
+
+@pytest.mark.parametrize("report", [summaries.patient_activity_summary])
+def test_more_facts_make_more_tasks_not_larger_ones(tables, monkeypatch, report):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
+    n_parts = -(-tables.clinic_stats.count() // 100)
+    tree = plan_text(report(tables)).split("\n\n")[0].splitlines()
+    first = next(i for i, line in enumerate(tree) if "Exchange" in line and "Broadcast" not in line)
+    scan = next(i for i, line in enumerate(tree) if i > first and "Scan" in line)
+    dealt = max(i for i, line in enumerate(tree[:scan]) if "Exchange" in line)
+    assert not any("Aggregate" in line or "Expand" in line for line in tree[dealt:scan])
+    assert f", {n_parts}), REPARTITION_BY_NUM" in plan_text(report(tables))
