@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caresight.model import DIMENSION_KEYS, FACT_COLUMNS, MEASURES, Tables
-from caresight.plans.common import asc
+from caresight.plans.common import asc, dealt_facts
 
 # Fact column checked against each dimension, in reporting order.
 FACT_KEYS = (
@@ -180,9 +180,13 @@ def accepted_rows(t: Tables) -> DataFrame:
 
 
 def duplicate_fact_rows(t: Tables) -> DataFrame:
-    """Every set of two or more fact rows equal in all eight columns, with its size."""
+    """Every set of two or more fact rows equal in all eight columns, with its size.
+
+    Few rows have a copy, so they are counted only after equal ones have come together.
+    """
     return (
-        t.clinic_stats.groupBy(*FACT_COLUMNS)
+        dealt_facts(t, FACT_COLUMNS, *FACT_COLUMNS)
+        .groupBy(*FACT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") > 1)
     )

@@ -12,7 +12,7 @@ import pytest
 
 from caresight import jobs
 from caresight.sources import load_tables
-from caresight.plans import cohorts, common, rankings, summaries
+from caresight.plans import cohorts, common, quality, rankings, summaries
 
 PLAIN_JOBS = sorted(
     name
@@ -113,7 +113,7 @@ def test_size_check_is_remembered(spark, sf001):
     assert not t2.is_small("hospitals")
 
 
-@pytest.mark.parametrize("report", [summaries.patient_activity_summary])
+@pytest.mark.parametrize("report", [summaries.patient_activity_summary, quality.duplicate_fact_rows])
 def test_more_facts_make_more_tasks_not_larger_ones(tables, monkeypatch, report):
     monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
     n_parts = -(-tables.clinic_stats.count() // 100)
