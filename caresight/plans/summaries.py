@@ -249,17 +249,20 @@ def hospital_scorecard(t: Tables) -> DataFrame:
     """One row per listed hospital with facts: activity totals, distinct patients
     and diagnosis ids, mortality rate and whole stay days per admission.
 
-    The facts are aggregated by hospital text first; the listed hospitals and
-    their regions are joined to one row per hospital.
+    The facts are summed per hospital text and patient, then per hospital; diagnosis ids are
+    counted apart, since counting both as distinct values at once would multiply the rows.
+    The listed hospitals and their regions are joined to one row per hospital.
     """
-    per_hospital = t.clinic_stats.groupBy("hospital").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("patient_id").alias("n_patients"),
-        F.count_distinct("diagnosis_id").alias("n_diagnosis_ids"),
-        total("admissions"),
-        total("stay_days"),
-        total("outpatient"),
-        total("deaths"),
+    columns = ("hospital", "patient_id", *_SUMMARY_MEASURES)
+    per_patient = dealt_facts(t, ["hospital", "patient_id"], *columns).groupBy("hospital", "patient_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), *[total(m) for m in _SUMMARY_MEASURES]
+    )
+    per_hospital = per_patient.groupBy("hospital").agg(
+        F.count("patient_id").alias("n_patients"), *resum("n_rows", *[f"total_{m}" for m in _SUMMARY_MEASURES])
+    )
+    ids = facts(t, "hospital", "diagnosis_id").distinct()
+    per_hospital = per_hospital.join(
+        ids.groupBy("hospital").agg(F.count("diagnosis_id").alias("n_diagnosis_ids")), "hospital"
     )
     return (
         join_hospitals(per_hospital, t, with_region=True)

@@ -113,7 +113,9 @@ def test_size_check_is_remembered(spark, sf001):
     assert not t2.is_small("hospitals")
 
 
-@pytest.mark.parametrize("report", [summaries.patient_activity_summary, quality.duplicate_fact_rows])
+@pytest.mark.parametrize(
+    "report", [summaries.patient_activity_summary, summaries.hospital_scorecard, quality.duplicate_fact_rows]
+)
 def test_more_facts_make_more_tasks_not_larger_ones(tables, monkeypatch, report):
     monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
     n_parts = -(-tables.clinic_stats.count() // 100)
