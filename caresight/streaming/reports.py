@@ -32,12 +32,26 @@ from caresight.streaming import changelog
 
 class StreamPlan(NamedTuple):
     """A streaming report: its input stream, micro-batch handler, output mode and
-    a reader of its result table."""
+    a reader of its result table.
+
+    ``large`` says that its state grows with the rows that arrive, not with a short list.
+    """
 
     stream: DataFrame
     handle: Callable[[DataFrame, int], None]
     mode: str
     read: Callable[[], DataFrame]
+    large: bool = False
+
+
+# Large states are kept on the executors' disks: in their memory, where Spark keeps states
+# by default, every sum would stay, in two versions, for as long as the report runs.
+_STATE = "spark.sql.streaming.stateStore"
+ON_DISK = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
+}
 
 
 def fact_stream(t: Tables, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -68,7 +82,16 @@ def start_plan(plan: StreamPlan, store: str, processing_time: str | None) -> Str
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    # A query keeps the settings that it starts with, and a resumed one its kind of state.
+    conf = plan.stream.sparkSession.conf
+    unset = [key for key in ON_DISK if plan.large and conf.get(key, None) is None]
+    try:
+        for key in unset:
+            conf.set(key, ON_DISK[key])
+        return writer.start()
+    finally:
+        for key in unset:
+            conf.unset(key)
 
 
 def finish_plan(plan: StreamPlan, store: str) -> DataFrame:
@@ -81,7 +104,9 @@ def finish_plan(plan: StreamPlan, store: str) -> DataFrame:
 COMPACT_EVERY = 100
 
 
-def _change_log(t: Tables, aggregated: DataFrame, store: str, keys: Sequence[str]) -> StreamPlan:
+def _change_log(
+    t: Tables, aggregated: DataFrame, store: str, keys: Sequence[str], large: bool = False
+) -> StreamPlan:
     """An aggregation run in update mode into a change-log result table.
 
     Every ``COMPACT_EVERY`` micro-batches the handler also writes a snapshot of
@@ -97,7 +122,7 @@ def _change_log(t: Tables, aggregated: DataFrame, store: str, keys: Sequence[str
             changelog.compact(t.spark, result, schema, keys)
 
     return StreamPlan(
-        aggregated, handle, "update", lambda: changelog.current_rows(t.spark, result, schema, keys)
+        aggregated, handle, "update", lambda: changelog.current_rows(t.spark, result, schema, keys), large
     )
 
 
@@ -112,7 +137,7 @@ def region_totals_plan(t: Tables, landing: str, store: str, files_per_trigger: i
 def deaths_by_period_plan(t: Tables, landing: str, store: str, files_per_trigger: int | None = None) -> StreamPlan:
     rows = join_diagnoses(fact_stream(t, landing, files_per_trigger), t)
     aggregated = rows.groupBy("period", "hospital", "diagnosis").agg(total("deaths"))
-    return _change_log(t, aggregated, store, ["period", "hospital", "diagnosis"])
+    return _change_log(t, aggregated, store, ["period", "hospital", "diagnosis"], large=True)
 
 
 def hospital_diagnosis_summary_plan(
@@ -125,7 +150,7 @@ def hospital_diagnosis_summary_plan(
         total("outpatient"),
         total("deaths"),
     )
-    return _change_log(t, aggregated, store, ["hospital", "diagnosis"])
+    return _change_log(t, aggregated, store, ["hospital", "diagnosis"], large=True)
 
 
 def monthly_region_admissions_plan(

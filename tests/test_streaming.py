@@ -54,6 +54,18 @@ def test_hospital_diagnosis_summary(spark, scratch):
     assert_same_rows(spark_rows(second), spark_rows(summaries.hospital_diagnosis_summary(after)))
 
 
+def test_only_large_states_are_kept_on_disk(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _land(spark, landing, EDGE_FACTS)
+    kinds = {}
+    for name, run in (("large", streaming.run_deaths_by_period), ("small", streaming.run_region_totals)):
+        run(make_tables(spark), landing, os.path.join(scratch, name))
+        with open(os.path.join(scratch, name, "checkpoint", "offsets", "0")) as offsets:
+            kinds[name] = "RocksDB" in offsets.read()
+    assert kinds == {"large": True, "small": False}
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_monthly_region_admissions(spark, scratch):
     _, second, _, after = _arrive_in_two_runs(spark, scratch, streaming.run_monthly_region_admissions)
     assert_same_rows(spark_rows(second), spark_rows(summaries.monthly_region_admissions(after)))
