@@ -14,6 +14,8 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from tokenizers import Tokenizer
 # Characters of words that a worker remembers; beyond it the memory starts anew.
 REMEMBERED = 8_000_000
 # Characters of text that are split together, or one text if it is longer.
-TOGETHER = 1_000_000
+TOGETHER = 4_000_000
 
 
 def _simplified(text: str) -> str:
@@ -62,23 +64,36 @@ class Encoder:
         else:  # the tokenizer splits one of them after all
             self._known.update((w, self._ids(w).tobytes()) for w in words)
 
-    def _learn(self, words: set[str]) -> None:
-        # Marks at the end of a word are a run of tokens of their own.
-        parts = {w: (core, w[len(core):]) for w in words if (core := w.rstrip(punctuation)).isalpha()}
-        self._learn_letters(list({core for core, _ in parts.values()}.difference(self._known)))
-        others = {marks for _, marks in parts.values()} | words.difference(parts)
-        self._known.update((w, self._ids(w).tobytes()) for w in others.difference(self._known))
-        self._known.update((w, self._known[core] + self._known[marks]) for w, (core, marks) in parts.items() if marks)
+    def _learn(self, words: list[str]) -> None:
+        letters = [w for w in words if w.isalpha()]
+        self._learn_letters(letters)
+        self._known.update((w, self._ids(w).tobytes()) for w in set(words).difference(letters))
+        self._size += sum(map(len, words))
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [_simplified(text or "").split(" ") for text in texts]
+    def _found(self, words: list[str]) -> list[bytes]:
+        """The ids of different words. Marks at the end of a word are a run of tokens of
+        their own, so that the word is remembered without them."""
         if self._size > REMEMBERED:
             self._known, self._size = {}, 0
-        new = set().union(*split).difference(self._known)
-        self._size += sum(map(len, new))
-        self._learn(new)
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        known = self._known
+        cores = [w if w in known or not (core := w.rstrip(punctuation)).isalpha() else core for w in words]
+        marks = [w[len(core):] for w, core in zip(words, cores)]
+        self._learn([part for part in {*cores, *marks} if part not in known])
+        return [known[core] + known[end] if end else known[core] for core, end in zip(cores, marks)]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        split = pc.split_pattern(pa.array([_simplified(text or "") for text in texts], pa.large_string()), " ")
+        words = split.flatten().dictionary_encode()
+        # The ids of all different words stand in one row, from which each text takes its own.
+        packed = self._found(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = np.frombuffer(b"".join(packed), dtype="<u4")
+        sizes = np.fromiter(map(len, packed), dtype=np.int64, count=len(packed)) // 4
+        places, taken = words.indices.to_numpy(), np.cumsum(sizes) - sizes
+        ends = np.concatenate([[0], np.cumsum(sizes[places])])
+        found = ids[np.arange(ends[-1]) + np.repeat(taken[places] - ends[:-1], sizes[places])].tobytes()
+        edges = (4 * ends[split.offsets.to_numpy()]).tolist()
+        return [found[a:b] for a, b in zip(edges, edges[1:])]
 
 
 @lru_cache(maxsize=2)

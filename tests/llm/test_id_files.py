@@ -67,3 +67,10 @@ def test_no_documents_and_no_ids(spark, scratch):
     bare = spark.createDataFrame([(3, b""), (2, None)], "doc_id bigint, ids binary")
     found = id_files.read_files(id_files.write_files(bare, f"file://{scratch}/b"), f"file://{scratch}/b").collect()
     assert sorted((r.doc_id, r.start, bytes(r.ids)) for r in found) == [(2, 0, b""), (3, 0, b"")]
+
+
+def test_words_are_remembered_without_their_marks():
+    encoder = word_bpe.Encoder(Tokenizer.from_file(TOKENIZER))
+    plain, *marked = encoder.encode(["ward", "ward.", "ward,", "ward ward!"])
+    assert all(ids.startswith(plain) for ids in marked)
+    assert [word for word in encoder._known if "ward" in word] == ["ward"]
