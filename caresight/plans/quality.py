@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from caresight.model import DIMENSION_KEYS, FACT_COLUMNS, MEASURES, Tables
 from caresight.plans.common import asc, dealt_facts
+from caresight.workspace import shared_root
 
 # Fact column checked against each dimension, in reporting order.
 FACT_KEYS = (
@@ -127,15 +128,29 @@ def validate_clinic_stats(t: Tables) -> DataFrame:
     )
 
 
+def _unlisted_keys(t: Tables, column: str, dimension: str) -> DataFrame:
+    """The distinct fact keys that ``dimension`` lacks, computed once and stored."""
+    used = t.clinic_stats.select(column).where(F.col(column).isNotNull()).distinct()
+    shared_root(t.spark)  # sets a folder in local mode when none is configured
+    return used.join(t.table(dimension).select(F.col(DIMENSION_KEYS[dimension]).alias(column)), column, "left_anti").checkpoint()
+
+
 def _flag_listed(t: Tables, rows: DataFrame, column: str, dimension: str) -> DataFrame:
     """Adds ``<column>__listed`` to fact rows.
 
-    A small dimension's keys are broadcast. Those of others are dealt to tasks together with
-    the facts, and each task looks its facts up in a hash table of its keys: so the facts are
-    moved once, but never sorted. NULL keys, which match nothing, are spread over many tasks
-    by a second part of the join key.
+    A small dimension's keys are broadcast. Of a large one, those keys are that the facts
+    use but the dimension lacks, if they are few: so only keys are moved, not the facts.
+    Otherwise the dimension's keys are dealt to tasks together with the facts, and each task
+    looks its facts up in a hash table of its keys: so the facts are moved once, but never
+    sorted. NULL keys, which match nothing, are spread over many tasks by a second part of
+    the join key.
     """
     flag, key = f"{column}__listed", DIMENSION_KEYS[dimension]
+    if not t.is_small(dimension):
+        unlisted = _unlisted_keys(t, column, dimension)
+        if unlisted.count() <= t.broadcast_row_limit:
+            found = rows.join(F.broadcast(unlisted.withColumn(flag, F.lit(False))), column, "left")
+            return found.withColumn(flag, F.coalesce(flag, F.col(column).isNotNull()))
     spread = F.when(F.col(column).isNull(), F.pmod(F.xxhash64(*FACT_COLUMNS), F.lit(NULL_PARTS))).otherwise(0)
     known = t.table(dimension).select(key).where(F.col(key).isNotNull()).distinct()
     # As one struct, both parts stay in the key by which rows are dealt.

@@ -143,6 +143,17 @@ def test_quarantine_never_sorts_the_facts(spark, capsys):
     assert_same_rows(spark_rows(quality.quarantine_reasons(large)), spark_rows(quality.quarantine_reasons(small)))
 
 
+def test_quarantine_leaves_facts_in_place_when_few_keys_are_unlisted(spark, capsys):
+    # Made-up rows; every checked dimension has more rows than the limit.
+    facts = FACTS + [("2023-03", 99, None, "Hospital A", 1, 1, 1, 1), (None, None, 98, None, 1, 1, 1, 1)]
+    small = _tables(spark, facts)
+    large = dataclasses.replace(small, broadcast_row_limit=3, _small={})
+    quality.quarantine_reasons(large).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 3 and "hashpartitioning" not in plan
+    assert_same_rows(spark_rows(quality.quarantine_reasons(large)), spark_rows(quality.quarantine_reasons(small)))
+
+
 def _delivered(t, spark, rows):
     return dataclasses.replace(t, clinic_stats=spark.createDataFrame(rows, CLINIC_STATS))
 
