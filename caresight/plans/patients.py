@@ -7,6 +7,10 @@ a patient has.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +18,39 @@ from caresight.model import Tables
 from caresight.plans.common import described, descriptions, facts, month_number
 
 
+# Up to so many ids, a task counts every pair of them in one square of counters (100 MB at most).
+IDS_IN_SQUARE = 5_000
+
+
+def pair_counts(sets: DataFrame, known: DataFrame, largest_square: int = IDS_IN_SQUARE) -> DataFrame:
+    """How many of the ``sets``, each an ascending array ``ids``, hold both ``a`` and ``b``, for all ``a < b``.
+
+    ``known`` lists every id that occurs. With few of them, each task adds its sets up in a
+    square of counters and passes on one row per pair, however many sets hold it. With more,
+    every pair of every set becomes a row.
+    """
+    listed = np.sort([row[0] for row in known.limit(largest_square + 1).collect()]).astype("int64")
+    n = len(listed)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        square = np.zeros(n * n, "int32")
+        for batch in batches:
+            for ids in batch["ids"]:
+                places = np.searchsorted(listed, ids)
+                square[places[:, None] * n + places] += 1
+        for start in range(0, n, 100):  # a hundred ids at a time keep the batches small
+            a, b = np.nonzero(np.triu(square[start * n : (start + 100) * n].reshape(-1, n), start + 1))
+            yield pd.DataFrame({"a": listed[a + start], "b": listed[b], "n": square[(a + start) * n + b]})
+
+    if n <= largest_square:
+        pairs = sets.select("ids").mapInPandas(count, "a bigint, b bigint, n bigint")
+    else:
+        first = sets.select(F.posexplode("ids").alias("place", "a"), "ids")
+        after = F.slice("ids", F.col("place") + 2, F.size("ids"))
+        pairs = first.select("a", F.explode(after).alias("b"), F.lit(1).alias("n"))
+    return pairs.groupBy("a", "b").agg(F.sum("n").alias("n_patients"))
+
+
 def comorbid_diagnosis_pairs(t: Tables) -> DataFrame:
     """Each two diagnosis descriptions that at least one patient has both of.
 
@@ -27,19 +64,13 @@ def comorbid_diagnosis_pairs(t: Tables) -> DataFrame:
         .groupBy("patient_id")
         .agg(F.sort_array(F.collect_set("description_id")).alias("ids"))
     )
-    # Each description is paired with itself and those after it: a pair of one description
-    # counts all patients who have it. Pairs are summed within each task before the shuffle.
-    first = per_patient.select(F.posexplode("ids").alias("place", "a"), "ids")
-    pairs = (
-        first.select("a", F.explode(F.slice("ids", F.col("place") + 1, F.size("ids"))).alias("b"))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("n_patients"))
-    )
+    pairs = pair_counts(per_patient, descriptions(t).where(F.col("diagnosis").isNotNull()).select("description_id"))
     everyone = per_patient.select(F.count("*")).scalar()
-    alone = pairs.where("a = b").join(descriptions(t).withColumnRenamed("description_id", "a"), "a")
+    alone = per_patient.select(F.explode("ids").alias("a")).groupBy("a").agg(F.count("*").alias("n_patients"))
+    alone = alone.join(descriptions(t).withColumnRenamed("description_id", "a"), "a")
     one = alone.select("a", F.struct("diagnosis", "n_patients").alias("one"))
     other = one.select(F.col("a").alias("b"), F.col("one").alias("other"))
-    both = pairs.where("a != b").join(one, "a").join(other, "b")
+    both = pairs.join(one, "a").join(other, "b")
     low, high = F.least("one", "other"), F.greatest("one", "other")
     expected = low["n_patients"].cast("double") * high["n_patients"]
     return both.select(

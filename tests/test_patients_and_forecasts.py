@@ -44,6 +44,16 @@ def test_pairs_equal_a_count_over_all_patients(spark):
     assert all(r.lift == pytest.approx(r.n_patients * everyone / (r.n_patients_a * r.n_patients_b)) for r in found)
 
 
+@pytest.mark.parametrize(("largest_square", "rows_per_pair"), [(300, False), (299, True)])
+def test_pairs_of_few_ids_are_counted_where_the_sets_are(spark, largest_square, rows_per_pair):
+    sets = [[i for i in range(0, 900, 3) if i % (p + 1) == 0] for p in range(8)] + [[], [897]]
+    known = spark.range(0, 900, 3)
+    found = patients.pair_counts(spark.createDataFrame([(s,) for s in sets], "ids array<bigint>"), known, largest_square)
+    expected = Counter(pair for s in sets for pair in combinations(s, 2))
+    assert {(r.a, r.b): r.n_patients for r in found.collect()} == expected
+    assert ("Generate" in found._jdf.queryExecution().toString()) == rows_per_pair
+
+
 def test_readmission_curve_with_an_unfinished_interval(spark):
     # Lengths 1 and 2, and 1 without a readmission.
     visits = [(1, "2022-12"), (1, "2023-01"), (2, "2022-11"), (2, "2023-01"), (3, "2022-12")]
