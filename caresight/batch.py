@@ -16,6 +16,7 @@ Usage::
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import json
 import os
 from collections.abc import Callable
@@ -28,6 +29,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from caresight.model import SCHEMAS, Tables
 from caresight.plans import cohorts, listings, mortality, rankings, statistics, summaries
+from caresight.plans.common import cohort_totals
 from caresight.sources import load_tables
 from caresight.sources.tables import table_path
 
@@ -73,6 +75,9 @@ REPORTS: dict[str, Builder] = {
     "modal_age_band": lambda t, p, r: rankings.modal_age_band(t),
 }
 
+# Those that start from the same totals per diagnosis, age band and gender.
+COHORT_REPORTS = {"peak_admissions_by_age", "outpatient_admission_ratio", "diagnosis_age_counts", "modal_age_band"}
+
 
 def _recorded(spark: SparkSession, output: str) -> dict[str, str | None]:
     """What each report in the manifest was made from; None if it was struck."""
@@ -135,12 +140,20 @@ def run_report_batch(
     sources = {name: _made_from(name, input_folder, fmt, patterns, files) for name in REPORTS}
     recorded = _recorded(spark, output)
     pending = [name for name in REPORTS if recorded.get(name) != sources[name]]
-    with ThreadPoolExecutor(max_workers=max(1, parallel_reports)) as pool:
-        runs = [
-            pool.submit(_run_one, spark, t, output, name, patterns, sources[name], name in recorded) for name in pending
-        ]
-        for done in runs:
-            done.result()
+    cohorts = cohort_totals(t).persist()
+    if COHORT_REPORTS.intersection(pending):
+        cohorts.count()  # once, before several reports ask for it at the same time
+    shared = dataclasses.replace(t, cohorts=cohorts)
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel_reports)) as pool:
+            runs = [
+                pool.submit(_run_one, spark, shared, output, name, patterns, sources[name], name in recorded)
+                for name in pending
+            ]
+            for done in runs:
+                done.result()
+    finally:
+        cohorts.unpersist()
     return spark.read.schema(MANIFEST).parquet(os.path.join(output, "manifest")).select(
         "report", "n_rows"
     )

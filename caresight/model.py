@@ -89,6 +89,8 @@ class Tables:
     patients: DataFrame
     clinic_stats: DataFrame
     broadcast_row_limit: int = BROADCAST_ROW_LIMIT
+    # Totals that several reports start from, if they were computed beforehand.
+    cohorts: DataFrame | None = None
     _small: dict = field(default_factory=dict, compare=False, repr=False)
 
     def table(self, name: str) -> DataFrame:

@@ -10,12 +10,14 @@ from caresight.model import Tables
 from caresight.operators import missing_pairs
 from caresight.plans.common import (
     asc,
+    cohort_totals,
     described,
     descriptions,
     facts,
     join_diagnoses,
     join_hospitals,
     join_patients,
+    resum,
     total,
 )
 
@@ -26,12 +28,10 @@ def outpatient_admission_ratio(t: Tables) -> DataFrame:
 
     Sorted by age band, outpatient rows, then admissions descending.
     """
-    rows = join_diagnoses(
-        join_patients(facts(t, "patient_id", "diagnosis_id", "outpatient", "admissions"), t), t
-    )
     return (
-        rows.groupBy("diagnosis", "age_band")
-        .agg(F.count("outpatient").alias("outpatient_rows"), total("admissions"))
+        join_diagnoses(cohort_totals(t), t)
+        .groupBy("diagnosis", "age_band")
+        .agg(*resum("outpatient_rows", "total_admissions"))
         .withColumn("ratio", int_div("outpatient_rows", "total_admissions"))
         .orderBy(
             asc("age_band"), asc("outpatient_rows"), F.col("total_admissions").desc_nulls_last()

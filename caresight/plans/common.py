@@ -67,6 +67,24 @@ def join_patients(df: DataFrame, t: Tables, *columns: str) -> DataFrame:
     return df.join(t.lookup("patients", "patient_id", *cols), "patient_id")
 
 
+def cohort_totals(t: Tables) -> DataFrame:
+    """Per diagnosis id and the age band and gender of listed patients: fact rows, rows with an
+    outpatient value, total and largest admissions.
+
+    This takes few rows however many facts there are, but the facts may have to be shuffled to
+    their patients. So reports that run together share one result through ``t.cohorts``.
+    """
+    if t.cohorts is not None:
+        return t.cohorts
+    rows = join_patients(facts(t, "patient_id", "diagnosis_id", "outpatient", "admissions"), t, "age_band", "gender")
+    return rows.groupBy("diagnosis_id", "age_band", "gender").agg(
+        F.count(F.lit(1)).alias("occurrences"),
+        F.count("outpatient").alias("outpatient_rows"),
+        total("admissions"),
+        F.max("admissions").alias("max_admissions"),
+    )
+
+
 def total(column: str, name: str | None = None) -> Column:
     """Sum that skips NULLs and is NULL when every value is NULL."""
     return F.sum(column).alias(name or f"total_{column}")

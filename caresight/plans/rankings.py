@@ -14,12 +14,14 @@ from caresight.model import FACT_COLUMNS, Tables
 from caresight.operators import number_within, top1_per_group
 from caresight.plans.common import (
     asc,
+    cohort_totals,
     desc,
     facts,
     join_diagnoses,
     join_hospitals,
     join_patients,
     join_regions,
+    remax,
     resum,
     total,
 )
@@ -44,10 +46,8 @@ def peak_admissions_by_age(t: Tables) -> DataFrame:
     maximum, so maxima are taken per (description, age band, gender) first and the
     ranking sees one row per gender.
     """
-    columns = ("patient_id", "diagnosis_id", "admissions")
-    rows = join_diagnoses(join_patients(facts(t, *columns), t, "age_band", "gender"), t)
-    per_gender = rows.groupBy("diagnosis", "age_band", "gender").agg(
-        F.max("admissions").alias("max_admissions")
+    per_gender = join_diagnoses(cohort_totals(t), t).groupBy("diagnosis", "age_band", "gender").agg(
+        *remax("max_admissions")
     )
     top = top1_per_group(
         per_gender, ["diagnosis", "age_band"], [desc("max_admissions"), asc("gender")]

@@ -14,6 +14,7 @@ from caresight.functions import ascii_like, int_div, safe_ratio
 from caresight.model import Tables
 from caresight.plans.common import (
     asc,
+    cohort_totals,
     dealt_facts,
     facts,
     join_diagnoses,
@@ -210,8 +211,7 @@ def average_stay_by_diagnosis(t: Tables) -> DataFrame:
 
 def diagnosis_age_counts(t: Tables) -> DataFrame:
     """Fact rows per diagnosis description and patient age band."""
-    rows = join_diagnoses(join_patients(facts(t, "patient_id", "diagnosis_id"), t), t)
-    return rows.groupBy("diagnosis", "age_band").agg(F.count(F.lit(1)).alias("occurrences"))
+    return join_diagnoses(cohort_totals(t), t).groupBy("diagnosis", "age_band").agg(*resum("occurrences"))
 
 
 def monthly_region_admissions(t: Tables) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import dataclasses
 import os
+from collections import Counter
 
 import pytest
 
 from caresight import batch
 from caresight.model import SCHEMAS
 from caresight.plans import summaries
+from caresight.plans.common import cohort_totals
 from caresight.sources import load_tables
 
 
@@ -30,6 +33,14 @@ def test_report_batch_writes_all_reports_and_resumes(spark, sf001, scratch):
     assert {r.report: r.n_rows for r in again.collect()} == got
 
 
+def test_reports_by_age_start_from_shared_totals(spark, edge):
+    shared = dataclasses.replace(edge, cohorts=cohort_totals(edge), clinic_stats=edge.clinic_stats.limit(0))
+    for name in batch.COHORT_REPORTS:
+        expected = batch.REPORTS[name](edge, "%", "%").collect()
+        assert expected
+        assert Counter(batch.REPORTS[name](shared, "%", "%").collect()) == Counter(expected)
+
+
 def test_command_line_entry_point(spark, sf001, scratch):
     out = os.path.join(scratch, "cli")
     code = batch.main(
